@@ -229,3 +229,42 @@ def latest_version_asof(
     # One row per chunk: the chunk count is a bounded parameter.
     joined = probed.join(F.broadcast(carry), CHUNK_COL, "left")
     return joined.withColumn(out, F.greatest("_local", "_carry")).select(*probes.columns, out)
+
+
+def neighbor_in_order(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    order_value: str | Column,
+    value: Column,
+    out: str,
+    direction: str = "previous",
+    n_chunks: int | None = None,
+) -> DataFrame:
+    """Add ``out`` = ``value`` of the previous (or next) row of the same
+    ``keys`` in ``order``; null at the start (or end) of each key.
+
+    Equivalent to ``lag``/``lead`` over ``Window.partitionBy(keys)``, but a
+    hot key is split into quantile chunks of ``order_value`` (which must be
+    non-decreasing along ``order``); the first (last) row of each chunk takes
+    its neighbour from a scan over one row per key and chunk.
+    """
+    chunked = with_order_chunks(df, order_value, n_chunks).withColumn("_nv", value)
+    w = Window.partitionBy(*keys, CHUNK_COL).orderBy(*[F.col(c) for c in order])
+    step = F.lag("_nv") if direction == "previous" else F.lead("_nv")
+    edge_flag = F.lag(F.lit(1)) if direction == "previous" else F.lead(F.lit(1))
+    local = chunked.withColumn("_local", step.over(w)).withColumn("_inner", edge_flag.over(w))
+    order_struct = F.struct(*[F.col(c) for c in order], F.col("_nv").alias("_v"))
+    if direction == "previous":
+        summary = chunked.groupBy(*keys, CHUNK_COL).agg(F.max(order_struct).alias("_edge"))
+        frame = Window.partitionBy(*keys).orderBy(CHUNK_COL).rowsBetween(Window.unboundedPreceding, -1)
+        carry = summary.select(*keys, CHUNK_COL, F.max("_edge").over(frame).alias("_carry"))
+    else:
+        summary = chunked.groupBy(*keys, CHUNK_COL).agg(F.min(order_struct).alias("_edge"))
+        frame = Window.partitionBy(*keys).orderBy(CHUNK_COL).rowsBetween(1, Window.unboundedFollowing)
+        carry = summary.select(*keys, CHUNK_COL, F.min("_edge").over(frame).alias("_carry"))
+    # The carry table has one row per key and chunk; its size is measured
+    # at run time and it is broadcast only when small.
+    joined = local.join(carry, [*keys, CHUNK_COL], "left")
+    result = F.when(F.col("_inner").isNotNull(), F.col("_local")).otherwise(F.col("_carry._v"))
+    return joined.withColumn(out, result).drop("_nv", "_local", "_inner", "_carry", CHUNK_COL)
