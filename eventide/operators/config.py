@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eventide.functions.time import epoch_us
+from eventide.session import ship_package
 from eventide.operators.ordered import (
     CHUNK_COL,
     latest_version_asof,
@@ -116,6 +117,7 @@ def snapshot_versions(config: DataFrame, n_chunks: int | None = None) -> DataFra
     summary row per name and chunk, so what the driver sees is bounded by
     chunks times setting names, not by the length of the feed.
     """
+    ship_package(config.sparkSession)
     eff = effective_updates(config).select(
         "name",
         epoch_us("valid_from").alias("vf_us"),

@@ -16,6 +16,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from eventide.session import ship_package
+
 
 def process(
     df: DataFrame,
@@ -27,6 +29,8 @@ def process(
     per input row as a pandas frame of ``schema``. ``setup`` runs once per
     task and its result is passed to every call as ``context``."""
 
+    ship_package(df.sparkSession)
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         context = setup() if setup else None
         for batch in batches:
@@ -46,6 +50,7 @@ def keyed_process(
     by one task, so a key's group must fit in that task's memory; use
     ``process`` when the callback does not need the key's records together.
     """
+    ship_package(df.sparkSession)
     return df.groupBy(*keys).applyInPandas(fn, schema)
 
 
@@ -70,6 +75,8 @@ def co_process(
     """One callback per side of a connected input, with a common output
     type; each may emit 0..n rows per input row."""
 
+    ship_package(connected.sparkSession)
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             side = batch["side"]

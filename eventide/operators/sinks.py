@@ -14,6 +14,8 @@ from typing import Any
 
 from pyspark.sql import DataFrame, Row
 
+from eventide.session import ship_package
+
 
 def write(df: DataFrame, path: str, fmt: str = "parquet", partition_by: list[str] | None = None) -> None:
     """Write a result table, replacing an earlier run's output."""
@@ -39,6 +41,7 @@ def write_each(
     file rather than duplicating records. ``path`` must be a folder shared
     by all executors.
     """
+    ship_package(df.sparkSession)
     os.makedirs(path, exist_ok=True)
 
     def run(index: int, rows: Iterator[Row]) -> Iterator[int]:

@@ -70,3 +70,30 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unique folder path under the checkpoint root for one run."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+_shipped: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers.
+
+    Operators that run Python in tasks (Arrow-batched scans, state
+    functions, writers) call this once per application. It zips the package
+    on the driver and registers the archive with ``addPyFile``, which Spark
+    distributes to every executor; installing the package on the executors
+    works just as well.
+    """
+    import os
+    import shutil
+
+    sc = spark.sparkContext
+    if sc.applicationId in _shipped:
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    staging = tempfile.mkdtemp(prefix="eventide-pkg-")
+    archive = shutil.make_archive(
+        os.path.join(staging, "eventide"), "zip", os.path.dirname(pkg_dir), os.path.basename(pkg_dir)
+    )
+    sc.addPyFile(archive)
+    _shipped.add(sc.applicationId)

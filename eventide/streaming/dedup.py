@@ -1,111 +1,76 @@
 """Streaming removal of repeated and redelivered records.
 
-Keyed state remembers every id already passed on; within a micro-batch the
-rows of one id are looked at together and the earliest arrival is kept.
-Redeliveries may come hours later and are still dropped, because the state
-has no expiry. The state lives in Spark's state store and is checkpointed
-with the query.
-
-Rows travel to the Python state function as (id, arrival in epoch
-microseconds, the other columns as one JSON text): all exact, whatever the
-column types and nulls, and turned back into columns by ``from_json`` with
-the declared schema.
+A streaming aggregation keyed by id keeps, in Spark's state store, the
+earliest arrival of every id (``min`` of a struct led by the arrival time)
+and the micro-batch time at which the id was first and last seen. Run in
+update mode, each micro-batch emits the ids it touched; an id is new exactly
+when it was first seen in this micro-batch, and only then is its first
+arrival passed on. Redeliveries may come hours later and are still dropped,
+since the state has no expiry. Everything runs in the JVM.
+
+``new_first_arrivals`` turns a micro-batch of that aggregation into the rows
+to pass on; jobs call it inside ``foreachBatch`` and write per batch id, so
+a replayed batch rewrites the same output.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
-_PACKED = "_id long, _arrival_us long, _tiebreak long, _row string"
 
-
-def _keep_first_new(key, batches, state):
-    import pandas as pd
-
-    if state.exists:
-        return
-    rows = pd.concat(list(batches), ignore_index=True)
-    first = rows.sort_values(["_arrival_us", "_tiebreak"], kind="stable").head(1)
-    state.update((True,))
-    yield first
-
-
-def drop_redeliveries(
-    stream: DataFrame,
-    id_col: str,
-    arrival_col: str,
-    tiebreak_col: str | None = None,
-    columns: Sequence[str] | None = None,
+def first_arrival_state(
+    stream: DataFrame, id_col: str, order: Sequence[str], columns: Sequence[str]
 ) -> DataFrame:
-    """Pass on each ``id_col`` once, at its first arrival (earliest
-    ``arrival_col``, then smallest ``tiebreak_col``). Works on streams
-    (append mode) and tables."""
-    cols = list(columns or [c for c in stream.columns if c != id_col])
-    schema = stream.select(*cols).schema
-    packed = stream.select(
-        F.col(id_col).cast("long").alias("_id"),
-        F.unix_micros(arrival_col).alias("_arrival_us"),
-        (F.col(tiebreak_col).cast("long") if tiebreak_col else F.lit(0).cast("long")).alias("_tiebreak"),
-        F.to_json(F.struct(*[_exact(schema[c]) for c in cols])).alias("_row"),
-    )
-    kept = packed.groupBy("_id").applyInPandasWithState(
-        _keep_first_new, _PACKED, "seen boolean", "append", "NoTimeout"
+    """Streaming aggregation: per id, the earliest row by ``order`` and the
+    batch times it was first and last seen. Use with output mode update."""
+    picked = [c for c in columns if c not in order]
+    stamped = stream.withColumn("_batch_time", F.current_timestamp())
+    return stamped.groupBy(id_col).agg(
+        F.min(F.struct(*[F.col(c) for c in order], *[F.col(c) for c in picked])).alias("_first"),
+        F.min("_batch_time").alias("_first_seen"),
+        F.max("_batch_time").alias("_last_seen"),
     )
-    json_schema = T.StructType([_json_field(schema[c]) for c in cols])
-    unpacked = kept.select("_id", F.from_json("_row", json_schema).alias("_r"))
-    out = [F.col("_id").cast(stream.schema[id_col].dataType).alias(id_col)]
-    for c in cols:
-        field = schema[c]
-        value = F.col(f"_r.{c}")
-        if isinstance(field.dataType, T.TimestampType):
-            value = F.timestamp_micros(value)
-        out.append(value.cast(field.dataType).alias(c))
-    return unpacked.select(*out)
 
 
-def _exact(field: T.StructField):
-    if isinstance(field.dataType, T.TimestampType):
-        return F.unix_micros(field.name).alias(field.name)
-    return F.col(field.name)
-
-
-def _json_field(field: T.StructField) -> T.StructField:
-    if isinstance(field.dataType, T.TimestampType):
-        return T.StructField(field.name, T.LongType())
-    return field
+def new_first_arrivals(updated: DataFrame, id_col: str, columns: Sequence[str]) -> DataFrame:
+    """Rows of ids first seen in this micro-batch, as their first arrival."""
+    new = updated.where(F.col("_first_seen") == F.col("_last_seen"))
+    return new.select(id_col, *[F.col(f"_first.{c}").alias(c) for c in columns])
 
 
 TRADE_COLUMNS = ["country", "trade", "ts_ms", "ingested_at", "producer", "memo"]
 
 
 def start_trade_dedup_stream(
-    spark,
+    spark: SparkSession,
     source: str,
     sink: str,
     checkpoint: str,
     name: str = "trade_dedup",
     available_now: bool = True,
     max_files_per_trigger: int = 1,
-):
+) -> StreamingQuery:
     """Start the live dedup job: each event of the trade files in ``source``
-    is appended to the Parquet folder ``sink`` once, at its first arrival.
-
-    Spark's file sink commits each batch in its log, so a replayed batch
-    does not add rows twice; the dedup state is part of ``checkpoint``.
-    """
+    is appended to ``sink`` once, at its first arrival, in one folder per
+    micro-batch. Source progress and the seen ids live in ``checkpoint``."""
     from eventide.sources.tables import read_stream
 
     stream = read_stream(spark, source, "trade_events", max_files_per_trigger)
-    first = drop_redeliveries(stream, "event_id", "ingested_at", columns=TRADE_COLUMNS)
+    state = first_arrival_state(stream, "event_id", ["ingested_at"], TRADE_COLUMNS)
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        rows = new_first_arrivals(batch, "event_id", TRADE_COLUMNS)
+        rows.write.mode("overwrite").parquet(f"{sink}/batch={batch_id:010d}")
+
     writer = (
-        first.writeStream.queryName(name)
-        .format("parquet")
+        state.writeStream.queryName(name)
+        .outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .outputMode("append")
+        .foreachBatch(write_batch)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 second")
-    return writer.start(sink)
+    return writer.start()

@@ -25,7 +25,7 @@ from pyspark.sql.utils import AnalysisException
 from eventide.functions.time import epoch_us, floor_to
 from eventide.operators.ordered import running_max_before
 from eventide.sources.tables import read_stream
-from eventide.streaming.dedup import drop_redeliveries
+from eventide.streaming.dedup import first_arrival_state, new_first_arrivals
 from eventide.streaming.state import BatchState
 
 TRADE_COLUMNS = ["country", "trade", "ts_ms", "ingested_at"]
@@ -43,8 +43,8 @@ def window_batch_processor(
     """The ``foreachBatch`` function of the event-time window job."""
     state = BatchState(spark, state_root)
 
-    def process(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+    def process(updated: DataFrame, batch_id: int) -> None:
+        batch = new_first_arrivals(updated, "event_id", TRADE_COLUMNS).persist()
         try:
             _process(batch, batch_id)
         finally:
@@ -126,12 +126,13 @@ def start_event_time_window_stream(
     after the last committed batch.
     """
     stream = read_stream(spark, source, "trade_events", max_files_per_trigger)
-    first = drop_redeliveries(stream, "event_id", "ingested_at", columns=TRADE_COLUMNS)
+    first = first_arrival_state(stream, "event_id", ["ingested_at"], TRADE_COLUMNS)
     processor = window_batch_processor(
         spark, f"{checkpoint}/windows", sink, late_sink, window_ms, delay_ms
     )
     writer = (
         first.writeStream.queryName(name)
+        .outputMode("update")
         .option("checkpointLocation", f"{checkpoint}/query")
         .foreachBatch(processor)
     )
