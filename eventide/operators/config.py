@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eventide.functions.time import epoch_us
-from eventide.session import ship_package
+from eventide.session import checkpoint_root, ship_package
 from eventide.operators.ordered import (
     CHUNK_COL,
     latest_version_asof,
@@ -252,3 +252,95 @@ def attach_snapshot(
         F.struct(F.col("valid_from").alias("as_of")), "_snap", n_chunks,
     ).withColumn("_as_of", F.col("_snap.as_of")).drop("_snap")
     return located.join(snaps.withColumnRenamed("as_of", "_as_of"), "_as_of", "left")
+
+
+def version_chain(config: DataFrame) -> DataFrame:
+    """Every distinct update with the update_id of the one before it in its
+    name's ``(valid_from, seq, update_id)`` order."""
+    updates = distinct_updates(config)
+    return neighbor_in_order(
+        updates, ["name"], VERSION_ORDER, epoch_us("valid_from"), F.col("update_id"), "prev_id"
+    ).select("name", "update_id", "prev_id", "value", "received_at")
+
+
+def truth_and_live(
+    records: DataFrame,
+    id_col: str,
+    time_col: str,
+    arrival_col: str,
+    config: DataFrame,
+    n_chunks: int | None = None,
+) -> DataFrame:
+    """Per record and setting name: the value in force at ``time_col`` (the
+    truth) and the value a live consumer had when the record arrived (the
+    live value: only updates received at or before ``arrival_col`` count).
+
+    The truth comes from the snapshot in force. When its update had not yet
+    been received, the live update is the latest earlier update of the name
+    that had; it is found by stepping back along the name's version chain,
+    one join per step, for the few pairs whose truth was not visible. The
+    loop ends when every pair is resolved; its length is the longest run of
+    consecutive updates received after the record, not a fixed cap.
+
+    Columns: id, name, truth_value, live_value.
+    """
+    snaps = snapshot_versions(config, n_chunks)
+    located = attach_snapshot(
+        records.select(id_col, time_col, arrival_col), time_col, config, snaps, n_chunks
+    )
+    pairs = located.select(
+        id_col, arrival_col, F.explode("versions").alias("name", "_t")
+    ).select(
+        id_col,
+        F.col(arrival_col).alias("_arrival"),
+        "name",
+        F.col("_t.value").alias("truth_value"),
+        F.col("_t.update_id").alias("_cand"),
+        F.col("_t.received_at").alias("_cand_received"),
+    )
+    visible = F.col("_cand_received") <= F.col("_arrival")
+    resolved = pairs.where(visible).select(
+        id_col, "name", "truth_value", F.col("truth_value").alias("live_value")
+    )
+    pending = pairs.where(~visible)
+    chain = version_chain(config)
+    parts = [resolved]
+    step = 0
+    spark = config.sparkSession
+    while True:
+        pending = pending.join(
+            chain.select(
+                "name",
+                F.col("update_id").alias("_cand"),
+                F.col("prev_id").alias("_next"),
+            ),
+            ["name", "_cand"],
+            "left",
+        ).select(id_col, "_arrival", "name", "truth_value", F.col("_next").alias("_cand"))
+        stepped = pending.join(
+            chain.select(
+                "name",
+                F.col("update_id").alias("_cand"),
+                F.col("value").alias("_cand_value"),
+                F.col("received_at").alias("_cand_received"),
+            ),
+            ["name", "_cand"],
+            "left",
+        )
+        done = F.col("_cand").isNull() | (F.col("_cand_received") <= F.col("_arrival"))
+        parts.append(
+            stepped.where(done).select(
+                id_col, "name", "truth_value", F.col("_cand_value").alias("live_value")
+            )
+        )
+        pending = stepped.where(~done).select(id_col, "_arrival", "name", "truth_value", "_cand")
+        step += 1
+        if step % 4 == 0:
+            checkpoint_root(spark)
+            pending = pending.checkpoint()
+        if pending.isEmpty():
+            break
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

@@ -227,3 +227,34 @@ SELECT country, {floor_expr('ts_ms', 10000)} AS window_start_ms,
        count(*) FILTER (WHERE mult IS NULL) AS unmatched
 FROM j GROUP BY 1, 2
 """
+
+
+def late_config_impact(spark: SparkSession, root: str) -> DataFrame:
+    """Records and settings for which a live enrichment (config received by
+    the record's arrival) gave a different value than the as-of truth at
+    the record's emission, because config or data arrived late."""
+    records = read_table(spark, root, "data_records")
+    pairs = cfg.truth_and_live(records, "record_id", "emitted_at", "received_at", _config(spark, root))
+    return pairs.where(~F.col("truth_value").eqNullSafe(F.col("live_value"))).select(
+        "record_id", "name", "truth_value", "live_value"
+    )
+
+
+LATE_CONFIG_IMPACT_SQL = """
+WITH u AS (SELECT DISTINCT * FROM config_updates),
+truth AS (
+  SELECT d.record_id, u.name, u.value,
+         row_number() OVER (PARTITION BY d.record_id, u.name
+                            ORDER BY u.valid_from DESC, u.seq DESC, u.update_id DESC) AS rn
+  FROM data_records d JOIN u ON u.valid_from <= d.emitted_at),
+live AS (
+  SELECT d.record_id, u.name, u.value,
+         row_number() OVER (PARTITION BY d.record_id, u.name
+                            ORDER BY u.valid_from DESC, u.seq DESC, u.update_id DESC) AS rn
+  FROM data_records d JOIN u ON u.valid_from <= d.emitted_at AND u.received_at <= d.received_at),
+t AS (SELECT record_id, name, value FROM truth WHERE rn = 1),
+l AS (SELECT record_id, name, value FROM live WHERE rn = 1)
+SELECT t.record_id, t.name, t.value AS truth_value, l.value AS live_value
+FROM t LEFT JOIN l USING (record_id, name)
+WHERE t.value IS DISTINCT FROM l.value
+"""
