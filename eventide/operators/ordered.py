@@ -30,6 +30,20 @@ from eventide.functions.time import col, floor_to
 CHUNK_COL = "_chunk"
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the shared checkpoint folder and read it back.
+
+    The ordered operators read their input several times (quantiles, the
+    per-chunk scan, the carry summary); materialising it first means the
+    upstream work (typically a deduplicating shuffle of a large table) runs
+    once, and the lineage is cut so a lost executor recomputes from here.
+    """
+    from eventide.session import checkpoint_root
+
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def default_chunks(df: DataFrame) -> int:
     """Number of order chunks: a few per shuffle partition."""
     parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
@@ -77,7 +91,7 @@ def running_max_before(
     numeric value that is non-decreasing along it (for example epoch
     microseconds of the leading timestamp); chunks are cut on it.
     """
-    chunked = with_order_chunks(df, order_value, n_chunks)
+    chunked = with_order_chunks(materialize(df), order_value, n_chunks)
     earlier = (
         Window.partitionBy(CHUNK_COL)
         .orderBy(*[F.col(c) for c in order])
@@ -106,22 +120,34 @@ def earliest_arrival_reaching(
     df: DataFrame,
     ts: str,
     arrival_key: Column,
-    thresholds: DataFrame,
+    thresholds: DataFrame | None,
     threshold_col: str,
     granularity_ms: int,
+    offset_ms: int = 0,
+    window_ms: int | None = None,
 ) -> DataFrame:
     """For each threshold x (a multiple of ``granularity_ms``) the earliest
     ``arrival_key`` among rows with ``ts >= x``; null when there is none.
 
-    Returns ``thresholds`` (distinct values) with a ``_first_key`` column.
+    The thresholds are the distinct values of ``threshold_col`` in
+    ``thresholds``, or, when it is None, the window starts (at
+    ``window_ms``) of the rows' own buckets plus ``offset_ms``, taken from
+    the bucket table rather than from the rows again. Returns one row per
+    threshold with ``_first_key``.
     """
     buckets = df.groupBy(floor_to(ts, granularity_ms).alias("_b")).agg(
         F.min(arrival_key).alias("_first_key")
     )
-    wanted = thresholds.select(F.col(threshold_col).alias("_b")).distinct()
+    if thresholds is None:
+        wanted = buckets.select(
+            (floor_to("_b", window_ms or granularity_ms) + F.lit(offset_ms)).alias("_b")
+        ).distinct()
+    else:
+        wanted = thresholds.select(F.col(threshold_col).alias("_b")).distinct()
     points = buckets.unionByName(
         wanted.withColumn("_first_key", F.lit(None).cast(buckets.schema["_first_key"].dataType))
     )
+    # One row per bucket of event time: bounded by the time span.
     suffix = Window.orderBy(F.desc("_b")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     scanned = points.select("_b", F.min("_first_key").over(suffix).alias("_first_key"))
     resolved = scanned.groupBy("_b").agg(F.min("_first_key").alias("_first_key"))
@@ -148,12 +174,13 @@ def flag_late(
     the watermark alone is not enough.
     """
     g = _bucket_width(window_ms, delay_ms)
-    start = floor_to(ts, window_ms)
-    rows = df.withColumn("window_start_ms", start).withColumn(
-        "_threshold", F.col("window_start_ms") + F.lit(window_ms + delay_ms)
+    rows = materialize(
+        df.withColumn("window_start_ms", floor_to(ts, window_ms)).withColumn(
+            "_threshold", F.col("window_start_ms") + F.lit(window_ms + delay_ms)
+        )
     )
     key = arrival_key(order)
-    reach = earliest_arrival_reaching(rows, ts, key, rows, "_threshold", g)
+    reach = earliest_arrival_reaching(rows, ts, key, None, "_threshold", g, window_ms + delay_ms, window_ms)
     joined = rows.join(reach, "_threshold", "left")
     late = F.coalesce(F.col("_first_key") < key, F.lit(False))
     return joined.withColumn("is_late", late).drop("_threshold", "_first_key")
@@ -210,7 +237,7 @@ def latest_version_asof(
     )
     for c in probes.columns:
         v = v.withColumn(c, F.lit(None).cast(probes.schema[c].dataType))
-    both = p.unionByName(v)
+    both = materialize(p.unionByName(v))
     chunked = with_order_chunks(both, "_t", n_chunks)
     upto = (
         Window.partitionBy(CHUNK_COL)
@@ -249,7 +276,7 @@ def neighbor_in_order(
     non-decreasing along ``order``); the first (last) row of each chunk takes
     its neighbour from a scan over one row per key and chunk.
     """
-    chunked = with_order_chunks(df, order_value, n_chunks).withColumn("_nv", value)
+    chunked = with_order_chunks(materialize(df.withColumn("_nv", value)), order_value, n_chunks)
     w = Window.partitionBy(*keys, CHUNK_COL).orderBy(*[F.col(c) for c in order])
     step = F.lag("_nv") if direction == "previous" else F.lead("_nv")
     edge_flag = F.lag(F.lit(1)) if direction == "previous" else F.lead(F.lit(1))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from eventide.functions.time import epoch_us, truncate_ts, window_start_ms
 from eventide.operators.dedup import valid_trades
-from eventide.operators.ordered import flag_late, running_max_before, window_close_arrivals
+from eventide.operators.ordered import flag_late, materialize, running_max_before, window_close_arrivals
 from eventide.operators.params import resolve_profile, whole_seconds
 from eventide.plans.oracle import TRADES_CTE, floor_expr
 from eventide.sources.tables import read_table
@@ -198,7 +198,7 @@ EVENT_TIME_WINDOW_STREAM_SQL = closed_window_sums_sql(WINDOW_MS, DELAY_MS)
 def window_emit_times(spark: SparkSession, root: str) -> DataFrame:
     """When each closed window would be emitted under the watermark, in
     arrival time, and the latency from the window's end."""
-    trades = _trades(spark, root)
+    trades = materialize(_trades(spark, root))
     flagged = flag_late(trades, "ts_ms", ARRIVAL, WINDOW_MS, DELAY_MS).where(~F.col("is_late"))
     windows = flagged.select("country", "window_start_ms").distinct()
     closing = window_close_arrivals(trades, windows, "ts_ms", ARRIVAL, WINDOW_MS, DELAY_MS)
