@@ -65,3 +65,10 @@ def profiles(job_params: DataFrame) -> DataFrame:
         ).alias("params"),
         F.sort_array(F.collect_set(F.when(F.col("_n") > 1, F.col("name")))).alias("conflicts"),
     )
+
+
+def with_params(df: DataFrame, params: dict[str, str | None], names: list[str] | None = None) -> DataFrame:
+    """Attach job parameters as literal string columns (null when unset),
+    so every later stage reads the same values from the plan."""
+    wanted = names if names is not None else sorted(params)
+    return df.withColumns({n: F.lit(params.get(n)).cast("string") for n in wanted})

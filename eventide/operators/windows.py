@@ -112,3 +112,20 @@ def window_apply(
         median.alias("trade_median"),
         "trades",
     )
+
+
+def with_event_time(df: DataFrame, ts_ms: str = "ts_ms", name: str = "event_time") -> DataFrame:
+    """Event-time column (TIMESTAMP) from epoch milliseconds."""
+    return df.withColumn(name, F.timestamp_millis(F.col(ts_ms)))
+
+
+def with_watermark(df: DataFrame, event_time: str = "event_time", delay_seconds: int = 20) -> DataFrame:
+    """Declare a bounded-disorder watermark on a stream's event-time column:
+    it trails the largest event time seen by ``delay_seconds``."""
+    return df.withWatermark(event_time, f"{int(delay_seconds)} seconds")
+
+
+def tumble(df: DataFrame, keys: Sequence[str], event_time: str, width_seconds: int = 10):
+    """Group by keys and an epoch-aligned tumbling window of ``event_time``
+    (works on tables and, after ``with_watermark``, on streams)."""
+    return df.groupBy(*keys, F.window(event_time, f"{int(width_seconds)} seconds"))
