@@ -16,7 +16,6 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from eventide.functions.time import utc_day, window_start_ms
 from eventide.operators.dedup import valid_trades
@@ -45,30 +44,45 @@ def merge(table: DataFrame, delta: DataFrame) -> DataFrame:
 
 
 class WindowResultTable:
-    """A versioned Parquet table of window results with a manifest of the
-    arrival days merged into it."""
+    """A versioned Parquet table of window results.
+
+    Version ``version=<day>`` holds the table after merging that arrival
+    day. Spark's file committer writes ``_SUCCESS`` into a version folder
+    only after all of its files are committed, so that marker is the record
+    that the day is done; a version folder without it is an interrupted
+    merge and is rewritten.
+    """
 
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
         self.location = location.rstrip("/")
         self._done: list[dt.date] | None = None
 
+    def _fs(self):
+        jvm = self.spark.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path(self.location)
+        return jvm, path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+
     def done_days(self) -> list[dt.date]:
-        """Days recorded in the manifest (read once, then kept up to date)."""
+        """Days whose merged version is committed (listed once, then kept
+        up to date by this object)."""
         if self._done is None:
-            self._done = self._read_manifest()
+            self._done = self._list_committed()
         return list(self._done)
 
-    def _read_manifest(self) -> list[dt.date]:
-        try:
-            rows = (
-                self.spark.read.schema("day string").json(f"{self.location}/_manifest/*")
-                .select("day")
-                .collect()
-            )
-        except AnalysisException:
+    def _list_committed(self) -> list[dt.date]:
+        jvm, fs = self._fs()
+        root = jvm.org.apache.hadoop.fs.Path(self.location)
+        if not fs.exists(root):
             return []
-        return sorted(dt.date.fromisoformat(r["day"]) for r in rows)
+        days = []
+        for status in fs.listStatus(root):
+            name = status.getPath().getName()
+            if name.startswith("version=") and fs.exists(
+                jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
+            ):
+                days.append(dt.date.fromisoformat(name.split("=", 1)[1]))
+        return sorted(days)
 
     def _version_path(self, day: dt.date) -> str:
         return f"{self.location}/version={day.isoformat()}"
@@ -92,9 +106,6 @@ class WindowResultTable:
             F.max("arrival_day").alias("last_day"),
         )
         merge(self.current(), delta).write.mode("overwrite").parquet(self._version_path(day))
-        self.spark.createDataFrame([(day.isoformat(),)], "day string").coalesce(1).write.mode(
-            "overwrite"
-        ).json(f"{self.location}/_manifest/{day.isoformat()}")
         self._done = sorted({*self.done_days(), day})
         return True
 
@@ -114,9 +125,15 @@ def run_window_results_upsert(
     # Deduplicate once and stage the trades by arrival day, so each merge
     # reads only its own day's partition.
     staged = f"{location}/_staged_trades"
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    # Range partitioning on (day, event time) gives each task a contiguous
+    # slice, so each writes few day folders, and splits a busy day over
+    # several tasks.
     day_trades(read_table(spark, root, "trade_events")).select(
         "country", "trade", "ts_ms", "arrival_day"
-    ).write.mode("overwrite").partitionBy("arrival_day").parquet(staged)
+    ).repartitionByRange(parts, "arrival_day", "ts_ms").write.mode("overwrite").partitionBy(
+        "arrival_day"
+    ).parquet(staged)
     trades = spark.read.parquet(staged)
     merged = 0
     for day in arrival_days(trades):
