@@ -23,8 +23,8 @@ WINDOW_MS = 10_000
 DELAY_MS = 20_000
 
 
-def _trades(spark: SparkSession, root: str) -> DataFrame:
-    return valid_trades(read_table(spark, root, "trade_events"))
+def _trades(spark: SparkSession, root: str, extra: tuple[str, ...] = ()) -> DataFrame:
+    return valid_trades(read_table(spark, root, "trade_events"), extra=list(extra))
 
 
 def late_trade_flags(spark: SparkSession, root: str) -> DataFrame:
@@ -241,3 +241,30 @@ def param_window_sums(spark: SparkSession, root: str, profile: int = 3) -> DataF
 
 
 PARAM_WINDOW_SUMS_SQL = closed_window_sums_sql(3_600_000, 0, "CAST(3 AS INTEGER) AS profile, ")
+
+
+def producer_late_share(spark: SparkSession, root: str) -> DataFrame:
+    """Per producer: trades, trades that arrived after their 10-second
+    window had closed under the 20-second delay, and their share. Feeds
+    with a high share are the ones that would need a longer delay."""
+    flagged = flag_late(_trades(spark, root, ("producer",)), "ts_ms", ARRIVAL, WINDOW_MS, DELAY_MS)
+    per_producer = flagged.groupBy("producer").agg(
+        F.count(F.lit(1)).alias("trades"),
+        F.count(F.when(F.col("is_late"), 1)).alias("late_trades"),
+    )
+    return per_producer.withColumn("late_share", F.col("late_trades") / F.col("trades"))
+
+
+PRODUCER_LATE_SHARE_SQL = f"""
+WITH {TRADES_CTE},
+ordered AS (
+  SELECT *, max(ts_ms) OVER (ORDER BY ingested_at, event_id
+                             ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS max_before_ms
+  FROM trades),
+flagged AS (
+  SELECT producer, coalesce({floor_expr('ts_ms', 10000)} + 30000 <= max_before_ms, false) AS is_late
+  FROM ordered)
+SELECT producer, count(*) AS trades, count(*) FILTER (WHERE is_late) AS late_trades,
+       count(*) FILTER (WHERE is_late) / count(*) AS late_share
+FROM flagged GROUP BY producer
+"""

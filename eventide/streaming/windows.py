@@ -57,7 +57,7 @@ def window_batch_processor(
             F.col("country").isNotNull() & F.col("trade").isNotNull() & F.col("ts_ms").isNotNull()
         )
         scanned = running_max_before(
-            trades, ["ingested_at", "event_id"], epoch_us("ingested_at"), "ts_ms", "_local_before", 4
+            trades, ["ingested_at", "event_id"], epoch_us("ingested_at"), "ts_ms", "_local_before"
         )
         before = F.greatest(F.col("_local_before"), F.lit(prev_max).cast("bigint"))
         start = floor_to("ts_ms", window_ms)

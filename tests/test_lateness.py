@@ -11,6 +11,7 @@ SQL_CHECKED = [
     ("event_time_window_results", lt.event_time_window_results, lt.EVENT_TIME_WINDOW_STREAM_SQL),
     ("window_emit_times", lt.window_emit_times, lt.WINDOW_EMIT_TIMES_SQL),
     ("param_window_sums", lt.param_window_sums, lt.PARAM_WINDOW_SUMS_SQL),
+    ("producer_late_share", lt.producer_late_share, lt.PRODUCER_LATE_SHARE_SQL),
 ]
 
 
