@@ -31,17 +31,21 @@ CHUNK_COL = "_chunk"
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` once to the shared checkpoint folder and read it back.
+    """Write ``df`` once as a Parquet table in the shared checkpoint folder
+    and read it back.
 
     The ordered operators read their input several times (quantiles, the
     per-chunk scan, the carry summary); materialising it first means the
     upstream work (typically a deduplicating shuffle of a large table) runs
-    once, and the lineage is cut so a lost executor recomputes from here.
+    once, in a single pass, and the lineage is cut so a lost executor
+    recomputes from the written table.
     """
-    from eventide.session import checkpoint_root
+    from eventide.session import scratch_path
 
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = scratch_path(spark, "materialized")
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def default_chunks(df: DataFrame) -> int:
