@@ -152,3 +152,50 @@ def read_results(spark: SparkSession, sink: str, schema: str) -> DataFrame:
 WINDOW_RESULT_SCHEMA = (
     "country int, window_start_ms bigint, window_end_ms bigint, trade_sum bigint, trade_count bigint"
 )
+
+
+def start_native_window_stream(
+    spark: SparkSession,
+    source: str,
+    sink: str,
+    checkpoint: str,
+    width_seconds: int = 10,
+    delay_seconds: int = 20,
+    name: str = "native_event_time_windows",
+    available_now: bool = True,
+    max_files_per_trigger: int = 1,
+) -> StreamingQuery:
+    """Event-time window sums with Spark's built-in watermark handling.
+
+    ``withWatermark`` on the event time, ``groupBy(country, window)`` and an
+    append-mode file sink: each window is written once, after the watermark
+    (largest event time minus the delay, advanced once per micro-batch) has
+    passed its end. Spark judges lateness per micro-batch, so a trade in the
+    batch right after the one that closed its window can still be counted;
+    ``start_event_time_window_stream`` applies the per-record rule instead.
+    Rows are not deduplicated here.
+    """
+    from eventide.operators.windows import tumble, with_event_time, with_watermark
+
+    stream = read_stream(spark, source, "trade_events", max_files_per_trigger).where(
+        F.col("country").isNotNull() & F.col("trade").isNotNull() & F.col("ts_ms").isNotNull()
+    )
+    timed = with_watermark(with_event_time(stream, "ts_ms"), "event_time", delay_seconds)
+    sums = tumble(timed, ["country"], "event_time", width_seconds).agg(
+        F.sum("trade").alias("trade_sum"), F.count(F.lit(1)).alias("trade_count")
+    )
+    out = sums.select(
+        "country",
+        F.unix_millis(F.col("window.start")).alias("window_start_ms"),
+        F.unix_millis(F.col("window.end")).alias("window_end_ms"),
+        "trade_sum",
+        "trade_count",
+    )
+    writer = (
+        out.writeStream.queryName(name)
+        .format("parquet")
+        .outputMode("append")
+        .option("checkpointLocation", checkpoint)
+    )
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 second")
+    return writer.start(sink)

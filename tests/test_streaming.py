@@ -79,3 +79,25 @@ def test_dedup_stream_passes_each_event_once(spark, tmp_path):
     assert sorted((r.event_id, r.country) for r in rows) == [(1, 1), (2, None), (3, 4)]
     first = {r.event_id: r.us for r in rows}
     assert first[1] == int(BASE.timestamp()) * 1_000_000
+
+
+def test_native_watermark_stream_judges_per_batch(spark, tmp_path):
+    from eventide.streaming.windows import start_native_window_stream
+
+    run = str(tmp_path)
+    src = f"{run}/in"
+    batches = [
+        [(1, 1, 1, 1000, 0)],
+        [(2, 2, 1, 35000, 1)],
+        [(3, 1, 10, 2000, 2)],
+        [(4, 1, 100, 3000, 3), (5, 1, 1000, 12000, 3)],
+        [(6, 2, 1, 100000, 4)],
+    ]
+    for k, rows in enumerate(batches):
+        _write_batch(spark, src, k, rows)
+    q = start_native_window_stream(spark, src, f"{run}/out", f"{run}/ck")
+    q.awaitTermination()
+    got = {(r.country, r.window_start_ms, r.trade_sum) for r in spark.read.parquet(f"{run}/out").collect()}
+    # Spark accepts the trade sent right after the batch that moved the
+    # watermark (sum 11), where the per-record rule drops it.
+    assert got == {(1, 0, 11), (1, 10000, 1000), (2, 30000, 1)}
