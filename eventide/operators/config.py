@@ -22,6 +22,7 @@ from eventide.session import checkpoint_root, ship_package
 from eventide.operators.ordered import (
     CHUNK_COL,
     latest_version_asof,
+    materialize,
     neighbor_in_order,
     with_order_chunks,
 )
@@ -125,14 +126,17 @@ def snapshot_versions(config: DataFrame, n_chunks: int | None = None) -> DataFra
         "update_id",
         epoch_us("received_at").alias("ra_us"),
     )
-    chunked = with_order_chunks(eff, "vf_us", n_chunks)
-    last_per_chunk = (
+    chunked = with_order_chunks(materialize(eff), "vf_us", n_chunks)
+    # One row per (chunk, name): bounded by chunks times setting names.
+    per_chunk_name = (
         chunked.groupBy(CHUNK_COL, "name")
-        .agg(F.max(F.struct("vf_us", "value", "update_id", "ra_us")).alias("_last"))
+        .agg(
+            F.max(F.struct("vf_us", "value", "update_id", "ra_us")).alias("_last"),
+            F.min("vf_us").alias("_first"),
+        )
         .collect()
     )
-    first_per_chunk = chunked.groupBy(CHUNK_COL).agg(F.min("vf_us").alias("_first")).collect()
-    carry_in, next_first = _fold_carries(last_per_chunk, first_per_chunk)
+    carry_in, next_first = _fold_carries(per_chunk_name)
     carry_b = config.sparkSession.sparkContext.broadcast((carry_in, next_first))
 
     def scan(batches):
@@ -206,13 +210,15 @@ def snapshot_versions(config: DataFrame, n_chunks: int | None = None) -> DataFra
     )
 
 
-def _fold_carries(last_per_chunk, first_per_chunk):
+def _fold_carries(per_chunk_name):
     """State entering each chunk, and the first instant after each chunk."""
     by_chunk: dict[int, list] = {}
-    for r in last_per_chunk:
-        by_chunk.setdefault(r[CHUNK_COL], []).append(r)
-    chunks = sorted(r[CHUNK_COL] for r in first_per_chunk)
-    firsts = {r[CHUNK_COL]: r["_first"] for r in first_per_chunk}
+    firsts: dict[int, int] = {}
+    for r in per_chunk_name:
+        c = r[CHUNK_COL]
+        by_chunk.setdefault(c, []).append(r)
+        firsts[c] = min(firsts.get(c, r["_first"]), r["_first"])
+    chunks = sorted(firsts)
     carry_in: dict[int, dict] = {}
     running: dict = {}
     for c in chunks:
