@@ -44,14 +44,34 @@ def keyed_process(
     keys: Sequence[str],
     fn: Callable[[tuple, pd.DataFrame], pd.DataFrame],
     schema: str,
+    consumers: int | None = None,
 ) -> DataFrame:
-    """Per-key transform: every record of a key reaches one call together
-    with its key, ``fn(key, records)``. The records of one key are handled
-    by one task, so a key's group must fit in that task's memory; use
-    ``process`` when the callback does not need the key's records together.
+    """Per-key transform: ``fn(key, records)`` sees records together with
+    their key, and all records of one key are handled by one consumer task.
+
+    Records are redistributed by hash of ``keys`` (into ``consumers``
+    partitions, or the session default) and sorted by key within each
+    partition; the function is called once per run of consecutive records
+    of a key within an Arrow batch, so a key with many records is streamed
+    through in several calls instead of being gathered in memory.
     """
     ship_package(df.sparkSession)
-    return df.groupBy(*keys).applyInPandas(fn, schema)
+    key_list = list(keys)
+    spread = df.repartition(consumers, *key_list) if consumers else df.repartition(*key_list)
+    ordered = spread.sortWithinPartitions(*key_list)
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            if batch.empty:
+                continue
+            outs = [
+                fn(key if isinstance(key, tuple) else (key,), rows)
+                for key, rows in batch.groupby(key_list, sort=False, dropna=False)
+            ]
+            if outs:
+                yield pd.concat(outs, ignore_index=True)
+
+    return ordered.mapInPandas(run, schema)
 
 
 def connect(left: DataFrame, right: DataFrame, left_side: int = 1, right_side: int = 2) -> DataFrame:

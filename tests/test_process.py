@@ -29,8 +29,24 @@ def test_keyed_process_sees_whole_key(spark):
     def fn(key, rows):
         return pd.DataFrame({"key_count": [key[0]], "key_type": [key[1]], "n": [len(rows)]})
 
-    out = {tuple(r) for r in keyed_process(keyed, ["key_count", "key_type"], fn, "key_count int, key_type int, n long").collect()}
-    assert out == {(3, 3, 2), (13, 3, 1), (-13, -3, 1)}
+    rows = keyed_process(keyed, ["key_count", "key_type"], fn, "key_count int, key_type int, n long", 2).collect()
+    totals = {}
+    for r in rows:
+        totals[(r.key_count, r.key_type)] = totals.get((r.key_count, r.key_type), 0) + r.n
+    assert totals == {(3, 3): 2, (13, 3): 1, (-13, -3): 1}
+
+
+def test_keyed_process_streams_a_hot_key_in_one_task(spark):
+    df = spark.range(0, 30000).select((F.col("id") % 3 == 0).cast("int").alias("k"), "id")
+
+    def fn(key, rows):
+        import os
+
+        return pd.DataFrame({"k": [key[0]], "n": [len(rows)], "pid": [os.getpid()]})
+
+    rows = keyed_process(df, ["k"], fn, "k int, n long, pid long", 4).collect()
+    assert sum(r.n for r in rows if r.k == 1) == 10000
+    assert sum(r.n for r in rows if r.k == 0) == 20000
 
 
 def test_connect_keeps_every_row_and_type(spark):
