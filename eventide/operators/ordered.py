@@ -57,9 +57,9 @@ def default_chunks(df: DataFrame) -> int:
 def with_order_chunks(df: DataFrame, order_value: str | Column, n_chunks: int | None = None) -> DataFrame:
     """Add ``_chunk``: the quantile chunk of a numeric order value.
 
-    Boundaries come from ``approxQuantile`` (a bounded list of numbers sent
-    to the driver); each row finds its chunk by binary search. Rows with a
-    null order value go to chunk 0.
+    Boundaries come from ``percentile_approx`` (a bounded list of numbers
+    sent to the driver); each row finds its chunk by binary search. Rows with
+    a null order value go to the first chunk.
     """
     from pyspark.ml.feature import Bucketizer
 
@@ -68,7 +68,10 @@ def with_order_chunks(df: DataFrame, order_value: str | Column, n_chunks: int |
     if n <= 1:
         return keyed.withColumn(CHUNK_COL, F.lit(0)).drop("_order_value")
     probs = [i / n for i in range(1, n)]
-    bounds = keyed.approxQuantile("_order_value", probs, 1.0 / (4 * n))
+    # A SQL aggregate: per-partition summaries are merged in a task and one
+    # row of n - 1 boundaries reaches the driver.
+    row = keyed.agg(F.percentile_approx("_order_value", probs, 4 * n).alias("_q")).collect()[0]
+    bounds = row["_q"] or []
     splits = sorted({b for b in bounds if b is not None and not math.isnan(b)})
     splits = [-math.inf, *splits, math.inf]
     filled = keyed.withColumn("_order_value", F.coalesce("_order_value", F.lit(-math.inf)))
