@@ -101,3 +101,30 @@ def test_native_watermark_stream_judges_per_batch(spark, tmp_path):
     # Spark accepts the trade sent right after the batch that moved the
     # watermark (sum 11), where the per-record rule drops it.
     assert got == {(1, 0, 11), (1, 10000, 1000), (2, 30000, 1)}
+
+
+def test_event_time_trace_as_a_stream_with_restart(spark, tmp_path):
+    from tests.test_fixtures import F1, F1_SUMS, _expected, _trace
+
+    run = str(tmp_path)
+    src = f"{run}/in"
+    rows = _trace(F1, "2022-11-26")
+
+    def write(k, part):
+        df = spark.createDataFrame(
+            [(e, c, t, ms, at, "feed", None) for e, c, t, ms, at in part], SCHEMAS["trade_events"]
+        )
+        df.coalesce(1).write.mode("overwrite").parquet(f"{src}/slice={k:05d}")
+        time.sleep(0.05)
+
+    def start():
+        return start_event_time_window_stream(spark, src, f"{run}/out", f"{run}/late", f"{run}/ck")
+
+    write(0, rows[:14])
+    write(1, rows[14:28])
+    start().awaitTermination()
+    write(2, rows[28:])
+    start().awaitTermination()
+    got = {(r.country, r.window_start_ms, r.trade_sum) for r in read_results(spark, f"{run}/out", WINDOW_RESULT_SCHEMA).collect()}
+    assert got == _expected(F1_SUMS, "2022-11-26", closed_only=True)
+    assert len(got) == 32
