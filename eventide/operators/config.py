@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eventide.functions.time import epoch_us
-from eventide.session import checkpoint_root, ship_package
+from eventide.session import ship_package
 from eventide.operators.ordered import (
     CHUNK_COL,
     latest_version_asof,
@@ -304,16 +304,16 @@ def truth_and_live(
         F.col("_t.update_id").alias("_cand"),
         F.col("_t.received_at").alias("_cand_received"),
     )
+    # Pairs feed the resolved part and the walk; write them once.
+    pairs = materialize(pairs)
     visible = F.col("_cand_received") <= F.col("_arrival")
     resolved = pairs.where(visible).select(
         id_col, "name", "truth_value", F.col("truth_value").alias("live_value")
     )
     pending = pairs.where(~visible)
-    chain = version_chain(config)
+    chain = materialize(version_chain(config))
     parts = [resolved]
-    step = 0
-    spark = config.sparkSession
-    while True:
+    while not pending.isEmpty():
         pending = pending.join(
             chain.select(
                 "name",
@@ -339,13 +339,11 @@ def truth_and_live(
                 id_col, "name", "truth_value", F.col("_cand_value").alias("live_value")
             )
         )
-        pending = stepped.where(~done).select(id_col, "_arrival", "name", "truth_value", "_cand")
-        step += 1
-        if step % 4 == 0:
-            checkpoint_root(spark)
-            pending = pending.checkpoint()
-        if pending.isEmpty():
-            break
+        # The pairs still unresolved are few; writing them keeps each step's
+        # plan short and computes the step once.
+        pending = materialize(
+            stepped.where(~done).select(id_col, "_arrival", "name", "truth_value", "_cand")
+        )
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
