@@ -73,6 +73,9 @@ def with_order_chunks(df: DataFrame, order_value: str | Column, n_chunks: int |
     row = keyed.agg(F.percentile_approx("_order_value", probs, 4 * n).alias("_q")).collect()[0]
     bounds = row["_q"] or []
     splits = sorted({b for b in bounds if b is not None and not math.isnan(b)})
+    if not splits:
+        # Empty input or no non-null order values: one chunk holds it all.
+        return keyed.withColumn(CHUNK_COL, F.lit(0)).drop("_order_value")
     splits = [-math.inf, *splits, math.inf]
     filled = keyed.withColumn("_order_value", F.coalesce("_order_value", F.lit(-math.inf)))
     bucketed = Bucketizer(

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
@@ -52,13 +52,11 @@ def heavy_hitters(df: DataFrame, key: str, phi: float) -> DataFrame:
     """Keys holding at least a share ``phi`` of all rows, with their counts.
 
     Counts per key are exact: grouping pre-aggregates per map task, so only
-    one partial count per key and task crosses the shuffle, and the share
-    test runs over one row per key.
+    one partial count per key and task crosses the shuffle; the per-key
+    table is written once and its total is a single number.
     """
-    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("est_count"))
-    total = F.sum("est_count").over(Window.partitionBy())
-    return (
-        counts.withColumn("_n", total)
-        .where(F.col("est_count") >= F.lit(phi) * F.col("_n"))
-        .select(key, "est_count")
-    )
+    from eventide.operators.ordered import materialize
+
+    counts = materialize(df.groupBy(key).agg(F.count(F.lit(1)).alias("est_count")))
+    total = counts.agg(F.sum("est_count")).collect()[0][0] or 0
+    return counts.where(F.col("est_count") >= F.lit(phi * total)).select(key, "est_count")

@@ -150,16 +150,20 @@ def closed_window_sums(
     time of all trades; late trades are excluded.
     """
     flagged = flag_late(trades, "ts_ms", ARRIVAL, window_ms, delay_ms).where(~F.col("is_late"))
-    sums = flagged.groupBy("country", "window_start_ms").agg(
-        F.sum("trade").alias("trade_sum"),
-        F.count(F.lit(1)).alias("trade_count"),
-        F.max("ts_ms").alias("_max_ts"),
-    )
-    # The per-window table is bounded by keys x time span.
-    overall = F.max("_max_ts").over(Window.partitionBy())
-    closed = sums.withColumn("_overall", overall).where(
-        F.col("window_start_ms") + F.lit(window_ms + delay_ms) <= F.col("_overall")
+    # One row per key and window, written once: the closing test needs the
+    # overall largest event time, a single number.
+    sums = materialize(
+        flagged.groupBy("country", "window_start_ms").agg(
+            F.sum("trade").alias("trade_sum"),
+            F.count(F.lit(1)).alias("trade_count"),
+            F.max("ts_ms").alias("_max_ts"),
+        )
     )
+    overall = sums.agg(F.max("_max_ts")).collect()[0][0]
+    if overall is None:
+        closed = sums.where(F.lit(False))
+    else:
+        closed = sums.where(F.col("window_start_ms") + F.lit(window_ms + delay_ms) <= F.lit(overall))
     return closed.select(
         "country",
         "window_start_ms",

@@ -98,3 +98,16 @@ def test_neighbor_in_order_matches_brute_force(spark, rows, chunks, direction):
             j = pos - 1 if direction == "previous" else pos + 1
             want[i] = seq[j][1] if 0 <= j < len(seq) else None
     assert got == want
+
+
+def test_empty_and_all_null_order_values(spark):
+    schema = "event_id bigint, ingested_at timestamp, ts_ms bigint"
+    empty = spark.createDataFrame([], schema)
+    assert running_max_before(empty, ["ingested_at", "event_id"], F.unix_micros("ingested_at"), "ts_ms", "m", 4).count() == 0
+    assert flag_late(empty).count() == 0
+    nulls = spark.createDataFrame([(1, None, 5), (2, None, 7)], schema)
+    got = {
+        r.event_id: r.m
+        for r in running_max_before(nulls, ["ingested_at", "event_id"], F.unix_micros("ingested_at"), "ts_ms", "m", 4).collect()
+    }
+    assert got == {1: None, 2: 5}
