@@ -243,7 +243,7 @@ def snapshots(config: DataFrame, n_chunks: int | None = None) -> DataFrame:
 
 
 def attach_snapshot(
-    data: DataFrame, time_col: str, config: DataFrame, snaps: DataFrame, n_chunks: int | None = None
+    data: DataFrame, time_col: str, snaps: DataFrame, n_chunks: int | None = None
 ) -> DataFrame:
     """Give every data row the snapshot in force at its ``time_col``.
 
@@ -252,7 +252,7 @@ def attach_snapshot(
     the snapshot on that instant. Rows before any config keep a null
     ``as_of``. No row is dropped or repeated.
     """
-    instants = distinct_updates(config).select("valid_from").distinct()
+    instants = snaps.select(F.col("as_of").alias("valid_from"))
     located = latest_version_asof(
         data, epoch_us(time_col), instants, epoch_us("valid_from"),
         F.struct(F.col("valid_from").alias("as_of")), "_snap", n_chunks,
@@ -269,6 +269,12 @@ def version_chain(config: DataFrame) -> DataFrame:
     ).select("name", "update_id", "prev_id", "value", "received_at")
 
 
+def prepare_live_lookup(config: DataFrame, n_chunks: int | None = None) -> tuple[DataFrame, DataFrame]:
+    """Snapshot versions and the version chain of a config feed, written
+    once so that several lookups can share them."""
+    return materialize(snapshot_versions(config, n_chunks)), materialize(version_chain(config))
+
+
 def truth_and_live(
     records: DataFrame,
     id_col: str,
@@ -276,6 +282,7 @@ def truth_and_live(
     arrival_col: str,
     config: DataFrame,
     n_chunks: int | None = None,
+    prepared: tuple[DataFrame, DataFrame] | None = None,
 ) -> DataFrame:
     """Per record and setting name: the value in force at ``time_col`` (the
     truth) and the value a live consumer had when the record arrived (the
@@ -288,12 +295,13 @@ def truth_and_live(
     loop ends when every pair is resolved; its length is the longest run of
     consecutive updates received after the record, not a fixed cap.
 
+    ``prepared`` may pass the result of ``prepare_live_lookup(config)`` to
+    reuse it across calls while the config is unchanged.
+
     Columns: id, name, truth_value, live_value.
     """
-    snaps = snapshot_versions(config, n_chunks)
-    located = attach_snapshot(
-        records.select(id_col, time_col, arrival_col), time_col, config, snaps, n_chunks
-    )
+    snaps, chain = prepared or prepare_live_lookup(config, n_chunks)
+    located = attach_snapshot(records.select(id_col, time_col, arrival_col), time_col, snaps, n_chunks)
     pairs = located.select(
         id_col, arrival_col, F.explode("versions").alias("name", "_t")
     ).select(
@@ -311,7 +319,6 @@ def truth_and_live(
         id_col, "name", "truth_value", F.col("truth_value").alias("live_value")
     )
     pending = pairs.where(~visible)
-    chain = materialize(version_chain(config))
     parts = [resolved]
     while not pending.isEmpty():
         pending = pending.join(

@@ -15,7 +15,7 @@ from eventide.functions.time import epoch_us, window_start_ms
 from eventide.operators import config as cfg
 from eventide.operators.dedup import valid_trades
 from eventide.operators.keys import bucket_key
-from eventide.operators.ordered import latest_version_asof
+from eventide.operators.ordered import latest_version_asof, materialize
 from eventide.plans.oracle import TRADES_CTE, floor_expr
 from eventide.sources.tables import read_table
 
@@ -99,7 +99,8 @@ def broadcast_config_enrich(spark: SparkSession, root: str) -> DataFrame:
     """Every data record with the config snapshot in force at emission."""
     config = _config(spark, root)
     records = read_table(spark, root, "data_records").select("record_id", "payload", "emitted_at")
-    enriched = cfg.attach_snapshot(records, "emitted_at", config, cfg.snapshots(config))
+    # Snapshots feed both the instant lookup and the join; write them once.
+    enriched = cfg.attach_snapshot(records, "emitted_at", materialize(cfg.snapshots(config)))
     return enriched.select("record_id", "payload", "emitted_at", "config")
 
 
@@ -141,7 +142,7 @@ def keyed_broadcast_enrich(spark: SparkSession, root: str) -> DataFrame:
     snapshot in force at emission (the config is not keyed by bucket)."""
     config = _config(spark, root)
     records = keyed_records(read_table(spark, root, "data_records"))
-    enriched = cfg.attach_snapshot(records, "emitted_at", config, cfg.snapshots(config))
+    enriched = cfg.attach_snapshot(records, "emitted_at", materialize(cfg.snapshots(config)))
     return enriched.select("record_id", "payload", "bucket", "emitted_at", "config")
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
 
-from eventide.operators.config import truth_and_live
+from eventide.operators.config import prepare_live_lookup, truth_and_live
 from eventide.sources.tables import SCHEMAS, read_stream
 
 OUTPUT_SCHEMA = (
@@ -26,10 +26,10 @@ OUTPUT_SCHEMA = (
 )
 
 
-def live_config(records: DataFrame, config: DataFrame) -> DataFrame:
+def live_config(records: DataFrame, config: DataFrame, prepared=None) -> DataFrame:
     """Records with ``config``: the map of live values per setting
     (cleared or unknown settings absent, an empty map as null)."""
-    pairs = truth_and_live(records, "record_id", "emitted_at", "received_at", config)
+    pairs = truth_and_live(records, "record_id", "emitted_at", "received_at", config, prepared=prepared)
     maps = pairs.where(F.col("live_value").isNotNull()).groupBy("record_id").agg(
         F.map_from_entries(F.collect_list(F.struct("name", "live_value"))).alias("config")
     )
@@ -59,6 +59,10 @@ def start_broadcast_enrich_stream(
         "record_id", "payload", "emitted_at", "received_at"
     )
 
+    # Snapshots and version chain of the config files seen so far; rebuilt
+    # only when the set of config files changes.
+    lookup: dict = {}
+
     def enrich(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
@@ -66,7 +70,11 @@ def start_broadcast_enrich_stream(
             if config is None or config.isEmpty():
                 out = batch.withColumn("config", F.lit(None).cast("map<string,bigint>"))
             else:
-                out = live_config(batch, config)
+                files = tuple(sorted(config.inputFiles()))
+                if lookup.get("files") != files:
+                    lookup["files"] = files
+                    lookup["prepared"] = prepare_live_lookup(config)
+                out = live_config(batch, config, lookup["prepared"])
             out.select("record_id", "payload", "emitted_at", "received_at", "config").write.mode(
                 "overwrite"
             ).parquet(f"{sink}/batch={batch_id:010d}")
