@@ -113,3 +113,10 @@ SELECT topic, CAST(make_timestamp(CAST(floor(epoch_us(received_at) / 86400000000
        count(*) FILTER (WHERE redelivered) AS redelivered
 FROM marked GROUP BY 1, 2
 """
+
+
+def write_message_window_sums(spark: SparkSession, root: str, out: str) -> None:
+    """Write the window result table to ``out/windows`` and the invalid
+    messages to ``out/quarantine``."""
+    message_window_sums(spark, root).write.mode("overwrite").parquet(f"{out}/windows")
+    quarantined_messages(spark, root).write.mode("overwrite").parquet(f"{out}/quarantine")

@@ -88,3 +88,8 @@ SELECT country, {floor_expr('ts_ms', 3600000)} AS window_start_ms,
        list(trade ORDER BY trade) AS trades
 FROM trades GROUP BY 1, 2
 """
+
+
+def write_processing_time_window_sums(spark: SparkSession, root: str, out: str) -> None:
+    """Write the arrival-time window result table to ``out``."""
+    processing_time_window_sums(spark, root).write.mode("overwrite").parquet(out)
