@@ -1,4 +1,4 @@
-"""SQL building blocks for the DuckDB reference queries of the jobs.
+"""SQL building blocks for the DuckDB statements of what each job returns.
 
 Each job module keeps the SQL of what it computes next to its code. The
 queries run in DuckDB over views named after the input tables and serve as

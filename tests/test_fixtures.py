@@ -1,5 +1,5 @@
-"""Golden cases: the console traces of the reference jobs and our own edge
-cases, replayed through the operators."""
+"""Golden cases: event-time and processing-time traces recorded from running
+windowed jobs, and edge cases, replayed through the operators."""
 
 import datetime as dt
 
