@@ -13,6 +13,7 @@ from eventide.sources.tables import read_table
 
 
 def parsed_messages(spark: SparkSession, root: str) -> DataFrame:
+    """Every message of the log with its parsed fields, validity and reason."""
     return parse_messages(read_table(spark, root, "trade_messages"))
 
 

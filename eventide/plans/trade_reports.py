@@ -89,7 +89,7 @@ SELECT event_id, reasons, ingested_at FROM checked WHERE len(reasons) > 0
 
 
 def trade_magnitude_histogram(spark: SparkSession, root: str) -> DataFrame:
-    """Trades per country by power-of-ten magnitude (digits of |trade| - 1)."""
+    """Trades per country by power-of-ten magnitude (number of digits of the absolute amount minus one)."""
     trades = valid_trades(read_table(spark, root, "trade_events"))
     return trades.groupBy("country", magnitude("trade").alias("magnitude")).agg(
         F.count(F.lit(1)).alias("trade_count"),
