@@ -51,8 +51,10 @@ def build_session(
 def checkpoint_root(spark: SparkSession) -> str:
     """Shared folder for checkpoints and materialised intermediate tables.
 
-    Uses ``spark.checkpoint.dir`` when the cluster names one. Only when it is
-    unset (local runs and tests) a fresh folder is created and registered.
+    Uses ``spark.checkpoint.dir`` when the cluster names one, else the
+    SparkContext's checkpoint directory. Only when neither is set (local runs
+    and tests) a fresh local folder is created and registered as the
+    SparkContext's checkpoint directory.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
@@ -63,8 +65,7 @@ def checkpoint_root(spark: SparkSession) -> str:
         return current.rstrip("/")
     local = tempfile.mkdtemp(prefix="eventide-ckpt-")
     sc.setCheckpointDir(local)
-    spark.conf.set("spark.checkpoint.dir", local)
-    return sc.getCheckpointDir().rstrip("/") if sc.getCheckpointDir() else local
+    return (sc.getCheckpointDir() or local).rstrip("/")
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:

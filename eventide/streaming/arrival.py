@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from eventide.sources.tables import read_stream
+from eventide.streaming.state import stream_session
 
 RESULT_SCHEMA = (
     "country int, window_start timestamp, window_end timestamp, trade_sum bigint, trade_count bigint"
@@ -30,8 +31,10 @@ def start_processing_time_window_stream(
     width_seconds: int = 10,
     trigger_seconds: int = 1,
     max_files_per_trigger: int = 1,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Start the wall-clock window job over the trade files in ``source``."""
+    spark = stream_session(spark, state_partitions)
     trades = (
         read_stream(spark, source, "trade_events", max_files_per_trigger)
         .where(F.col("country").isNotNull() & F.col("trade").isNotNull())

@@ -20,6 +20,7 @@ from pyspark.sql.utils import AnalysisException
 from eventide.functions.time import truncate_ts
 from eventide.operators.process import connect
 from eventide.sources.tables import read_stream
+from eventide.streaming.state import stream_session
 
 RESULT_SCHEMA = "side int, window_start timestamp, rows bigint, null_values bigint"
 
@@ -33,7 +34,9 @@ def start_connect_window_counts_stream(
     width_seconds: int = 60,
     available_now: bool = True,
     max_files_per_trigger: int = 1,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
+    spark = stream_session(spark, state_partitions)
     counters = read_stream(spark, counter_source, "counter_values", max_files_per_trigger).select(
         F.col("seq_id").alias("id"), F.col("value").alias("int_value"), "emitted_at"
     )

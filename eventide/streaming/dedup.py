@@ -20,6 +20,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from eventide.streaming.state import stream_session
 
 
 def first_arrival_state(
@@ -53,10 +54,12 @@ def start_trade_dedup_stream(
     name: str = "trade_dedup",
     available_now: bool = True,
     max_files_per_trigger: int = 1,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Start the live dedup job: each event of the trade files in ``source``
     is appended to ``sink`` once, at its first arrival, in one folder per
     micro-batch. Source progress and the seen ids live in ``checkpoint``."""
+    spark = stream_session(spark, state_partitions)
     from eventide.sources.tables import read_stream
 
     stream = read_stream(spark, source, "trade_events", max_files_per_trigger)

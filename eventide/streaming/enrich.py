@@ -19,6 +19,7 @@ from pyspark.sql.utils import AnalysisException
 
 from eventide.operators.config import prepare_live_lookup, truth_and_live
 from eventide.sources.tables import SCHEMAS, read_stream
+from eventide.streaming.state import stream_session
 
 OUTPUT_SCHEMA = (
     "record_id bigint, payload string, emitted_at timestamp, received_at timestamp, "
@@ -52,9 +53,11 @@ def start_broadcast_enrich_stream(
     checkpoint: str,
     available_now: bool = True,
     max_files_per_trigger: int = 1,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Start the live enrichment of the data files in ``source`` with the
     config files that exist in ``config_source`` at each micro-batch."""
+    spark = stream_session(spark, state_partitions)
     records = read_stream(spark, source, "data_records", max_files_per_trigger).select(
         "record_id", "payload", "emitted_at", "received_at"
     )

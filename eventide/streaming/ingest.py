@@ -18,6 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from eventide.sources.messages import parse_messages
 from eventide.sources.tables import read_stream
 from eventide.streaming.dedup import first_arrival_state, new_first_arrivals
+from eventide.streaming.state import stream_session
 
 TRADE_FIELDS = ["country", "trade", "ts_ms", "received_at", "msg_offset"]
 TRADE_SCHEMA = (
@@ -40,8 +41,10 @@ def start_trade_ingest_stream(
     checkpoint: str,
     available_now: bool = True,
     max_files_per_trigger: int = 1,
+    state_partitions: int | None = None,
 ) -> list[StreamingQuery]:
     """Start the ingestion and quarantine queries over the log in ``source``."""
+    spark = stream_session(spark, state_partitions)
     parsed = parse_messages(read_stream(spark, source, "trade_messages", max_files_per_trigger))
     valid = parsed.where("is_valid")
     state = first_arrival_state(valid, "id", ["received_at", "msg_offset"], TRADE_FIELDS)

@@ -17,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from eventide.operators.keys import composite_key
 from eventide.sources.tables import read_stream
 from eventide.streaming.dedup import first_arrival_state, new_first_arrivals
+from eventide.streaming.state import stream_session
 
 RESULT_SCHEMA = "seq_id bigint, value int, key_count int, key_type int, emitted_at timestamp"
 
@@ -29,7 +30,9 @@ def start_keyed_counter_stream(
     consumers: int = 2,
     available_now: bool = True,
     max_files_per_trigger: int = 1,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
+    spark = stream_session(spark, state_partitions)
     stream = read_stream(spark, source, "counter_values", max_files_per_trigger)
     state = first_arrival_state(stream, "seq_id", ["emitted_at"], ["value", "emitted_at"])
 

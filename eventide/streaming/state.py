@@ -50,3 +50,23 @@ def _sql_type(v) -> str:
     if isinstance(v, int) or v is None:
         return "bigint"
     return "string"
+
+
+def stream_session(spark: SparkSession, state_partitions: int | None) -> SparkSession:
+    """The session a streaming job runs in.
+
+    The number of state partitions of a stateful query is fixed when its
+    checkpoint is created, so jobs take it as an explicit parameter. When
+    given, the job runs in a new session over the same SparkContext with
+    ``spark.sql.shuffle.partitions`` set to it; the caller's session is left
+    unchanged.
+    """
+    if not state_partitions:
+        return spark
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", str(int(state_partitions)))
+    for key in ("spark.sql.ansi.enabled", "spark.sql.session.timeZone"):
+        value = spark.conf.get(key, None)
+        if value is not None:
+            session.conf.set(key, value)
+    return session

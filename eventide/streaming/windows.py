@@ -26,7 +26,7 @@ from eventide.functions.time import epoch_us, floor_to
 from eventide.operators.ordered import running_max_before
 from eventide.sources.tables import read_stream
 from eventide.streaming.dedup import first_arrival_state, new_first_arrivals
-from eventide.streaming.state import BatchState
+from eventide.streaming.state import BatchState, stream_session
 
 TRADE_COLUMNS = ["country", "trade", "ts_ms", "ingested_at"]
 OPEN_SCHEMA = "country int, window_start_ms bigint, trade_sum bigint, trade_count bigint"
@@ -117,6 +117,7 @@ def start_event_time_window_stream(
     name: str = "event_time_window_sums",
     available_now: bool = True,
     max_files_per_trigger: int = 1,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Start the event-time window job over the trade files in ``source``.
 
@@ -125,6 +126,7 @@ def start_event_time_window_stream(
     state and the window state. Restarting with the same checkpoint resumes
     after the last committed batch.
     """
+    spark = stream_session(spark, state_partitions)
     stream = read_stream(spark, source, "trade_events", max_files_per_trigger)
     first = first_arrival_state(stream, "event_id", ["ingested_at"], TRADE_COLUMNS)
     processor = window_batch_processor(
@@ -164,6 +166,7 @@ def start_native_window_stream(
     name: str = "native_event_time_windows",
     available_now: bool = True,
     max_files_per_trigger: int = 1,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Event-time window sums with Spark's built-in watermark handling.
 
@@ -175,6 +178,7 @@ def start_native_window_stream(
     ``start_event_time_window_stream`` applies the per-record rule instead.
     Rows are not deduplicated here.
     """
+    spark = stream_session(spark, state_partitions)
     from eventide.operators.windows import tumble, with_event_time, with_watermark
 
     stream = read_stream(spark, source, "trade_events", max_files_per_trigger).where(
