@@ -128,3 +128,13 @@ def test_event_time_trace_as_a_stream_with_restart(spark, tmp_path):
     got = {(r.country, r.window_start_ms, r.trade_sum) for r in read_results(spark, f"{run}/out", WINDOW_RESULT_SCHEMA).collect()}
     assert got == _expected(F1_SUMS, "2022-11-26", closed_only=True)
     assert len(got) == 32
+
+
+def test_stream_session_leaves_caller_settings_alone(spark):
+    from eventide.streaming.state import stream_session
+
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    session = stream_session(spark, 3)
+    assert session.conf.get("spark.sql.shuffle.partitions") == "3"
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+    assert stream_session(spark, None) is spark
