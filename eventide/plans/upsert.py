@@ -94,22 +94,35 @@ class WindowResultTable:
         return self.spark.read.schema(TABLE_SCHEMA).parquet(self._version_path(done[-1]))
 
     def merge_day(self, trades: DataFrame, day: dt.date) -> bool:
-        """Merge one arrival day; returns False when it was already merged."""
+        """Merge one arrival day of trades; returns False when it was
+        already merged."""
+        return self.merge_delta(day_deltas(trades.where(F.col("arrival_day") == F.lit(day))), day)
+
+    def merge_delta(self, delta: DataFrame, day: dt.date) -> bool:
+        """Merge one day's per-window aggregates (from ``day_deltas``)."""
         if day in self.done_days():
             return False
-        delta = trades.where(F.col("arrival_day") == F.lit(day)).groupBy(
-            "country", window_start_ms("ts_ms", 10_000).alias("window_start_ms")
-        ).agg(
-            F.sum("trade").alias("trade_sum"),
-            F.count(F.lit(1)).alias("trade_count"),
-            F.min("arrival_day").alias("first_day"),
-            F.max("arrival_day").alias("last_day"),
+        rows = delta.where(F.col("arrival_day") == F.lit(day)).select(
+            "country", "window_start_ms", "trade_sum", "trade_count", "first_day", "last_day"
         )
-        merge(self.current(), delta).write.mode("overwrite").parquet(self._version_path(day))
+        merge(self.current(), rows).write.mode("overwrite").parquet(self._version_path(day))
         self._done = sorted({*self.done_days(), day})
         return True
 
 
+def day_deltas(trades: DataFrame) -> DataFrame:
+    """Per arrival day, country and 10-second window: the day's sum, count
+    and day bounds, ready to merge."""
+    return trades.groupBy(
+        "arrival_day", "country", window_start_ms("ts_ms", 10_000).alias("window_start_ms")
+    ).agg(
+        F.sum("trade").alias("trade_sum"),
+        F.count(F.lit(1)).alias("trade_count"),
+        F.min("arrival_day").alias("first_day"),
+        F.max("arrival_day").alias("last_day"),
+    )
+
+
 def arrival_days(trades: DataFrame) -> list[dt.date]:
     """The distinct arrival days, in order (one row per day reaches the
     driver)."""
@@ -122,24 +135,18 @@ def run_window_results_upsert(
     """Merge every arrival day not yet in the table at ``location``, in day
     order (at most ``max_days`` in this run)."""
     table = WindowResultTable(spark, location)
-    # Deduplicate once and stage the trades by arrival day, so each merge
-    # reads only its own day's partition.
-    staged = f"{location}/_staged_trades"
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    # Range partitioning on (day, event time) gives each task a contiguous
-    # slice, so each writes few day folders, and splits a busy day over
-    # several tasks.
-    day_trades(read_table(spark, root, "trade_events")).select(
-        "country", "trade", "ts_ms", "arrival_day"
-    ).repartitionByRange(parts, "arrival_day", "ts_ms").write.mode("overwrite").partitionBy(
-        "arrival_day"
-    ).parquet(staged)
-    trades = spark.read.parquet(staged)
+    # Deduplicate and aggregate every day in one pass, staged by arrival
+    # day, so each merge reads only its own day's small partition.
+    staged = f"{location}/_staged_deltas"
+    day_deltas(day_trades(read_table(spark, root, "trade_events"))).write.mode(
+        "overwrite"
+    ).partitionBy("arrival_day").parquet(staged)
+    deltas = spark.read.parquet(staged)
     merged = 0
-    for day in arrival_days(trades):
+    for day in arrival_days(deltas):
         if max_days is not None and merged >= max_days:
             break
-        if table.merge_day(trades, day):
+        if table.merge_delta(deltas, day):
             merged += 1
     return table
 
