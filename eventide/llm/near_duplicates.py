@@ -9,8 +9,9 @@ similarity reaches a threshold, and linked documents form classes.
 2. Each of several independent trees picks one minwise token at its root;
    units with the same token share a node. A small node is compared
    exhaustively on the tokens. A larger one branches again on tokens that it
-   picks, until its nodes are small; what is still large after the last
-   branching is taken as one candidate class as a whole.
+   picks, until its nodes are small. Where a branching hardly parts a large
+   node, its members are near copies and become one candidate class, as does
+   what is still large after the last branching.
 3. Candidate pairs join into candidate classes, which are supersets of the
    true ones. Their full shingle sets are read once and compared exactly:
    within blocks that share a few common members, then between whatever the
@@ -116,8 +117,9 @@ def _branch(batch: pa.RecordBatch) -> pa.RecordBatch:
         token = tokens[rows, (picked % np.uint64(TOKENS)).astype(np.int64)].astype(np.uint64)
         out.append(mix(picked ^ mix(token + np.uint64(1))))
     return pa.RecordBatch.from_arrays(
-        [pa.array(np.stack(out, 1).ravel().view(np.int64)), batch.column("digest").take(np.repeat(rows, BRANCHES))],
-        ["node", "digest"],
+        [pa.array(np.stack(out, 1).ravel().view(np.int64))]
+        + [batch.column(c).take(np.repeat(rows, BRANCHES)) for c in ("digest", "n")],
+        ["node", "digest", "before"],
     )
 
 
@@ -153,28 +155,30 @@ def _compare_nodes(agree: int):
 def candidate_links(units: DataFrame, agree: int) -> DataFrame:
     """Links between units (``digest``, ``tokens``) that join every pair of
     similar ones into one candidate class with high probability."""
-    nodes = materialize(map_arrow(units.select("digest", "tokens"), _roots, "node long, digest binary"))
+    nodes = map_arrow(units.select("digest", "tokens"), _roots, "node long, digest binary")
+    nodes = materialize(nodes.withColumn("before", F.lit(None).cast("long")))
     links = None
     for depth in range(DEPTH + 1):
         sizes = nodes.groupBy("node").agg(F.count("*").alias("n"), F.min("digest").alias("least")).where("n > 1")
-        crowded = nodes.join(sizes, "node")
+        crowded = materialize(nodes.join(sizes, "node"))
         small = crowded.where(F.col("n") <= NODE_LIMIT).select("node", "digest").join(units, "digest")
         found = (
             small.select("node", "digest", "tokens")
             .repartition("node")
-            .sortWithinPartitions("node")
+            .sortWithinPartitions("node", "digest")
             .mapInArrow(_compare_nodes(agree), "a binary, b binary")
-            .distinct()
         )
+        # Units that a branching hardly parts are near copies of each other.
+        dense = F.coalesce(2 * F.col("n") > F.col("before"), F.lit(False)) | F.lit(depth == DEPTH)
         large = crowded.where(F.col("n") > NODE_LIMIT)
-        if depth == DEPTH:
-            found = found.unionByName(large.select(F.col("least").alias("a"), F.col("digest").alias("b")))
-        found = materialize(found)
+        found = found.unionByName(large.where(dense).select(F.col("least").alias("a"), F.col("digest").alias("b")))
+        found = materialize(found.distinct())
         links = found if links is None else links.unionByName(found)
-        if depth == DEPTH or large.isEmpty():
+        large = large.where(~dense)
+        if large.isEmpty():
             return links
-        wide = large.select("node", "digest").join(units, "digest").select("node", "digest", "tokens")
-        nodes = materialize(map_arrow(wide, _branch, "node long, digest binary").distinct())
+        wide = large.select("node", "digest", "n").join(units, "digest").select("node", "digest", "tokens", "n")
+        nodes = materialize(map_arrow(wide, _branch, "node long, digest binary, before long").distinct())
 
 
 def _compare_sets(percent: int):
