@@ -63,10 +63,9 @@ def resemblance(a: np.ndarray, b: np.ndarray) -> float:
 
 def containment(a: np.ndarray, b: np.ndarray) -> float:
     """Estimated share of ``a``'s shingles that ``b`` holds."""
-    if not len(a):
-        return 1.0
-    shared = resemblance(a, b) * distinct_shingles(merge([a, b]))
-    return min(1.0, shared / distinct_shingles(a))
+    # Up to the largest hash that both would have kept, the sketches are whole.
+    known = a[a <= b[-1]] if len(b) == SIZE else a
+    return float(np.isin(known, b, assume_unique=True).mean()) if len(known) else float(not len(a))
 
 
 def _with_next(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Table, pa.Array]]:

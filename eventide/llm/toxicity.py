@@ -78,7 +78,7 @@ class NearestExamples:
         self.places = [np.array([p for p, _ in x], np.int64) for x in postings]
         self.weights = [np.array([w for _, w in x]) for x in postings]
         edges = np.arange(self.n_blocks + 1) * BLOCK
-        self.edges = np.array([np.searchsorted(p, edges) for p in self.places]).reshape(len(terms), -1)
+        self.edges = np.array([np.searchsorted(p, edges) for p in self.places]).reshape(len(terms), self.n_blocks + 1)
         self.most = np.zeros((len(terms), self.n_blocks))
         for t, (p, w) in enumerate(zip(self.places, self.weights, strict=True)):
             np.maximum.at(self.most[t], p // BLOCK, w)
