@@ -31,7 +31,7 @@ def _decimal_digit_table() -> tuple[str, str]:
 UNICODE_DIGITS, ASCII_DIGITS = _decimal_digit_table()
 
 # An optional sign followed by one or more decimal digits, nothing else.
-STRICT_INT_PATTERN = r"^[+-]?\p{Nd}+$"
+STRICT_INT_PATTERN = r"^[+-]?\p{Nd}+\z"
 
 
 def ascii_digits(text: str | Column) -> Column:
@@ -48,7 +48,7 @@ def strict_int(text: str | Column) -> Column:
     """
     t = col(text)
     normalised = ascii_digits(t)
-    shaped = t.rlike(STRICT_INT_PATTERN) & normalised.rlike(r"^[+-]?[0-9]+$")
+    shaped = t.rlike(STRICT_INT_PATTERN) & normalised.rlike(r"^[+-]?[0-9]+\z")
     # Leading zeros can make the digit string arbitrarily long; strip them
     # before the range check so the cast sees at most 10 digits.
     sign = F.regexp_extract(normalised, r"^([+-]?)", 1)

@@ -36,16 +36,16 @@ def resolve_profile(job_params: DataFrame, profile: int) -> dict[str, str | None
     return resolved
 
 
-def whole_seconds(params: dict[str, str | None], name: str, default: int) -> int:
-    """An integer parameter in seconds, or ``default`` when missing, null or
-    not a whole number."""
+def whole_seconds(params: dict[str, str | None], name: str, default: int, least: int = 1) -> int:
+    """An integer parameter in seconds, or ``default`` when missing or null.
+    Any other value than a whole number of at least ``least`` is an error."""
     raw = params.get(name)
     if raw is None:
         return default
     text = raw.strip()
-    if text.lstrip("+-").isdigit() and text.isascii():
-        return int(text)
-    return default
+    if not (text.isascii() and text.removeprefix("+").isdigit()) or int(text) < least:
+        raise ValueError(f"{name} must be a whole number of seconds, at least {least}, not {raw!r}")
+    return int(text)
 
 
 def profiles(job_params: DataFrame) -> DataFrame:

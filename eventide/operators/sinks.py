@@ -8,8 +8,7 @@ instead of adding to it.
 from __future__ import annotations
 
 import json
-import os
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, Row
@@ -32,29 +31,23 @@ def write_each(
     setup: Callable[[], Any] | None = None,
     render: Callable[[Row, Any], dict] | None = None,
     batch_id: int = 0,
+    keys: Sequence[str] = (),
 ) -> None:
-    """Write ``df`` with ``writers`` parallel writer tasks, each set up once
-    (``setup()``) before its first record, like a sink's ``open``.
+    """Write ``df`` as JSON lines with ``writers`` parallel writer tasks, each
+    set up once (``setup()``) before its first record, like a sink's ``open``.
 
-    Each writer writes one file named by batch and writer number through a
-    temporary name and an atomic rename, so a retried writer replaces its
-    file rather than duplicating records. ``path`` must be a folder shared
-    by all executors.
+    All records with the same ``keys`` go to one writer; without keys, records
+    are dealt evenly. Every writer has a file of its own in the batch's folder
+    ``batch=<id>``. Spark's file committer publishes the folder as a whole, so
+    a rerun replaces it, also with fewer writers.
     """
     ship_package(df.sparkSession)
-    os.makedirs(path, exist_ok=True)
 
-    def run(index: int, rows: Iterator[Row]) -> Iterator[int]:
+    def run(rows: Iterator[Row]) -> Iterator[tuple[str]]:
         context = setup() if setup else None
-        final = os.path.join(path, f"batch-{batch_id:08d}-writer-{index:04d}.jsonl")
-        tmp = f"{final}.tmp-{os.getpid()}"
-        n = 0
-        with open(tmp, "w", encoding="utf-8") as out:
-            for row in rows:
-                record = render(row, context) if render else row.asDict()
-                out.write(json.dumps(record, default=str, ensure_ascii=False) + "\n")
-                n += 1
-        os.replace(tmp, final)
-        yield n
-
-    df.repartition(writers).rdd.mapPartitionsWithIndex(run).sum()
+        for row in rows:
+            record = render(row, context) if render else row.asDict()
+            yield (json.dumps(record, default=str, ensure_ascii=False),)
+
+    lines = df.repartition(writers, *keys).rdd.mapPartitions(run)
+    df.sparkSession.createDataFrame(lines, "value string").write.mode("overwrite").text(f"{path}/batch={batch_id}")

@@ -19,24 +19,20 @@ def approx_quantiles(
     value: str,
     quantiles: dict[str, float],
     count_name: str = "n",
-    accuracy: int = 10_000,
+    size: int = 2_000,
 ) -> DataFrame:
-    """Per group: exact row count and approximate quantiles of ``value``.
+    """Per group: exact row count and approximate quantiles of a BIGINT
+    ``value``.
 
-    Each quantile is a value of the group whose rank is within
-    ``n / accuracy`` of ``q * n`` (Greenwald-Khanna summary).
+    Each quantile is a value of the group. With the default ``size`` of the
+    summary its rank is within about 0.2% of the group's rows of ``q * n``.
     """
-    names = list(quantiles)
-    probs = [quantiles[k] for k in names]
     agg = df.groupBy(*keys).agg(
         F.count(F.lit(1)).alias(count_name),
-        F.percentile_approx(value, probs, accuracy).alias("_q"),
-    )
-    return agg.select(
-        *keys,
-        count_name,
-        *[F.col("_q")[i].cast("bigint").alias(name) for i, name in enumerate(names)],
+        F.kll_sketch_agg_bigint(F.col(value).cast("bigint"), size).alias("_q"),
     )
+    found = [F.kll_sketch_get_quantile_bigint("_q", F.lit(float(q))).alias(name) for name, q in quantiles.items()]
+    return agg.select(*keys, count_name, *found)
 
 
 def approx_distinct(df: DataFrame, keys: Sequence[str], value: str, rsd: float = 0.01) -> DataFrame:

@@ -9,14 +9,21 @@ contributes one partial row per map task and window.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventide.functions.time import col, truncate_ts, window_start_ms
 
 
+def exact_sum(value: str | Column) -> Column:
+    """BIGINT sum that fails only if the total itself is out of range, however
+    the rows are ordered: partial sums are kept as decimals."""
+    return F.sum(col(value).cast("decimal(20,0)")).cast("bigint")
+
+
 def with_window(df: DataFrame, ts_ms: str = "ts_ms", width_ms: int = 10_000, name: str = "window_start_ms") -> DataFrame:
     """Add the start of the epoch-aligned event-time window of ``ts_ms``."""
     return df.withColumn(name, window_start_ms(ts_ms, width_ms))
@@ -33,11 +40,11 @@ def window_sum(
 ) -> DataFrame:
     """Per key and event-time window: exact BIGINT sum of ``value``.
 
-    An overflowing sum raises ``ARITHMETIC_OVERFLOW`` under ANSI mode.
+    An overflowing sum raises an error under ANSI mode.
     Output: keys, window_start_ms, [window_end_ms], trade_sum, [trade_count].
     """
     start = window_start_ms(ts_ms, width_ms).alias("window_start_ms")
-    aggs: list[Column] = [F.sum(F.col(value).cast("bigint")).alias("trade_sum")]
+    aggs: list[Column] = [exact_sum(value).alias("trade_sum")]
     if with_count:
         aggs.append(F.count(F.lit(1)).alias("trade_count"))
     out = df.groupBy(*keys, start).agg(*aggs)
@@ -63,7 +70,7 @@ def arrival_window_sum(
     """
     start = truncate_ts(arrival, width_seconds).alias("window_start")
     out = df.groupBy(*keys, start).agg(
-        F.sum(F.col(value).cast("bigint")).alias("trade_sum"),
+        exact_sum(value).alias("trade_sum"),
         F.count(F.lit(1)).alias("trade_count"),
     )
     return out.select(
@@ -93,7 +100,7 @@ def window_apply(
     v = F.col(value).cast("bigint")
     grouped = df.groupBy(*keys, start).agg(
         F.count(F.lit(1)).alias("trade_count"),
-        F.sum(v).alias("trade_sum"),
+        exact_sum(v).alias("trade_sum"),
         F.min(v).alias("trade_min"),
         F.max(v).alias("trade_max"),
         F.sort_array(F.collect_list(v)).alias("trades"),
@@ -114,6 +121,28 @@ def window_apply(
     )
 
 
+def window_process(
+    df: DataFrame,
+    fn: Callable[[tuple, int, pd.DataFrame], pd.DataFrame],
+    schema: str,
+    keys: Sequence[str] = ("country",),
+    ts_ms: str = "ts_ms",
+    width_ms: int = 10_000,
+) -> DataFrame:
+    """Whole-window callback: ``fn(key, window_start_ms, records)`` sees all
+    records of a key and event-time window and returns 0..n rows of
+    ``schema``. One window's records must fit in a task; use ``window_sum``
+    or ``window_apply`` where built-in aggregates suffice."""
+    from eventide.session import ship_package
+
+    ship_package(df.sparkSession)
+
+    def run(group: tuple, records: pd.DataFrame) -> pd.DataFrame:
+        return fn(group[:-1], int(group[-1]), records.drop(columns="window_start_ms"))
+
+    return with_window(df, ts_ms, width_ms).groupBy(*keys, "window_start_ms").applyInPandas(run, schema)
+
+
 def with_event_time(df: DataFrame, ts_ms: str = "ts_ms", name: str = "event_time") -> DataFrame:
     """Event-time column (TIMESTAMP) from epoch milliseconds."""
     return df.withColumn(name, F.timestamp_millis(F.col(ts_ms)))

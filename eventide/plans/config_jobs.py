@@ -16,6 +16,7 @@ from eventide.operators import config as cfg
 from eventide.operators.dedup import valid_trades
 from eventide.operators.keys import bucket_key
 from eventide.operators.ordered import latest_version_asof, materialize
+from eventide.operators.windows import exact_sum
 from eventide.plans.oracle import TRADES_CTE, floor_expr
 from eventide.sources.tables import read_table
 
@@ -207,9 +208,9 @@ def enriched_window_sums(spark: SparkSession, root: str) -> DataFrame:
         version, "_m",
     ).withColumn("multiplier", F.col("_m.value"))
     return matched.groupBy("country", window_start_ms("ts_ms", 10_000).alias("window_start_ms")).agg(
-        F.sum("trade").alias("trade_sum"),
+        exact_sum("trade").alias("trade_sum"),
         F.count(F.lit(1)).alias("trade_count"),
-        F.sum(F.col("trade") * F.col("multiplier")).alias("adjusted_sum"),
+        exact_sum(F.col("trade").cast("decimal(20,0)") * F.col("multiplier")).alias("adjusted_sum"),
         F.count(F.when(F.col("multiplier").isNull(), 1)).alias("unmatched"),
     )
 

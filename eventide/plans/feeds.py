@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,9 +10,10 @@ from eventide.functions.time import epoch_us, millis_between, truncate_ts
 from eventide.operators.dedup import distinct_by_key
 from eventide.operators.keys import composite_key
 from eventide.operators.ordered import neighbor_in_order
-from eventide.operators.params import profiles, resolve_profile
-from eventide.operators.process import connect
+from eventide.operators.params import ConflictingParameter, profiles, resolve_profile, with_params
+from eventide.operators.process import connect, process
 from eventide.operators.sinks import write_each
+from eventide.session import scratch_path
 from eventide.sources.tables import read_table
 
 
@@ -38,8 +40,8 @@ FROM counter_values WHERE value IS NOT NULL
 def write_keyed_counter_process(spark: SparkSession, root: str, out: str, consumers: int = 2) -> None:
     """Hand keyed records to ``consumers`` parallel writers; all records of
     one key go to the same writer."""
-    keyed = keyed_counter_process(spark, root).repartition(consumers, "key_count", "key_type")
-    write_each(keyed, out, consumers)
+    keyed = keyed_counter_process(spark, root)
+    write_each(keyed, out, consumers, keys=["key_count", "key_type"])
 
 
 def keyed_counter_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -63,7 +65,7 @@ FROM counter_values WHERE value IS NOT NULL GROUP BY 1
 def counter_gap_check(spark: SparkSession, root: str) -> DataFrame:
     """Values missing from the counter sequence, and values emitted under
     two or more seq_ids."""
-    counters = _counters(spark, root)
+    counters = _counters(spark, root).withColumn("value", F.col("value").cast("bigint"))
     per_value = counters.groupBy("value").agg(F.count(F.lit(1)).alias("ids"))
     with_prev = neighbor_in_order(
         per_value, [], ["value"], F.col("value"), F.col("value"), "prev"
@@ -206,3 +208,35 @@ def write_param_tick_job(spark: SparkSession, root: str, out: str, profile: int
         return {"tick_id": row["tick_id"], "result": row["result"], "env": ctx.get("env")}
 
     write_each(param_tick_job(spark, root, profile), out, writers, setup, render)
+
+
+def param_profile_switch(spark: SparkSession, root: str, writers: int = 4) -> DataFrame:
+    """The tick job once under every parameter profile: the ``env`` that its
+    source, transform and sink saw, and the records its sink wrote. A profile
+    that sets a name to two values fails; the others still run."""
+    job_params = read_table(spark, root, "job_params")
+    profiles = sorted(r["profile"] for r in job_params.select("profile").where("profile is not null").distinct().collect())
+    out, results = scratch_path(spark, "profile-switch"), []
+    for profile in profiles:
+        try:
+            params = resolve_profile(job_params, profile)
+        except ConflictingParameter:
+            results.append((profile, None, None, None, 0, True))
+            continue
+        env = params.get("env")
+
+        def transform(batch: pd.DataFrame, context: dict) -> pd.DataFrame:
+            seen = pd.Series([context.get("env")] * len(batch), dtype="object")
+            return pd.DataFrame({"result": TICK_RESULT, "source_env": batch["source_env"], "transform_env": seen})
+
+        def render(row, context: dict) -> dict:
+            return row.asDict() | {"sink_env": context.get("env")}
+
+        ticks = with_params(read_table(spark, root, "ticks").select("tick_id"), {"source_env": env})
+        mapped = process(ticks, transform, "result int, source_env string, transform_env string", setup=lambda p=params: p)
+        write_each(mapped, f"{out}/profile={profile}", writers, lambda p=params: p, render)
+        written = spark.read.schema("source_env string, transform_env string, sink_env string").json(f"{out}/profile={profile}")
+        seen = written.agg(F.count("*"), *[F.max(c) for c in ("source_env", "transform_env", "sink_env")]).first()
+        results.append((profile, *(seen[1:] if seen[0] else (env, env, env)), seen[0], False))
+    schema = "profile int, source_env string, transform_env string, sink_env string, written bigint, failed boolean"
+    return spark.createDataFrame(results, schema)

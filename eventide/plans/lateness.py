@@ -15,6 +15,7 @@ from eventide.functions.time import epoch_us, truncate_ts, window_start_ms
 from eventide.operators.dedup import valid_trades
 from eventide.operators.ordered import flag_late, materialize, running_max_before, window_close_arrivals
 from eventide.operators.params import resolve_profile, whole_seconds
+from eventide.operators.windows import exact_sum
 from eventide.plans.oracle import TRADES_CTE, floor_expr
 from eventide.sources.tables import read_table
 
@@ -67,7 +68,7 @@ def late_trades_by_window(spark: SparkSession, root: str) -> DataFrame:
     flagged = flag_late(_trades(spark, root), "ts_ms", ARRIVAL, WINDOW_MS, DELAY_MS)
     return flagged.where("is_late").groupBy("country", "window_start_ms").agg(
         F.count(F.lit(1)).alias("late_count"),
-        F.sum("trade").alias("late_sum"),
+        exact_sum("trade").alias("late_sum"),
         F.min("ingested_at").alias("first_late_at"),
     )
 
@@ -86,8 +87,8 @@ def late_correction_report(spark: SparkSession, root: str) -> DataFrame:
     flagged = flag_late(_trades(spark, root), "ts_ms", ARRIVAL, WINDOW_MS, DELAY_MS)
     on_time = F.when(~F.col("is_late"), F.col("trade"))
     per_window = flagged.groupBy("country", "window_start_ms").agg(
-        F.sum(on_time).alias("streamed_sum"),
-        F.sum("trade").alias("full_sum"),
+        exact_sum(on_time).alias("streamed_sum"),
+        exact_sum("trade").alias("full_sum"),
         F.count(F.when(F.col("is_late"), 1)).alias("late_count"),
     )
     return per_window.where(F.col("late_count") > 0).select(
@@ -154,7 +155,7 @@ def closed_window_sums(
     # overall largest event time, a single number.
     sums = materialize(
         flagged.groupBy("country", "window_start_ms").agg(
-            F.sum("trade").alias("trade_sum"),
+            exact_sum("trade").alias("trade_sum"),
             F.count(F.lit(1)).alias("trade_count"),
             F.max("ts_ms").alias("_max_ts"),
         )
@@ -239,7 +240,7 @@ def param_window_sums(spark: SparkSession, root: str, profile: int = 3) -> DataF
     read from a job-parameter profile (10 s and 20 s when unset)."""
     params = resolve_profile(read_table(spark, root, "job_params"), profile)
     window_s = whole_seconds(params, "window_seconds", 10)
-    delay_s = whole_seconds(params, "delay_seconds", 20)
+    delay_s = whole_seconds(params, "delay_seconds", 20, least=0)
     sums = closed_window_sums(_trades(spark, root), window_s * 1000, delay_s * 1000)
     return sums.select(F.lit(profile).cast("int").alias("profile"), *sums.columns)
 

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 
 from eventide.functions.keys import magnitude
 from eventide.functions.time import epoch_us, truncate_ts, utc_day_of_ms, window_start_ms
-from eventide.operators.dedup import first_arrival_rows, valid_trades
+from eventide.operators.dedup import first_arrival_rows, first_arrivals, valid_trades
 from eventide.operators.keys import key_skew, partition_profile as profile_partitions, top_n_per_group
 from eventide.operators.quality import quarantine
 from eventide.operators.sketches import approx_distinct, approx_quantiles, heavy_hitters
+from eventide.operators.windows import exact_sum
 from eventide.plans.oracle import TRADES_CTE, floor_expr
 from eventide.sources.tables import read_table
 
@@ -46,12 +47,11 @@ EPOCH_MS_2000 = 946_684_800_000
 def trade_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Every event whose first arrival fails a check, with all reasons."""
     events = read_table(spark, root, "trade_events")
-    first = first_arrival_rows(events, "event_id", "ingested_at")
+    first = first_arrivals(events, "event_id", "ingested_at", ["country", "trade", "ts_ms"])
     codes = read_table(spark, root, "country_codes").select(
         "country", F.lit(True).alias("_known")
     ).dropDuplicates(["country"])
-    # country_codes is a fixed dimension (one row per country key).
-    joined = first.join(F.broadcast(codes), "country", "left")
+    joined = first.join(codes, "country", "left")
     checks = [
         ("null_country", F.col("country").isNull()),
         ("null_trade", F.col("trade").isNull()),
@@ -93,7 +93,7 @@ def trade_magnitude_histogram(spark: SparkSession, root: str) -> DataFrame:
     trades = valid_trades(read_table(spark, root, "trade_events"))
     return trades.groupBy("country", magnitude("trade").alias("magnitude")).agg(
         F.count(F.lit(1)).alias("trade_count"),
-        F.sum("trade").alias("trade_sum"),
+        exact_sum("trade").alias("trade_sum"),
         F.count(F.when(F.col("trade") < 0, 1)).alias("negative_count"),
     )
 
@@ -122,15 +122,14 @@ def daily_country_summary(spark: SparkSession, root: str) -> DataFrame:
     late = (epoch_us("ingested_at") - F.col("ts_ms") * 1000) > F.lit(LATE_ARRIVAL_MS * 1000)
     daily = trades.groupBy("country", utc_day_of_ms("ts_ms").alias("day")).agg(
         F.count(F.lit(1)).alias("trade_count"),
-        F.sum("trade").alias("trade_sum"),
+        exact_sum("trade").alias("trade_sum"),
         F.min("trade").alias("trade_min"),
         F.max("trade").alias("trade_max"),
         F.count_distinct("producer").alias("producers"),
         F.count(F.when(late, 1)).alias("late_arrivals"),
     )
     codes = read_table(spark, root, "country_codes").dropDuplicates(["country"])
-    # The dimension is fixed-size; the daily table grows with the data.
-    labelled = daily.join(F.broadcast(codes), "country", "left")
+    labelled = daily.join(codes, "country", "left")
     return labelled.select(
         "country", "day", "code", "label", "region", "trade_count", "trade_sum",
         "trade_min", "trade_max", "producers", "late_arrivals",
@@ -181,7 +180,7 @@ def top_countries_per_window(spark: SparkSession, root: str, n: int = 3) -> Data
     """The ``n`` countries with the largest trade sum per one-hour window."""
     trades = valid_trades(read_table(spark, root, "trade_events"))
     sums = trades.groupBy(window_start_ms("ts_ms", 3_600_000).alias("window_start_ms"), "country").agg(
-        F.sum("trade").alias("trade_sum")
+        exact_sum("trade").alias("trade_sum")
     )
     top = top_n_per_group(sums, ["window_start_ms"], [F.desc("trade_sum"), F.asc("country")], n)
     return top.select("window_start_ms", "rank", "country", "trade_sum")

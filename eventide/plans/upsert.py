@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from eventide.functions.time import utc_day, window_start_ms
 from eventide.operators.dedup import valid_trades
+from eventide.operators.windows import exact_sum
 from eventide.session import scratch_path
 from eventide.sources.tables import read_table
 
@@ -36,7 +37,7 @@ def day_trades(trade_events: DataFrame) -> DataFrame:
 def merge(table: DataFrame, delta: DataFrame) -> DataFrame:
     """Upsert per-window aggregates ``delta`` into ``table``."""
     return table.unionByName(delta).groupBy("country", "window_start_ms").agg(
-        F.sum("trade_sum").alias("trade_sum"),
+        exact_sum("trade_sum").alias("trade_sum"),
         F.sum("trade_count").alias("trade_count"),
         F.min("first_day").alias("first_day"),
         F.max("last_day").alias("last_day"),
@@ -46,8 +47,8 @@ def merge(table: DataFrame, delta: DataFrame) -> DataFrame:
 class WindowResultTable:
     """A versioned Parquet table of window results.
 
-    Version ``version=<day>`` holds the table after merging that arrival
-    day. Spark's file committer writes ``_SUCCESS`` into a version folder
+    Version ``version=<number>_<day>`` holds the table after merging that
+    arrival day on top of the version before it; days may come in any order. Spark's file committer writes ``_SUCCESS`` into a version folder
     only after all of its files are committed, so that marker is the record
     that the day is done; a version folder without it is an interrupted
     merge and is rewritten.
@@ -64,7 +65,7 @@ class WindowResultTable:
         return jvm, path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
 
     def done_days(self) -> list[dt.date]:
-        """Days whose merged version is committed (listed once, then kept
+        """Days whose merged version is committed, in merge order (listed once, then kept
         up to date by this object)."""
         if self._done is None:
             self._done = self._list_committed()
@@ -75,23 +76,24 @@ class WindowResultTable:
         root = jvm.org.apache.hadoop.fs.Path(self.location)
         if not fs.exists(root):
             return []
-        days = []
+        found = []
         for status in fs.listStatus(root):
             name = status.getPath().getName()
             if name.startswith("version=") and fs.exists(
                 jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
             ):
-                days.append(dt.date.fromisoformat(name.split("=", 1)[1]))
-        return sorted(days)
+                number, day = name.split("=", 1)[1].split("_")
+                found.append((int(number), dt.date.fromisoformat(day)))
+        return [day for _, day in sorted(found)]
 
-    def _version_path(self, day: dt.date) -> str:
-        return f"{self.location}/version={day.isoformat()}"
+    def _version_path(self, number: int, day: dt.date) -> str:
+        return f"{self.location}/version={number:06d}_{day.isoformat()}"
 
     def current(self) -> DataFrame:
         done = self.done_days()
         if not done:
             return self.spark.createDataFrame([], TABLE_SCHEMA)
-        return self.spark.read.schema(TABLE_SCHEMA).parquet(self._version_path(done[-1]))
+        return self.spark.read.schema(TABLE_SCHEMA).parquet(self._version_path(len(done), done[-1]))
 
     def merge_day(self, trades: DataFrame, day: dt.date) -> bool:
         """Merge one arrival day of trades; returns False when it was
@@ -105,8 +107,8 @@ class WindowResultTable:
         rows = delta.where(F.col("arrival_day") == F.lit(day)).select(
             "country", "window_start_ms", "trade_sum", "trade_count", "first_day", "last_day"
         )
-        merge(self.current(), rows).write.mode("overwrite").parquet(self._version_path(day))
-        self._done = sorted({*self.done_days(), day})
+        merge(self.current(), rows).write.mode("overwrite").parquet(self._version_path(len(self.done_days()) + 1, day))
+        self._done = [*self.done_days(), day]
         return True
 
 
@@ -116,7 +118,7 @@ def day_deltas(trades: DataFrame) -> DataFrame:
     return trades.groupBy(
         "arrival_day", "country", window_start_ms("ts_ms", 10_000).alias("window_start_ms")
     ).agg(
-        F.sum("trade").alias("trade_sum"),
+        exact_sum("trade").alias("trade_sum"),
         F.count(F.lit(1)).alias("trade_count"),
         F.min("arrival_day").alias("first_day"),
         F.max("arrival_day").alias("last_day"),

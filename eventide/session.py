@@ -63,14 +63,40 @@ def checkpoint_root(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+        raise RuntimeError("spark.checkpoint.dir must name a folder that all executors share")
     local = tempfile.mkdtemp(prefix="eventide-ckpt-")
     sc.setCheckpointDir(local)
     return (sc.getCheckpointDir() or local).rstrip("/")
 
 
+def file_system(spark: SparkSession, path: str):
+    """The Hadoop file system of ``path`` and the path as its object."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), target
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, target = file_system(spark, path)
+    return fs.exists(target)
+
+
+_made: list[str] = []
+
+
+def clean_scratch(spark: SparkSession) -> None:
+    """Delete the scratch folders that this process has made. Results that
+    still read them must be written or collected first."""
+    while _made:
+        fs, target = file_system(spark, _made.pop())
+        fs.delete(target, True)
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
-    """A new, unique folder path under the checkpoint root for one run."""
-    return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+    """A new, unique folder path under the checkpoint root, which
+    ``clean_scratch`` deletes."""
+    _made.append(f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}")
+    return _made[-1]
 
 
 _shipped: set[str] = set()

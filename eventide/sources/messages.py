@@ -9,7 +9,8 @@ fields, truncated or empty payloads are invalid.
 The payload is parsed with a declared schema by Spark's JSON reader (no
 inference, no Python). Wrapping it in ``[...]`` and requiring exactly one
 element rejects trailing text and concatenated objects, which the reader
-would otherwise ignore after the first object.
+would otherwise ignore after the first object. A payload that closes the
+list itself is caught by parsing it as a field of an object as well.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 
 PAYLOAD_FIELDS = ("id", "country", "trade", "timestamp")
 PAYLOAD_SCHEMA = "array<struct<id:bigint,country:int,trade:bigint,timestamp:bigint>>"
+FIELD_SCHEMA = "p struct<id:bigint,country:int,trade:bigint,timestamp:bigint>"
 JSON_OPTIONS = {
     "allowSingleQuotes": "false",
     "allowUnquotedFieldNames": "false",
@@ -31,7 +33,9 @@ JSON_OPTIONS = {
 
 def parsed_payload(payload: str | Column) -> Column:
     p = F.col(payload) if isinstance(payload, str) else payload
-    return F.from_json(F.concat(F.lit("["), p, F.lit("]")), PAYLOAD_SCHEMA, JSON_OPTIONS)
+    listed = F.from_json(F.concat(F.lit("["), p, F.lit("]")), PAYLOAD_SCHEMA, JSON_OPTIONS)
+    field = F.from_json(F.concat(F.lit('{"p":'), p, F.lit("}")), FIELD_SCHEMA, JSON_OPTIONS)["p"]
+    return F.when(field.isNotNull() | (F.size(listed) != 1), listed)
 
 
 def parse_messages(messages: DataFrame, payload: str = "payload") -> DataFrame:

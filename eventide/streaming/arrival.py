@@ -15,6 +15,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from eventide.operators.windows import exact_sum
 from eventide.sources.tables import read_stream
 from eventide.streaming.state import stream_session
 
@@ -55,7 +56,7 @@ def start_processing_time_window_stream(
         stamped.withWatermark("arrival", "0 seconds")
         .groupBy("country", F.window("arrival", f"{width_seconds} seconds"))
         .agg(
-            F.sum("trade").alias("trade_sum"),
+            exact_sum("trade").alias("trade_sum"),
             F.count("trade").alias("trade_count"),
             F.max("is_data").alias("has_data"),
         )

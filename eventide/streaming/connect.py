@@ -15,10 +15,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.utils import AnalysisException
 
 from eventide.functions.time import truncate_ts
 from eventide.operators.process import connect
+from eventide.session import path_exists
 from eventide.sources.tables import read_stream
 from eventide.streaming.state import stream_session
 
@@ -65,10 +65,9 @@ def start_connect_window_counts_stream(
 def latest_totals(spark: SparkSession, sink: str) -> DataFrame:
     """The latest total per side and minute over all written micro-batches."""
     empty = spark.createDataFrame([], RESULT_SCHEMA)
-    try:
-        written = spark.read.parquet(sink)
-    except AnalysisException:
+    if not path_exists(spark, sink):
         return empty
+    written = spark.read.parquet(sink)
     latest = written.groupBy("side", "window_start").agg(
         F.max_by(F.struct("rows", "null_values"), "batch").alias("_t")
     )

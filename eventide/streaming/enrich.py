@@ -15,9 +15,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.utils import AnalysisException
 
 from eventide.operators.config import prepare_live_lookup, truth_and_live
+from eventide.session import path_exists
 from eventide.sources.tables import SCHEMAS, read_stream
 from eventide.streaming.state import stream_session
 
@@ -38,10 +38,9 @@ def live_config(records: DataFrame, config: DataFrame, prepared=None) -> DataFra
 
 
 def _read_config(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        config = spark.read.schema(SCHEMAS["config_updates"]).parquet(path)
-    except AnalysisException:
+    if not path_exists(spark, path):
         return None
+    config = spark.read.schema(SCHEMAS["config_updates"]).parquet(path)
     return config.select(*[f.name for f in spark.createDataFrame([], SCHEMAS["config_updates"]).schema])
 
 

@@ -10,7 +10,8 @@ of the latest committed batch before it.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.utils import AnalysisException
+
+from eventide.session import path_exists
 
 
 class BatchState:
@@ -23,10 +24,9 @@ class BatchState:
 
     def latest_before(self, batch_id: int) -> dict | None:
         """Commit record of the latest committed batch before ``batch_id``."""
-        try:
-            commits = self.spark.read.json(f"{self.root}/commits")
-        except AnalysisException:
+        if not path_exists(self.spark, f"{self.root}/commits"):
             return None
+        commits = self.spark.read.json(f"{self.root}/commits")
         rows = commits.where(commits.batch_id < batch_id).orderBy(commits.batch_id.desc()).limit(1).collect()
         return rows[0].asDict() if rows else None
 

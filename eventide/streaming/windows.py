@@ -20,10 +20,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.utils import AnalysisException
 
 from eventide.functions.time import epoch_us, floor_to
 from eventide.operators.ordered import running_max_before
+from eventide.operators.windows import exact_sum
+from eventide.session import path_exists
 from eventide.sources.tables import read_stream
 from eventide.streaming.dedup import first_arrival_state, new_first_arrivals
 from eventide.streaming.state import BatchState, stream_session
@@ -71,7 +72,7 @@ def window_batch_processor(
         late.write.mode("overwrite").parquet(f"{late_sink}/batch={batch_id:010d}")
 
         on_time = flagged.where(~F.col("is_late")).groupBy("country", "window_start_ms").agg(
-            F.sum("trade").alias("trade_sum"), F.count(F.lit(1)).alias("trade_count")
+            exact_sum("trade").alias("trade_sum"), F.count(F.lit(1)).alias("trade_count")
         )
         opened = (
             state.read("open", prev["batch_id"])
@@ -79,7 +80,7 @@ def window_batch_processor(
             else spark.createDataFrame([], OPEN_SCHEMA)
         )
         merged = opened.unionByName(on_time).groupBy("country", "window_start_ms").agg(
-            F.sum("trade_sum").alias("trade_sum"), F.sum("trade_count").alias("trade_count")
+            exact_sum("trade_sum").alias("trade_sum"), F.sum("trade_count").alias("trade_count")
         )
         batch_max = trades.agg(F.max("ts_ms")).collect()[0][0]
         seen = [v for v in (prev_max, batch_max) if v is not None]
@@ -145,10 +146,9 @@ def start_event_time_window_stream(
 def read_results(spark: SparkSession, sink: str, schema: str) -> DataFrame:
     """All rows appended to a per-batch sink folder so far."""
     empty = spark.createDataFrame([], schema)
-    try:
-        return spark.read.parquet(sink).select(*empty.columns)
-    except AnalysisException:
+    if not path_exists(spark, sink):
         return empty
+    return spark.read.schema(empty.schema).parquet(sink).select(*empty.columns)
 
 
 WINDOW_RESULT_SCHEMA = (
@@ -186,7 +186,7 @@ def start_native_window_stream(
     )
     timed = with_watermark(with_event_time(stream, "ts_ms"), "event_time", delay_seconds)
     sums = tumble(timed, ["country"], "event_time", width_seconds).agg(
-        F.sum("trade").alias("trade_sum"), F.count(F.lit(1)).alias("trade_count")
+        exact_sum("trade").alias("trade_sum"), F.count(F.lit(1)).alias("trade_count")
     )
     out = sums.select(
         "country",

@@ -49,8 +49,8 @@ def test_param_tick_writers_are_idempotent(spark, sf001, tmp_path):
     out = str(tmp_path / "ticks")
     fd.write_param_tick_job(spark, sf001, out)
     fd.write_param_tick_job(spark, sf001, out)
-    files = sorted(os.listdir(out))
+    files = sorted(f for f in os.listdir(f"{out}/batch=0") if f.startswith("part-"))
     assert len(files) == 4
-    rows = [json.loads(line) for f in files for line in open(os.path.join(out, f))]
+    rows = [json.loads(line) for f in files for line in open(os.path.join(out, "batch=0", f))]
     assert len(rows) == spark.read.parquet(f"{sf001}/ticks.parquet").count()
     assert {r["env"] for r in rows} == {"online"} and {r["result"] for r in rows} == {23}
