@@ -16,17 +16,17 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.session import ship_package
 
-EXAMPLES = 20_000
-TERMS = 2_000
+EXAMPLES = 10_000
+TERMS = 500
 NEAREST = 15
 BLOCK = 64
 STEMS = (4, 5, 6)
@@ -42,6 +42,7 @@ def _words(text: str | None) -> list[bytes]:
     return (text or "").encode("utf-8", "replace").translate(_LOWER).split()
 
 
+@lru_cache(100_000)
 def _stems(word: bytes) -> list[bytes]:
     """A word and its beginnings (cut between characters)."""
     letters = word.decode("utf-8", "ignore")
@@ -71,17 +72,13 @@ class NearestExamples:
         self.labels = np.asarray(labels, float)[order]
         self.names = np.asarray(names, np.int64)[order]
         self.n_blocks = -(-len(order) // BLOCK)
-        postings: list[list[tuple[int, float]]] = [[] for _ in terms]
+        #: By block and term: the weights of the term in the block's examples.
+        self.postings = np.zeros((self.n_blocks, len(terms), BLOCK), np.float32)
         for place, i in enumerate(order):
             for t, w in vectors[i].items():
-                postings[t].append((place, w))
-        self.places = [np.array([p for p, _ in x], np.int64) for x in postings]
-        self.weights = [np.array([w for _, w in x]) for x in postings]
-        edges = np.arange(self.n_blocks + 1) * BLOCK
-        self.edges = np.array([np.searchsorted(p, edges) for p in self.places]).reshape(len(terms), self.n_blocks + 1)
-        self.most = np.zeros((len(terms), self.n_blocks))
-        for t, (p, w) in enumerate(zip(self.places, self.weights, strict=True)):
-            np.maximum.at(self.most[t], p // BLOCK, w)
+                self.postings[place // BLOCK, t, place % BLOCK] = w
+        self.most = self.postings.max(2, initial=0).T.astype(float)
+        self.leads = {stem[:3] for stem in self.stems}
         bare = [labels[i] for i in range(len(vectors)) if not vectors[i]]
         #: Share of the label among examples without any term; the scale of all votes.
         self.bare = (sum(bare) + 0.5) / (len(bare) + 1)
@@ -92,8 +89,10 @@ class NearestExamples:
     def vector(self, text: str | None) -> dict[int, float]:
         """The text's unit TF-IDF vector, by term number."""
         counts: Counter[int] = Counter()
-        memo = self.memo
+        memo, leads = self.memo, self.leads
         for word in _words(text):
+            if word[:3] not in leads:
+                continue
             found = memo.get(word)
             if found is None:
                 if len(memo) > 500_000:
@@ -117,10 +116,7 @@ class NearestExamples:
         at, step = 0, 4
         while at < len(blocks) and bounds[blocks[at]] > (cosines[-1] + 1e-12 if len(cosines) == k else 0):
             for b in blocks[at : at + step]:
-                scores = np.zeros(BLOCK)
-                for t, w in zip(terms, own, strict=True):
-                    lo, hi = self.edges[t, b], self.edges[t, b + 1]
-                    scores[self.places[t][lo:hi] - b * BLOCK] += w * self.weights[t][lo:hi]
+                scores = own @ self.postings[b, terms]
                 hit = np.flatnonzero(scores)
                 hit = hit[hit + b * BLOCK != leave]
                 places = np.concatenate([places, hit + b * BLOCK])
@@ -141,9 +137,8 @@ class NearestExamples:
     def calibrate(self) -> None:
         """Fit the logistic curve on left-one-out votes of the examples."""
         vectors: list[dict[int, float]] = [{} for _ in self.labels]
-        for t, (p, w) in enumerate(zip(self.places, self.weights, strict=True)):
-            for place, weight in zip(p.tolist(), w.tolist(), strict=True):
-                vectors[place][t] = weight
+        for b, t, place in np.argwhere(self.postings).tolist():
+            vectors[b * BLOCK + place][t] = float(self.postings[b, t, place])
         # Examples without terms all share one vote.
         x = np.array([self.votes(*self.nearest(v, leave=i)) if v else self.votes(*self.nearest(v)) for i, v in enumerate(vectors)])
         y, (a, b) = self.labels, self.curve
