@@ -13,7 +13,9 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_left
 from collections.abc import Iterable, Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -37,7 +39,7 @@ _HEX = np.zeros(256, bool)
 _HEX[list(b"0123456789abcdef")] = True
 _TOKEN = np.zeros(256, bool)
 _TOKEN[list(b"abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789+/_.=-")] = True
-_LEADS = (b"passw", b"secret", b"token", b"api")
+_LEADS = (b"passw", b"secret", b"token", b"api", b"akia")
 
 
 def _runs(inside: np.ndarray, offsets: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
@@ -85,6 +87,17 @@ def _findings(texts: pa.Array) -> Iterator[list[tuple[int, int, str, str]]]:
             yield spans
 
 
+def _free_tokens(found: list[tuple[int, int, str, str]]) -> Iterator[tuple[int, int, str]]:
+    """The long tokens that no pattern find overlaps."""
+    taken = [(a, b) for a, b, kind, _ in found if kind != "token"]
+    starts, reach = [a for a, _ in taken], list(accumulate((b for _, b in taken), max))
+    for a, b, kind, text in found:
+        if kind == "token":
+            before = bisect_left(starts, b)
+            if not before or reach[before - 1] <= a:
+                yield a, b, text
+
+
 class FormatAutomaton:
     """Probabilistic automaton inferred from example strings."""
 
@@ -179,12 +192,10 @@ class Formats:
         """The credentials among a text's findings, by start, then kind: all
         pattern finds, and likely tokens that no find overlaps."""
         out = [(a, b, kind, self.score(_value(kind, text))) for a, b, kind, text in found if kind != "token"]
-        taken = [(a, b) for a, b, _, _ in out]
-        for a, b, kind, text in found:
-            if kind == "token" and not any(x < b and a < y for x, y in taken):
-                score = self.score(text)
-                if score >= MARGIN:
-                    out.append((a, b, "format", score))
+        for a, b, text in _free_tokens(found):
+            score = self.score(text)
+            if score >= MARGIN:
+                out.append((a, b, "format", score))
         return sorted(out, key=lambda x: (x[0], (*BASE_KINDS, "format").index(x[2])))
 
 
@@ -200,10 +211,8 @@ def learn_formats(docs: DataFrame, limit: int = EXAMPLES) -> Formats:
     def examples(batch: pa.RecordBatch) -> pa.RecordBatch:
         rows = set()
         for found in _findings(batch.column("text")):
-            taken = [(a, b) for a, b, kind, _ in found if kind != "token"]
-            for a, b, kind, text in found:
-                if kind != "token" or not any(x < b and a < y for x, y in taken):
-                    rows.add((kind, _value(kind, text)[:200]))
+            rows |= {(kind, _value(kind, text)[:200]) for _, _, kind, text in found if kind != "token"}
+            rows |= {("token", text[:200]) for _, _, text in _free_tokens(found)}
         kinds, values = zip(*sorted(rows), strict=True) if rows else ((), ())
         return pa.RecordBatch.from_arrays([pa.array(kinds, pa.string()), pa.array(values, pa.string())], ["kind", "value"])
 
