@@ -25,12 +25,16 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep the document with the smallest id of each near-duplicate class.
 
-    Of rows that repeat an id and its text, one stays.
+    Rows that share an id but not their text are judged one by one; of rows
+    that repeat both, one stays.
     """
-    dropped = near_duplicates.near_duplicates(docs).where("not kept").select("doc_id").distinct()
-    copies = Window.partitionBy("doc_id", F.xxhash64("text")).orderBy(F.lit(0))
-    kept = docs.join(dropped, "doc_id", "left_anti").withColumn("_copy", F.row_number().over(copies))
-    return kept.where("_copy = 1").select(docs.columns)
+    found = near_duplicates.near_duplicates(docs).where("not kept")
+    dropped = found.select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")).distinct()
+    rows = docs.select(F.struct(*docs.columns).alias("_all"), "doc_id", F.xxhash64("text").alias("_text"))
+    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_text") == F.col("_hash"))
+    copies = Window.partitionBy("doc_id", "_text").orderBy(F.lit(0))
+    kept = rows.join(dropped, same, "left_anti").withColumn("_copy", F.row_number().over(copies))
+    return kept.where("_copy = 1").select("_all.*")
 
 
 def mask_credentials(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

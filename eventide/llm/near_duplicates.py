@@ -83,11 +83,12 @@ def _sketches(width: int):
         return pa.RecordBatch.from_arrays(
             [
                 batch.column("doc_id"),
+                batch.column("text_hash"),
                 pa.array(sizes, pa.int64()),
                 pa.array(digests, pa.binary()),
                 pa.array(tokens, pa.binary()),
             ],
-            ["doc_id", "n_shingles", "digest", "tokens"],
+            ["doc_id", "text_hash", "n_shingles", "digest", "tokens"],
         )
 
     return sketch
@@ -125,11 +126,13 @@ def _branch(batch: pa.RecordBatch) -> pa.RecordBatch:
 
 def _compare_nodes(agree: int):
     """Spanning links of each node's graph of units that agree on at least
-    ``agree`` minwise tokens."""
+    ``agree`` minwise tokens. One byte of each token is compared: tokens that
+    agree are never missed, and one in 256 others passes for the exact
+    comparison to refute."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, ["node"]):
-            tokens = _token_matrix(table.column("tokens"))
+            tokens = np.frombuffer(b"".join(table.column("brief").to_pylist()), np.uint8).reshape(-1, TOKENS)
             starts = group_starts(table, ["node"]).tolist()
             left, right = [], []
             for a, b in zip(starts[:-1], starts[1:], strict=True):
@@ -152,18 +155,27 @@ def _compare_nodes(agree: int):
     return compare
 
 
+def _briefs(batch: pa.RecordBatch) -> pa.RecordBatch:
+    """One byte of every token, for comparisons inside nodes."""
+    low = (_token_matrix(batch.column("tokens")) & np.uint32(255)).astype(np.uint8)
+    return pa.RecordBatch.from_arrays(
+        [batch.column("digest"), pa.array([row.tobytes() for row in low], pa.binary())], ["digest", "brief"]
+    )
+
+
 def candidate_links(units: DataFrame, agree: int) -> DataFrame:
     """Links between units (``digest``, ``tokens``) that join every pair of
     similar ones into one candidate class with high probability."""
     nodes = map_arrow(units.select("digest", "tokens"), _roots, "node long, digest binary")
     nodes = materialize(nodes.withColumn("before", F.lit(None).cast("long")))
+    briefs = materialize(map_arrow(units.select("digest", "tokens"), _briefs, "digest binary, brief binary"))
     links = None
     for depth in range(DEPTH + 1):
         sizes = nodes.groupBy("node").agg(F.count("*").alias("n"), F.min("digest").alias("least")).where("n > 1")
         crowded = materialize(nodes.join(sizes, "node"))
-        small = crowded.where(F.col("n") <= NODE_LIMIT).select("node", "digest").join(units, "digest")
+        small = crowded.where(F.col("n") <= NODE_LIMIT).select("node", "digest").join(briefs, "digest")
         found = (
-            small.select("node", "digest", "tokens")
+            small.select("node", "digest", "brief")
             .repartition("node")
             .sortWithinPartitions("node", "digest")
             .mapInArrow(_compare_nodes(agree), "a binary, b binary")
@@ -307,8 +319,9 @@ def near_duplicates(docs: DataFrame, percent: int = 75, width: int = 5) -> DataF
 
     Returns one row per row of ``docs`` (``doc_id``, ``text``; other columns
     are not read): ``doc_id``, ``n_shingles`` (the set's size),
-    ``component_id`` (the smallest id of the class) and ``kept`` (whether the
-    row has that id, so one document of each class stays).
+    ``component_id`` (the smallest id of the class), ``kept`` (whether the
+    row has that id, so one document of each class stays) and ``text_hash``
+    (``xxhash64`` of the text, to tell rows apart that share an id).
 
     Null, empty and blank texts have no shingles and are linked with nothing.
     Rows without an id are linked only through an equal set; a class that has
@@ -316,10 +329,9 @@ def near_duplicates(docs: DataFrame, percent: int = 75, width: int = 5) -> DataF
     repeat an id get the same verdict if their texts are equal.
     """
     ship_package(docs.sparkSession)
-    docs = docs.select("doc_id", "text")
-    sketch = materialize(
-        map_arrow(docs, _sketches(width), "doc_id long, n_shingles long, digest binary, tokens binary")
-    )
+    docs = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
+    schema = "doc_id long, text_hash long, n_shingles long, digest binary, tokens binary"
+    sketch = materialize(map_arrow(docs, _sketches(width), schema))
     units = materialize(
         sketch.where("digest is not null")
         .groupBy("digest")
@@ -344,10 +356,11 @@ def near_duplicates(docs: DataFrame, percent: int = 75, width: int = 5) -> DataF
     alone = units.select("digest", "first_id").join(verdict, "digest", "left")
     alone = alone.select("digest", F.coalesce("component_id", "first_id").alias("component_id"))
     return (
-        sketch.select("doc_id", "n_shingles", "digest")
+        sketch.select("doc_id", "text_hash", "n_shingles", "digest")
         .join(alone, "digest", "left")
         .withColumn("component_id", F.when(F.col("digest").isNull(), F.col("doc_id")).otherwise(F.col("component_id")))
-        .select("doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"))
+        .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
+        .select("doc_id", "n_shingles", "component_id", "kept", "text_hash")
     )
 
 

@@ -151,8 +151,9 @@ def cut_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
         ),
         lambda a: F.concat(a["text"], F.substring(F.col("text"), a["at"].cast("int") + 1, F.length("text"))),
     )
-    joined = docs.join(spans, "doc_id", "left")
-    return joined.withColumn("text", F.when(F.col("_cut").isNull(), F.col("text")).otherwise(kept)).select(docs.columns)
+    rows = docs.select(F.struct(*docs.columns).alias("_all"), "doc_id", "text").join(spans, "doc_id", "left")
+    text = F.when(F.col("_cut").isNull(), F.col("text")).otherwise(kept)
+    return rows.select(F.col("_all").withField("text", text).alias("_all")).select("_all.*")
 
 
 def document_repeated_passages(spark: SparkSession, root: str) -> DataFrame:

@@ -178,12 +178,12 @@ def mix_sources(docs: DataFrame, weights: Sequence[int] = WEIGHTS, most: int = M
 def mixed_documents(docs: DataFrame, weights: Sequence[int] = WEIGHTS, most: int = MOST_COPIES) -> DataFrame:
     """The mix itself: every row of ``docs`` as often as it is taken."""
     plan = mix_sources(docs, weights, most).select("doc_id", "source", "size", "copies").distinct().where("copies > 0")
-    keyed = docs.withColumn("_words", word_count()).alias("d")
+    keyed = docs.select(F.struct(*docs.columns).alias("all"), "doc_id", "source", word_count().alias("words")).alias("d")
     plan = plan.alias("p")
     match = F.col("d.doc_id").eqNullSafe(F.col("p.doc_id")) & F.col("d.source").eqNullSafe(F.col("p.source"))
-    taken = keyed.join(plan, match & (F.col("d._words") == F.col("p.size")))
-    repeated = taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("p.copies"))))
-    return repeated.select(*[F.col(f"d.`{c}`") for c in docs.columns])
+    taken = keyed.join(plan, match & (F.col("d.words") == F.col("p.size")))
+    repeated = taken.select("d.all", F.explode(F.sequence(F.lit(1), F.col("p.copies"))))
+    return repeated.select("all.*")
 
 
 def document_mix(spark: SparkSession, root: str) -> DataFrame:
