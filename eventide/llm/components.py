@@ -3,16 +3,41 @@
 Each pass links every node's larger neighbours, then its smaller ones, to
 the smallest neighbour it knows. Passes are joins and grouped minima, so a
 node with very many links is reduced before the shuffle and its join side
-can be split. The number of passes grows with the logarithm of the longest
-chain.
+can be split. Between passes every task replaces the links that it reads by
+one per node, to the smallest node they join it to, which spares most passes.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventide.operators.ordered import materialize
+from eventide.session import ship_package
+
+
+def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One link per node of a task's links ``u`` and ``v``, to its root."""
+    held = [b for b in batches if b.num_rows]
+    if not held:
+        return
+    ends = pa.concat_arrays([b.column(c) for c in ("u", "v") for b in held])
+    names = ends.unique()
+    names = names.take(pc.sort_indices(names))
+    u, v = np.asarray(pc.index_in(ends, value_set=names)).reshape(2, -1)
+    root = np.arange(len(names))
+    while len(apart := np.flatnonzero(root[u] != root[v])):
+        u, v = u[apart], v[apart]
+        np.minimum.at(root, np.maximum(root[u], root[v]), np.minimum(root[u], root[v]))
+        while (root[root] != root).any():
+            root = root[root]
+    child = np.flatnonzero(root != np.arange(len(root)))
+    yield pa.RecordBatch.from_arrays([names.take(pa.array(child)), names.take(pa.array(root[child]))], ["u", "v"])
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -20,22 +45,19 @@ def connected_components(links: DataFrame) -> DataFrame:
     orderable type): one row per linked node with ``node`` and ``root``, the
     smallest node it reaches. Links with a null end or to the node itself,
     and repeated links, change nothing."""
-    edges = materialize(
-        links.where("a <> b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct()
-    )
+    ship_package(links.sparkSession)
+    edges = links.where("a <> b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v"))
     while True:
-        ends = edges.select(F.col("u").alias("node"), F.lit(1).alias("child"), F.lit(0).alias("root")).unionByName(
-            edges.select(F.col("v").alias("node"), F.lit(0).alias("child"), F.lit(1).alias("root"))
+        edges = materialize(edges.mapInArrow(_contract, edges.schema))
+        ends = edges.select(F.col("u").alias("node"), F.col("v").alias("least"), F.lit(False).alias("top")).unionByName(
+            edges.select(F.col("v").alias("node"), F.lit(None).alias("least"), F.lit(True).alias("top"))
         )
-        ends = ends.groupBy("node").agg(F.sum("child").alias("child"), F.max("root").alias("root"))
-        if ends.where("child > 1 or child = 1 and root = 1").isEmpty():
-            break  # every node but the roots has one link, to a root
-        both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        least = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
-        large = both.join(least, "u").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v"))
+        ends = ends.groupBy("node").agg(F.min("least").alias("least"), F.max("least").alias("last"), F.max("top").alias("top"))
+        ends = materialize(ends)
+        nearest = ends.select("node", F.coalesce("least", "node").alias("root"))
+        if ends.where("least <> last or least is not null and top").isEmpty():
+            return nearest  # every node but the roots is linked with one node, a root
+        large = edges.join(nearest, F.col("v") == F.col("node")).select("u", F.col("root").alias("v"))
         least = large.groupBy("u").agg(F.min("v").alias("m"))
         small = large.join(least, "u").where("v <> m").select(F.col("v").alias("u"), F.col("m").alias("v"))
-        edges = materialize(small.unionByName(least.withColumnRenamed("m", "v")).distinct())
-    return edges.select(F.col("u").alias("node"), F.col("v").alias("root")).unionByName(
-        edges.select(F.col("v").alias("node"), F.col("v").alias("root")).distinct()
-    )
+        edges = materialize(small.unionByName(least.withColumnRenamed("m", "v")))

@@ -288,6 +288,7 @@ def _join_the_rest(members: DataFrame, links: DataFrame, percent: int) -> DataFr
     if crowd.isEmpty():
         return links
     pieces = connected_components(links).select(F.col("node").alias("digest"), F.col("root").alias("piece"))
+    links = pieces.select(F.col("digest").alias("a"), F.col("piece").alias("b"))  # the same classes by fewer links
     found = members.drop("piece").join(crowd, "class").join(pieces, "digest", "left")
     found = found.withColumn("piece", F.coalesce("piece", "digest"))
     sizes = materialize(found.groupBy("class", "piece").agg(F.count("*").alias("m")))
