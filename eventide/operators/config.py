@@ -13,7 +13,7 @@ them broadcasts the feed blindly: it grows with the data.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -234,12 +234,14 @@ def snapshots(config: DataFrame, n_chunks: int | None = None) -> DataFrame:
     """Config snapshot per distinct instant: as_of, valid_to and ``config``,
     the map of in-force values (cleared settings absent; empty map as null)."""
     snap = snapshot_versions(config, n_chunks)
-    values = F.map_filter(
-        F.transform_values("versions", lambda k, v: v["value"]), lambda k, v: v.isNotNull()
-    )
-    return snap.select(
-        "as_of", "valid_to", F.when(F.size(values) > 0, values).alias("config")
-    )
+    return snap.select("as_of", "valid_to", in_force_values("versions").alias("config"))
+
+
+def in_force_values(versions: str) -> Column:
+    """The values of a ``versions`` map without cleared settings; null when
+    none is left."""
+    values = F.map_filter(F.transform_values(versions, lambda k, v: v["value"]), lambda k, v: v.isNotNull())
+    return F.when(F.size(values) > 0, values)
 
 
 def attach_snapshot(
@@ -283,6 +285,7 @@ def truth_and_live(
     config: DataFrame,
     n_chunks: int | None = None,
     prepared: tuple[DataFrame, DataFrame] | None = None,
+    unseen_only: bool = False,
 ) -> DataFrame:
     """Per record and setting name: the value in force at ``time_col`` (the
     truth) and the value a live consumer had when the record arrived (the
@@ -296,14 +299,19 @@ def truth_and_live(
     consecutive updates received after the record, not a fixed cap.
 
     ``prepared`` may pass the result of ``prepare_live_lookup(config)`` to
-    reuse it across calls while the config is unchanged.
+    reuse it across calls while the config is unchanged. ``unseen_only``
+    leaves out the pairs whose truth had been received, where both values are
+    the same; they are then never listed at all.
 
     Columns: id, name, truth_value, live_value.
     """
     snaps, chain = prepared or prepare_live_lookup(config, n_chunks)
     located = attach_snapshot(records.select(id_col, time_col, arrival_col), time_col, snaps, n_chunks)
+    versions = F.col("versions")
+    if unseen_only:
+        versions = F.map_filter(versions, lambda name, v: v["received_at"] > F.col(arrival_col))
     pairs = located.select(
-        id_col, arrival_col, F.explode("versions").alias("name", "_t")
+        id_col, arrival_col, F.explode(versions).alias("name", "_t")
     ).select(
         id_col,
         F.col(arrival_col).alias("_arrival"),

@@ -236,7 +236,9 @@ def late_config_impact(spark: SparkSession, root: str) -> DataFrame:
     the record's arrival) gave a different value than the as-of truth at
     the record's emission, because config or data arrived late."""
     records = read_table(spark, root, "data_records")
-    pairs = cfg.truth_and_live(records, "record_id", "emitted_at", "received_at", _config(spark, root))
+    pairs = cfg.truth_and_live(
+        records, "record_id", "emitted_at", "received_at", _config(spark, root), unseen_only=True
+    )
     return pairs.where(~F.col("truth_value").eqNullSafe(F.col("live_value"))).select(
         "record_id", "name", "truth_value", "live_value"
     )
