@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from eventide.llm.arrow_text import map_arrow, text_chunks
 
 EXAMPLES = 400
+PARTS = 64
 LEAST_TOKEN = 16
 MARGIN = 1.0
 BASE_KINDS = ("assign", "access", "hex")
@@ -47,9 +48,10 @@ def _runs(inside: np.ndarray, offsets: np.ndarray, least: int) -> tuple[np.ndarr
     member = np.concatenate([[False], inside, [False]])
     change = member[1:] != member[:-1]
     cuts = offsets[1:-1][(offsets[1:-1] > 0) & (offsets[1:-1] < len(inside))]
-    cuts = np.unique(cuts[inside[cuts] & inside[cuts - 1]]) if len(cuts) else cuts
+    cuts = cuts[inside[cuts] & inside[cuts - 1]]
+    cuts = cuts[np.diff(cuts, prepend=-1) > 0]  # empty texts end where others do
     edges = np.flatnonzero(change)
-    starts, ends = np.union1d(edges[0::2], cuts), np.union1d(edges[1::2], cuts)
+    starts, ends = (np.sort(np.concatenate([side, cuts])) for side in (edges[0::2], edges[1::2]))
     long = ends - starts >= least
     return starts[long], ends[long]
 
@@ -217,8 +219,11 @@ def learn_formats(docs: DataFrame, limit: int = EXAMPLES) -> Formats:
         return pa.RecordBatch.from_arrays([pa.array(kinds, pa.string()), pa.array(values, pa.string())], ["kind", "value"])
 
     values = map_arrow(docs.select("text"), examples, "kind string, value string").distinct()
-    order = Window.partitionBy("kind").orderBy(F.xxhash64("value"), "value")
-    picked = values.withColumn("place", F.row_number().over(order)).where(F.col("place") <= limit).collect()
+    values = values.withColumn("part", F.pmod(F.xxhash64("value", F.lit(1)), F.lit(PARTS)))
+    for group in (["kind", "part"], ["kind"]):  # a kind may hold most values
+        order = Window.partitionBy(*group).orderBy(F.xxhash64("value"), "value")
+        values = values.withColumn("place", F.row_number().over(order)).where(F.col("place") <= limit)
+    picked = values.select("kind", "value").collect()
     by_kind: dict[str, list[str]] = {}
     for row in sorted(picked):
         by_kind.setdefault(row["kind"], []).append(row["value"])
