@@ -1,8 +1,10 @@
-"""License notices in texts: stated phrases, and blocks that hold a notice.
+"""License notices in texts: stated phrases, and runs of words that hold a notice.
 
-A notice template is found wherever a text block holds at least a given
-share of its distinct words. The join is exact and tests few blocks: words
-are ordered by how many texts of the whole collection hold them, and a block
+A notice template is found wherever a run of ``BLOCK`` words in a line holds at
+least a given share of its distinct words. Notices are often wrapped, so a run
+may also cross line breaks if it is about as short as the notice; common words
+that are far apart in a text make no notice. The join is exact and looks for few templates in a text: words
+are ordered by how many texts of the whole collection hold them, and a text
 that reaches the share must hold one of the template's rarest words (prefix
 filter), have enough words (length filter), and have enough template words
 left behind the first shared one in that order (positional filter).
@@ -11,7 +13,7 @@ left behind the first shared one in that order (positional filter).
 from __future__ import annotations
 
 import math
-from collections import Counter
+from collections import Counter, deque
 from collections.abc import Iterator, Mapping, Sequence
 
 import pandas as pd
@@ -22,6 +24,7 @@ from eventide.session import ship_package
 
 SHARE = 0.8
 BLOCK = 64
+WRAPPED = 1.5  # longest run over line breaks, per distinct word of the notice
 
 #: Phrases whose words, standing in a row, name a license.
 PHRASES = {
@@ -70,20 +73,32 @@ class TemplateIndex:
             for place, word in enumerate(words[: len(words) - self.needed[t] + 1]):
                 self.prefix.setdefault(word, []).append((t, place))
 
-    def match(self, block: Sequence[bytes]) -> list[tuple[str, float]]:
-        """Label and share of every template that the block holds."""
+    def _held(self, block: Sequence[bytes]) -> Iterator[tuple[int, int]]:
+        """Every template that the block holds, and how many of its words."""
         words, first = set(block), {}
         for word in words & self.prefix.keys():
             for t, place in self.prefix[word]:
                 first[t] = min(place, first.get(t, place))
-        found = []
         for t, place in first.items():
-            label, template = self.templates[t]
+            template = self.templates[t][1]
             if len(words) >= self.needed[t] and len(template) - place >= self.needed[t]:
                 held = sum(w in words for w in template[place:])
                 if held >= self.needed[t]:
-                    found.append((label, held / len(template)))
-        return found
+                    yield t, held
+
+    def match(self, block: Sequence[bytes]) -> list[tuple[str, float]]:
+        """Label and share of every template that the block holds."""
+        return [(self.templates[t][0], held / len(self.templates[t][1])) for t, held in self._held(block)]
+
+    def find(self, text: bytes) -> Iterator[tuple[str, int, int, float]]:
+        """Label, first and end word, and share of every notice in a text."""
+        words = text.split()
+        lines = [n for n, line in enumerate(text.split(b"\n")) for _ in line.split()]
+        for t, _ in self._held(words):
+            label, template = self.templates[t]
+            wrapped = math.ceil(WRAPPED * len(template))
+            for start, end, held in _runs(words, lines, set(template), self.needed[t], max(BLOCK, wrapped), wrapped):
+                yield label, start, end, held / len(template)
 
 
 def word_frequency(docs: DataFrame, words: set[bytes]) -> dict[bytes, int]:
@@ -100,14 +115,35 @@ def word_frequency(docs: DataFrame, words: set[bytes]) -> dict[bytes, int]:
     return {bytes(r["word"]): r["n"] for r in rows.collect()}  # at most one row per template word
 
 
-def _blocks(text: bytes) -> Iterator[tuple[int, int]]:
-    """First and end word of every block: a line, or overlapping parts of one."""
-    at = 0
-    for line in text.split(b"\n"):
-        n = len(line.split())
-        for start in range(0, max(1, n - BLOCK // 2), BLOCK // 2):
-            yield at + start, at + min(n, start + BLOCK)
-        at += n
+def _runs(
+    words: Sequence[bytes], lines: Sequence[int], template: set[bytes], needed: int, width: int, wrapped: int
+) -> Iterator[tuple[int, int, int]]:
+    """Runs of at most ``width`` words in a line, or ``wrapped`` words over
+    several, that hold ``needed`` distinct words of the template: first and end
+    word, and how many. Of runs that overlap, the fullest counts, then the
+    shortest."""
+    inside: deque[int] = deque()
+    held: Counter[bytes] = Counter()
+    best = None
+    for i, word in enumerate(words):
+        if word not in template:
+            continue
+        inside.append(i)
+        held[word] += 1
+        while inside[0] <= i - (width if lines[inside[0]] == lines[i] else wrapped) or held[words[inside[0]]] > 1:
+            gone = words[inside.popleft()]
+            held[gone] -= 1
+            if not held[gone]:
+                del held[gone]
+        if len(held) >= needed:
+            run = inside[0], i + 1, len(held)
+            if best and run[0] >= best[1]:
+                yield best
+                best = None
+            if not best or (run[2], run[0] - run[1]) > (best[2], best[0] - best[1]):
+                best = run
+    if best:
+        yield best
 
 
 def find_licenses(
@@ -120,9 +156,9 @@ def find_licenses(
 
     Returns per row ``doc_id``, ``n_words``, ``phrases`` (array of ``label``
     and ``word``, the place of its first word from 0) and ``notices`` (array
-    of ``label``, ``start``, ``end`` in words, and ``share``). A block is a
-    line; a line of over ``BLOCK`` words is cut into parts that overlap by
-    half. Only ``doc_id`` and ``text`` are read; a null text is empty.
+    of ``label``, ``start``, ``end`` in words, and ``share``). A notice stands
+    within ``BLOCK`` words of a line or, if wrapped, within ``WRAPPED`` times
+    its number of distinct words. Only ``doc_id`` and ``text`` are read; a null text is empty.
     """
     ship_package(docs.sparkSession)
     words = {w for texts in notices.values() for t in texts for w in t.encode().split()}
@@ -140,8 +176,7 @@ def find_licenses(
                     for i, word in enumerate(words):
                         if word in hints:
                             said += [{"label": label, "word": i} for p, label in spelled if word == p[0] and words[i : i + len(p)] == p]
-                    for a, b in _blocks(plain):
-                        held += [{"label": label, "start": a, "end": b, "share": s} for label, s in index.match(words[a:b])]
+                    held = [{"label": label, "start": a, "end": b, "share": s} for label, a, b, s in index.find(plain)]
                 rows.append((len(words), said, held))
             out = pd.DataFrame(rows, columns=["n_words", "phrases", "notices"])
             out.insert(0, "doc_id", batch["doc_id"].array)
@@ -156,7 +191,7 @@ def find_licenses(
 
 def document_licenses(spark: SparkSession, root: str) -> DataFrame:
     """License labels of every document. ``score`` is 1 where a phrase stands,
-    else the largest share of a notice that a block holds, else 0."""
+    else the largest share of a notice that stands in the text, else 0."""
     found = find_licenses(spark.read.parquet(f"{root}/documents.parquet"))
     base, more = F.transform("phrases", lambda p: p["label"]), F.transform("notices", lambda n: n["label"])
     places = F.transform("phrases", lambda p: p["word"])
