@@ -11,6 +11,10 @@ A query walks the graph greedily: of the nearest vectors found so far, those
 not yet visited are replaced by their neighbours until the nearest ones have
 all been visited. Distances of the walk are exact.
 
+The larger the table, the more nodes a walk has to keep. So some queries are
+also compared with all vectors, and the walks go on with twice the nodes until
+they find ``RECALL`` of the nearest vectors of those queries.
+
 Equal vectors are one node of the graph, so repeated rows cost nothing.
 """
 
@@ -33,7 +37,8 @@ DEALS = 3
 PASSES = 8
 OFFERS = 3
 BEAM = 120
-STEP = 40
+RECALL = 0.95
+SAMPLE = 200
 
 
 def usable(vector: str = "embedding") -> Column:
@@ -150,16 +155,19 @@ def build_graph(nodes: DataFrame, links: int = LINKS, passes: int = PASSES) -> D
     return graph.select("node", "near", "distance")
 
 
-def search_graph(
-    nodes: DataFrame, graph: DataFrame, queries: DataFrame, beam: int = BEAM, step: int = STEP
-) -> DataFrame:
-    """The ``beam`` nearest nodes that a greedy walk finds for every query
-    (``query``, ``vector`` and ``start``, an array of nodes to start from):
-    ``query``, ``node`` and ``distance`` (Euclidean, in double precision)."""
+def surroundings(graph: DataFrame) -> DataFrame:
+    """The nodes ``around`` every node, by links of either direction."""
     both_ways = graph.select("node", "near").unionByName(graph.select(F.col("near").alias("node"), F.col("node").alias("near")))
     back = Window.partitionBy("node").orderBy(F.xxhash64("near"))
     around = both_ways.distinct().withColumn("_n", F.row_number().over(back)).where(F.col("_n") <= 4 * LINKS)
-    around = materialize(around.groupBy("node").agg(F.collect_list("near").alias("around")))
+    return materialize(around.groupBy("node").agg(F.collect_list("near").alias("around")))
+
+
+def search_graph(nodes: DataFrame, around: DataFrame, queries: DataFrame, beam: int = BEAM) -> DataFrame:
+    """The ``beam`` nearest nodes that a greedy walk finds for every query
+    (``query``, ``vector`` and ``start``, an array of nodes to start from):
+    ``query``, ``node`` and ``distance`` (Euclidean, in double precision)."""
+    step = -(-beam // 3)
     asked = queries.select("query", F.col("vector").alias("asked"))
     square = F.zip_with("asked", "vector", lambda a, b: (a.cast("double") - b) * (a.cast("double") - b))
     distance = F.sqrt(F.aggregate(square, F.lit(0.0), lambda s, x: s + x))
@@ -182,6 +190,52 @@ def search_graph(
             return found.drop("visited")
 
 
+def nearest_distances(nodes: DataFrame, queries: DataFrame, k: int) -> DataFrame:
+    """How far the ``k`` nearest other nodes of some of the queries are, by
+    comparing with all nodes: ``query``, ``reach`` (the largest of these
+    distances) and ``n``, their number."""
+    some = queries.select("query", "vector").orderBy(F.xxhash64("query"), "query").limit(SAMPLE).collect()
+    names = np.array([r["query"] for r in some], np.int64)
+    asked = np.array([r["vector"] for r in some], np.float64)
+
+    def nearest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        best = np.full((len(names), k), np.inf)
+        norms = (asked * asked).sum(-1)[:, None] if len(names) else best[:, :1]
+        for batch in batches:
+            if not batch.num_rows or not len(names):
+                continue
+            points = _matrix(pa.Table.from_batches([batch]).column("vector")).astype(np.float64)
+            found = np.maximum(norms + (points * points).sum(1) - 2 * (asked @ points.T), 0) + 1e-12 * norms
+            found[names[:, None] == np.asarray(batch.column("node"))] = np.inf
+            best = np.partition(np.hstack([best, found]), k - 1, 1)[:, :k]
+        who, which = np.nonzero(np.isfinite(best))
+        yield pa.RecordBatch.from_arrays([pa.array(names[who]), pa.array(np.sqrt(best[who, which]))], ["query", "distance"])
+
+    found = nodes.select("node", "vector").mapInArrow(nearest, "query long, distance double")
+    rank = F.row_number().over(Window.partitionBy("query").orderBy("distance"))
+    found = found.withColumn("_n", rank).where(F.col("_n") <= k)
+    return materialize(found.groupBy("query").agg(F.max("distance").alias("reach"), F.count("*").alias("n")))
+
+
+def share_found(near: DataFrame, known: DataFrame) -> float:
+    """Share of the nearest nodes of the queries in ``known`` that ``near`` has."""
+    hits = near.where("node <> query").join(known, "query").where("distance <= reach").groupBy("query", "n").count()
+    hit = hits.agg(F.sum(F.least("count", "n"))).first()[0] or 0
+    return hit / (known.agg(F.sum("n")).first()[0] or 1)
+
+
+def nearest_nodes(nodes: DataFrame, graph: DataFrame, queries: DataFrame, k: int) -> DataFrame:
+    """``search_graph`` with as many nodes as it takes to find ``RECALL`` of the
+    ``k`` nearest ones."""
+    around, known, count, beam = surroundings(graph), nearest_distances(nodes, queries, k), nodes.count(), max(BEAM, k + 1)
+    while True:
+        near = search_graph(nodes, around, queries, beam)
+        if beam >= count or share_found(near, known) >= RECALL:
+            return near
+        starts = near.groupBy("query").agg(F.collect_list("node").alias("start"))
+        queries, beam = queries.select("query", "vector").join(starts, "query"), 2 * beam
+
+
 def nearest_rows(rows: DataFrame, wanted: Column, k: int = 10) -> DataFrame:
     """The ``k`` nearest other rows of every row for which ``wanted`` holds.
 
@@ -197,7 +251,7 @@ def nearest_rows(rows: DataFrame, wanted: Column, k: int = 10) -> DataFrame:
     own = valid.where(wanted).join(nodes.select("node", "vector"), "vector").select(F.col("id").alias("query"), "node", "vector")
     own = materialize(own)
     asked = own.select(F.col("node").alias("query"), "vector", F.array("node").alias("start")).dropDuplicates(["query"])
-    near = search_graph(nodes, graph, asked)
+    near = nearest_nodes(nodes, graph, asked, k)
     found = own.select(F.col("query").alias("query_id"), F.col("node").alias("query")).join(near, "query")
     found = found.join(nodes.select("node", "members"), "node").select("query_id", F.explode("members").alias("id"), F.col("distance").alias("score"))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "id"))

@@ -41,6 +41,24 @@ def test_nearest_rows_against_brute_force(spark):
     assert neighbour_graph.nearest_rows(df.limit(0), F.col("id") == 0).count() == 0
 
 
+def test_walks_widen_until_they_find_the_nearest(spark, monkeypatch):
+    vectors = np.random.default_rng(5).normal(size=(1500, 24)).astype("float32")
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "node long, vector array<float>")
+    nodes = neighbour_graph.materialize(rows)
+    graph = neighbour_graph.materialize(neighbour_graph.build_graph(nodes, links=6))
+    queries = nodes.where("node % 15 = 0").select(F.col("node").alias("query"), "vector", F.array("node").alias("start"))
+    monkeypatch.setattr(neighbour_graph, "BEAM", 12)
+
+    def recall(near):
+        found = {(r["query"], r["node"]) for r in near.collect()}
+        distance = ((vectors[::15, None].astype(float) - vectors) ** 2).sum(2)
+        best = distance.argsort(1)[:, 1:11]
+        return sum((15 * q, n) in found for q, row in enumerate(best.tolist()) for n in row) / best.size
+
+    assert recall(neighbour_graph.search_graph(nodes, neighbour_graph.surroundings(graph), queries, 12)) < 0.9
+    assert recall(neighbour_graph.nearest_nodes(nodes, graph, queries, 10)) >= 0.95
+
+
 def best_path(word: bytes, scores: dict[bytes, float], unknown: float) -> float:
     best = {0: 0.0}
     for i in range(len(word)):
