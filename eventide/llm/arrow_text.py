@@ -87,6 +87,20 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     return mix(sums * inverse[starts]), first
 
 
+def word_array(data: np.ndarray, offsets: np.ndarray) -> tuple[pa.LargeStringArray, np.ndarray]:
+    """All words in order, as written, and where each text's words begin."""
+    blank = _BLANK[data]
+    begins = np.ones(len(data), bool)
+    begins[1:] = blank[:-1]
+    begins[offsets[:-1][offsets[:-1] < len(data)]] = True
+    starts = np.flatnonzero(begins & ~blank)
+    # With the blanks left out, words lie end to end.
+    solid = np.concatenate([[0], np.cumsum(~blank)])
+    bounds = np.append(solid[starts], solid[-1])
+    words = pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(bounds), pa.py_buffer(data[~blank]))
+    return words, np.searchsorted(starts, offsets)
+
+
 def shingle_hashes(words: np.ndarray, first: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all shingles in order, and where each text's shingles begin."""
     counts = np.diff(first)
