@@ -25,6 +25,7 @@ from __future__ import annotations
 import math
 from itertools import permutations
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,20 +35,24 @@ from eventide.operators.ordered import materialize
 FILTERS = "ABCDE"
 
 
+_CAPITAL = np.isin(np.arange(256), np.arange(ord("A"), ord("Z") + 1))
+_MARK = np.isin(np.arange(256), list(b"#$%&*|"))
+_OPENS = (np.arange(256) & 0xC0) != 0x80  # first bytes of characters
+
+
+def _marks(data: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:
+    """Whether each text has too many capitals, and whether it holds a mark."""
+    totals = [np.concatenate([[0], np.cumsum(table[data])])[offsets] for table in (_CAPITAL, _OPENS, _MARK)]
+    capitals, characters, marks = (np.diff(total) for total in totals)
+    return [100 * capitals > 5 * characters, marks > 0]
+
+
 def failed_filters(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``source`` and ``fails``, the letters of all filters that
     the document (``doc_id``, ``source``, ``text``) fails."""
-    text = F.coalesce("text", F.lit(""))
-    capitals = F.length(text) - F.length(F.regexp_replace(text, "[A-Z]+", ""))
-    flagged = docs.select(
-        "doc_id",
-        "source",
-        "text",
-        F.sha2(text, 256).alias("digest"),
-        (100 * capitals > 5 * F.length(text)).alias("loud"),
-        text.rlike("[#$%&*|]").alias("marked"),
-    )
-    measured = materialize(row_sums(term_matrix(flagged)[0]))
+    rows = docs.select("doc_id", "source", "text", F.sha2(F.coalesce("text", F.lit("")), 256).alias("digest"))
+    shards, _, _ = term_matrix(rows, _marks, "loud boolean, marked boolean")
+    measured = materialize(row_sums(shards))
     # The first document of each text is found again by its id, so a text
     # with many copies is no hot key.
     firsts = measured.groupBy("digest").agg(F.min("doc_id").alias("doc_id")).withColumn("first", F.lit(True))

@@ -1,20 +1,21 @@
 """A sparse matrix of documents by words, in shards.
 
-Every task counts the words of a few megabytes of texts at a time and keeps
-them as one shard in compressed sparse rows, with word numbers that hold in
-this shard only. The words of all shards then get dense numbers that hold in
-the whole table, and every shard's numbers are replaced by these. What is
-shuffled is one row per word and shard, not one per word and document.
-
-A shard is one row: ``about`` (the documents' other columns), ``row_ends``
-(where each document's cells end, from 0), ``terms`` (word numbers) and
-``counts``. Words are maximal runs without blanks (the space and the bytes
-``\\x09-\\x0D``), as written; null texts are empty.
+Every task counts the words of some megabytes of texts at a time and keeps
+them as one shard in compressed sparse rows. A shard stores only the columns
+of words that it holds; the words of all shards then get numbers that hold in
+the whole table, and these name the shard's columns. What is shuffled is one
+row per word and shard, not one per word and document.
+
+A shard is one row: ``shard``, ``about`` (the documents' other columns),
+``row_ends`` (where each document's cells end, from 0), ``places`` (which of
+the shard's columns each cell is in) and ``counts``. Words are maximal runs
+without blanks (the space and the bytes ``\\x09-\\x0D``), as written; null
+texts are empty.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -27,67 +28,73 @@ from eventide.llm.arrow_text import text_chunks, word_array
 from eventide.operators.ordered import materialize
 from eventide.session import ship_package
 
+SHARD_BYTES = 8 << 20
 NUMBER_RANGES = 1024
 
+Measure = Callable[[np.ndarray, np.ndarray], list[np.ndarray]]
+
 
 def _one_list(values: pa.Array) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
 
 
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    shard = TaskContext.get().partitionId() << 32
-    for batch in batches:
-        for a, b, data, offsets in text_chunks(batch.column("text")):
-            words, first = word_array(data, offsets)
-            coded = words.dictionary_encode()
-            size = max(1, len(coded.dictionary))
-            owner = np.repeat(np.arange(b - a), np.diff(first))
-            cells, counts = np.unique(owner * size + np.asarray(coded.indices), return_counts=True)
-            ends = np.searchsorted(cells, np.arange(1, b - a + 1) * size)
-            columns = [
-                pa.array([shard]),
-                _one_list(batch.column("about").slice(a, b - a)),
-                _one_list(pa.array(ends, pa.int64())),
-                _one_list(pa.array(cells % size, pa.int32())),
-                _one_list(pa.array(counts, pa.int32())),
-                _one_list(coded.dictionary.cast(pa.string())),
-            ]
-            yield pa.RecordBatch.from_arrays(columns, ["shard", "about", "row_ends", "places", "counts", "words"])
-            shard += 1
+def _count_words(measure: Measure | None, names: list[str]):
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shard = TaskContext.get().partitionId() << 32
+        for batch in batches:
+            for a, b, data, offsets in text_chunks(batch.column("text"), SHARD_BYTES):
+                words, first = word_array(data, offsets)
+                coded = words.dictionary_encode()
+                size = max(1, len(coded.dictionary))
+                owner = np.repeat(np.arange(b - a), np.diff(first))
+                cells, counts = np.unique(owner * size + np.asarray(coded.indices), return_counts=True)
+                ends = np.searchsorted(cells, np.arange(1, b - a + 1) * size)
+                more = [pa.array(x) for x in measure(data, offsets)] if measure else []
+                about = pa.StructArray.from_arrays([*batch.column("about").slice(a, b - a).flatten(), *more], names)
+                columns = [
+                    pa.array([shard]),
+                    _one_list(about),
+                    _one_list(pa.array(ends, pa.int64())),
+                    _one_list(pa.array(cells % size, pa.int32())),
+                    _one_list(pa.array(counts, pa.int32())),
+                    _one_list(coded.dictionary.cast(pa.string())),
+                ]
+                yield pa.RecordBatch.from_arrays(columns, ["shard", "about", "row_ends", "places", "counts", "words"])
+                shard += 1
+
+    return count
 
 
 def number_words(words: DataFrame) -> DataFrame:
-    """Dense numbers from 0 (``term``) for the distinct values of ``word``.
+    """``words`` with ``term``, a number from 0 for each distinct ``word``.
+
+    Words are dealt to ranges by hash and ranked inside each; the ranges take
+    turns in handing out numbers, so few numbers below the largest are unused.
+    """
+    ranges = max(NUMBER_RANGES, int(words.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")))
+    dealt = words.withColumn("_range", F.pmod(F.xxhash64("word"), F.lit(ranges)))
+    rank = F.dense_rank().over(Window.partitionBy("_range").orderBy("word")).cast("long") - 1
+    return dealt.withColumn("term", rank * ranges + F.col("_range")).drop("_range")
+
+
+def term_matrix(docs: DataFrame, measure: Measure | None = None, measured: str = "") -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The shards of ``docs`` (``text`` and any other columns); their columns
+    (``shard`` and ``terms``, the number of each column's word); and the
+    dictionary (``word`` and ``term``).
 
-    Words are dealt to ranges by hash and numbered inside each; a range
-    begins where the ranges before it end.
+    ``measure`` may add columns (``measured``, as DDL) to the documents while
+    their texts are at hand; it gets the bytes of some texts and their offsets.
     """
-    dealt = materialize(words.distinct().withColumn("_range", F.pmod(F.xxhash64("word"), F.lit(NUMBER_RANGES))))
-    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    # At most NUMBER_RANGES rows, however many words there are.
-    begins = dealt.groupBy("_range").count().select("_range", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_begin"))
-    inside = F.row_number().over(Window.partitionBy("_range").orderBy("word")) - 1
-    numbered = dealt.withColumn("_inside", inside).join(F.broadcast(begins), "_range")
-    return numbered.select("word", (F.col("_begin") + F.col("_inside")).alias("term"))
-
-
-def term_matrix(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The shards of ``docs`` (``text`` and any other columns), and the
-    dictionary: ``word`` and ``term``."""
     ship_package(docs.sparkSession)
     rows = docs.select(F.struct(*[c for c in docs.columns if c != "text"]).alias("about"), "text")
-    about = StructField("about", ArrayType(rows.schema["about"].dataType))
+    about = StructType([*rows.schema["about"].dataType.fields, *(StructType.fromDDL(measured).fields if measured else [])])
     more = "row_ends array<bigint>, places array<int>, counts array<int>, words array<string>"
-    schema = StructType([StructField("shard", LongType()), about, *StructType.fromDDL(more).fields])
-    counted = materialize(rows.mapInArrow(_count_words, schema))
-    dictionary = materialize(number_words(counted.select(F.explode("words").alias("word"))))
-    used = counted.select("shard", F.posexplode("words").alias("place", "word")).join(dictionary, "word")
-    numbers = used.groupBy("shard").agg(F.array_sort(F.collect_list(F.struct("place", "term"))).alias("_numbers"))
-    numbers = numbers.select("shard", F.col("_numbers.term").alias("_numbers"))
-    terms = F.transform("places", lambda place: F.get("_numbers", place))
-    # A shard of empty texts only has no words to number.
-    shards = counted.drop("words").join(numbers, "shard", "left").select("about", "row_ends", terms.alias("terms"), "counts")
-    return materialize(shards), dictionary
+    schema = StructType([StructField("shard", LongType()), StructField("about", ArrayType(about)), *StructType.fromDDL(more).fields])
+    counted = materialize(rows.mapInArrow(_count_words(measure, about.names), schema))
+    numbered = number_words(counted.select("shard", F.posexplode("words").alias("place", "word")))
+    columns = numbered.groupBy("shard").agg(F.sort_array(F.collect_list(F.struct("place", "term"))).alias("_columns"))
+    columns = materialize(columns.select("shard", F.col("_columns.term").alias("terms")))
+    return counted.drop("words"), columns, numbered.select("word", "term").distinct()
 
 
 def _sum_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

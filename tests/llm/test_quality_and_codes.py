@@ -71,16 +71,16 @@ def test_only_repeating_texts_are_dropped(spark):
 def test_term_matrix_counts_every_word(spark):
     texts = odd_texts(3)
     docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "row long, text string").repartition(4)
-    shards, dictionary = term_matrix.term_matrix(docs)
+    shards, columns, dictionary = term_matrix.term_matrix(docs)
     names = {r["term"]: r["word"] for r in dictionary.collect()}
-    assert sorted(names) == list(range(len(names)))
     assert set(names.values()) == {w for t in texts for w in split(t)}
+    terms = {r["shard"]: r["terms"] for r in columns.collect()}
     found = {}
     for shard in shards.collect():
         begin = 0
         for about, end in zip(shard["about"], shard["row_ends"], strict=True):
-            cells = zip(shard["terms"][begin:end], shard["counts"][begin:end], strict=True) if end > begin else []
-            found[about["row"]] = {names[t]: n for t, n in cells}
+            cells = zip(shard["places"][begin:end], shard["counts"][begin:end], strict=True)
+            found[about["row"]] = {names[terms[shard["shard"]][place]]: n for place, n in cells}
             begin = end
     assert found == {i: {w: split(t).count(w) for w in set(split(t))} for i, t in enumerate(texts)}
 
