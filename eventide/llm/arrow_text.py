@@ -90,17 +90,25 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
 def word_array(data: np.ndarray, offsets: np.ndarray) -> tuple[pa.LargeStringArray, np.ndarray]:
     """All words in order, as written, and where each text's words begin."""
     blank = _BLANK[data]
-    begins = np.ones(len(data), bool)
-    begins[1:] = blank[:-1]
-    begins[offsets[:-1][offsets[:-1] < len(data)]] = True
-    starts = np.flatnonzero(begins & ~blank)
+    opens = np.zeros(len(data) + 1, bool)
+    opens[offsets] = True
+    starts = np.flatnonzero(~blank & (np.append(True, blank)[:-1] | opens[:-1]))
+    ends = np.flatnonzero(~blank & (np.append(blank, True)[1:] | opens[1:])) + 1
     # With the blanks left out, words lie end to end.
-    solid = np.concatenate([[0], np.cumsum(~blank)])
-    bounds = np.append(solid[starts], solid[-1])
+    bounds = np.concatenate([[0], np.cumsum(ends - starts)])
     words = pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(bounds), pa.py_buffer(data[~blank]))
     return words, np.searchsorted(starts, offsets)
 
 
+def count_per_text(flags: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """How many bytes of every text are flagged."""
+    counts = np.zeros(len(offsets) - 1, np.int64)
+    filled = np.flatnonzero(np.diff(offsets))
+    if len(filled):
+        counts[filled] = np.add.reduceat(flags, offsets[:-1][filled], dtype=np.int64)
+    return counts
+
+
 def shingle_hashes(words: np.ndarray, first: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all shingles in order, and where each text's shingles begin."""
     counts = np.diff(first)

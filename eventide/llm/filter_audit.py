@@ -29,6 +29,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventide.llm.arrow_text import count_per_text
 from eventide.llm.term_matrix import row_sums, term_matrix
 from eventide.operators.ordered import materialize
 
@@ -42,8 +43,7 @@ _OPENS = (np.arange(256) & 0xC0) != 0x80  # first bytes of characters
 
 def _marks(data: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:
     """Whether each text has too many capitals, and whether it holds a mark."""
-    totals = [np.concatenate([[0], np.cumsum(table[data])])[offsets] for table in (_CAPITAL, _OPENS, _MARK)]
-    capitals, characters, marks = (np.diff(total) for total in totals)
+    capitals, characters, marks = (count_per_text(table[data], offsets) for table in (_CAPITAL, _OPENS, _MARK))
     return [100 * capitals > 5 * characters, marks > 0]
 
 

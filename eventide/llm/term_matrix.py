@@ -28,7 +28,7 @@ from eventide.llm.arrow_text import text_chunks, word_array
 from eventide.operators.ordered import materialize
 from eventide.session import ship_package
 
-SHARD_BYTES = 8 << 20
+SHARD_BYTES = 16 << 20
 NUMBER_RANGES = 1024
 
 Measure = Callable[[np.ndarray, np.ndarray], list[np.ndarray]]
