@@ -48,8 +48,9 @@ def truncate_ts(ts: str | Column, width_seconds: int) -> Column:
 
 
 def utc_day_of_ms(ts_ms: str | Column) -> Column:
-    """UTC calendar date of epoch milliseconds."""
-    return F.date_from_unix_date(F.floor(col(ts_ms) / F.lit(MS_PER_DAY)).cast("int"))
+    """UTC calendar date of epoch milliseconds; null where no date exists
+    (over five million years from 1970)."""
+    return F.date_from_unix_date(F.floor(col(ts_ms) / F.lit(MS_PER_DAY)).try_cast("int"))
 
 
 def utc_day(ts: str | Column) -> Column:

@@ -13,7 +13,7 @@ them broadcasts the feed blindly: it grows with the data.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -21,10 +21,11 @@ from eventide.functions.time import epoch_us
 from eventide.session import ship_package
 from eventide.operators.ordered import (
     CHUNK_COL,
+    cut_in_order,
     latest_version_asof,
     materialize,
     neighbor_in_order,
-    with_order_chunks,
+    position_in_order,
 )
 
 VERSION_ORDER = ("valid_from", "seq", "update_id")
@@ -44,8 +45,7 @@ def versions(config: DataFrame) -> DataFrame:
     """
     updates = distinct_updates(config)
     nxt = neighbor_in_order(
-        updates, ["name"], VERSION_ORDER, epoch_us("valid_from"),
-        F.col("valid_from"), "valid_to", direction="next",
+        updates, ["name"], VERSION_ORDER, F.col("valid_from"), "valid_to", direction="next"
     )
     return nxt.select("update_id", "name", "seq", "value", "valid_from", "valid_to")
 
@@ -67,7 +67,7 @@ def change_log(config: DataFrame) -> DataFrame:
     from the previous effective value, which is null before the first."""
     eff = effective_updates(config)
     prev = neighbor_in_order(
-        eff, ["name"], ["valid_from"], epoch_us("valid_from"), F.col("value"), "old_value"
+        eff, ["name"], ["valid_from"], F.col("value"), "old_value"
     )
     return prev.where(~F.col("value").eqNullSafe(F.col("old_value"))).select(
         "name", "valid_from", "seq", "old_value", F.col("value").alias("new_value")
@@ -112,11 +112,10 @@ def snapshot_versions(config: DataFrame, n_chunks: int | None = None) -> DataFra
     the last) and ``versions``, a map from every name with an update so far
     to the update in force (value, update_id, received_at).
 
-    The effective updates are cut into quantile chunks of time and each chunk
-    is scanned in order by an Arrow-batched function holding one entry per
-    name. The state entering each chunk is folded on the driver from one
-    summary row per name and chunk, so what the driver sees is bounded by
-    chunks times setting names, not by the length of the feed.
+    The effective updates are cut into chunks of time and each chunk is
+    scanned in order by an Arrow-batched function holding one entry per name.
+    The settings in force when a chunk begins precede its updates as rows, so
+    what a task holds is bounded by the number of setting names.
     """
     ship_package(config.sparkSession)
     eff = effective_updates(config).select(
@@ -126,31 +125,30 @@ def snapshot_versions(config: DataFrame, n_chunks: int | None = None) -> DataFra
         "update_id",
         epoch_us("received_at").alias("ra_us"),
     )
-    chunked = with_order_chunks(materialize(eff), "vf_us", n_chunks)
-    # One row per (chunk, name): bounded by chunks times setting names.
-    per_chunk_name = (
-        chunked.groupBy(CHUNK_COL, "name")
-        .agg(
-            F.max(F.struct("vf_us", "value", "update_id", "ra_us")).alias("_last"),
-            F.min("vf_us").alias("_first"),
-        )
-        .collect()
+    chunked = cut_in_order(eff, ["vf_us"], n_chunks)
+    rows = chunked.select(CHUNK_COL, "name", "vf_us", "value", "update_id", "ra_us")
+    starts = chunked.groupBy(CHUNK_COL).agg(F.min("vf_us").alias("_first"))
+    # One row per chunk: the chunk count is bounded by the shuffle partitions.
+    following = F.broadcast(
+        starts.select(CHUNK_COL, F.lead("_first").over(Window.orderBy(CHUNK_COL)).alias("next_us"))
+    )
+    ordered = (
+        rows.unionByName(_settings_entering_chunks(rows))
+        .join(following, CHUNK_COL)
+        .repartition(CHUNK_COL)
+        .sortWithinPartitions(CHUNK_COL, F.asc_nulls_first("vf_us"), "name")
     )
-    carry_in, next_first = _fold_carries(per_chunk_name)
-    carry_b = config.sparkSession.sparkContext.broadcast((carry_in, next_first))
 
     def scan(batches):
         import pyarrow as pa
 
-        carries, nexts = carry_b.value
         value_type = pa.struct(
             [("value", pa.int64()), ("update_id", pa.int64()), ("received_us", pa.int64())]
         )
         out_type = pa.map_(pa.string(), value_type)
         out: list = []
         state: dict = {}
-        chunk = None
-        pending = None
+        chunk = following_us = pending = None
 
         def flush():
             return pa.RecordBatch.from_arrays(
@@ -170,16 +168,15 @@ def snapshot_versions(config: DataFrame, n_chunks: int | None = None) -> DataFra
 
         for batch in batches:
             cols = batch.to_pydict()
-            for c, name, vf, value, uid, ra in zip(
+            for c, name, vf, value, uid, ra, next_us in zip(
                 cols[CHUNK_COL], cols["name"], cols["vf_us"], cols["value"],
-                cols["update_id"], cols["ra_us"],
+                cols["update_id"], cols["ra_us"], cols["next_us"],
             ):
                 if c != chunk:
                     if pending is not None:
-                        out.append((pending, nexts.get(chunk), snapshot()))
+                        out.append((pending, following_us, snapshot()))
                         pending = None
-                    chunk = c
-                    state = dict(carries.get(c, {}))
+                    chunk, following_us, state = c, next_us, {}
                 if pending is not None and vf != pending:
                     out.append((pending, vf, snapshot()))
                 pending = vf
@@ -188,14 +185,11 @@ def snapshot_versions(config: DataFrame, n_chunks: int | None = None) -> DataFra
                 yield flush()
                 out = []
         if pending is not None:
-            out.append((pending, nexts.get(chunk), snapshot()))
+            out.append((pending, following_us, snapshot()))
         if out:
             yield flush()
 
-    ordered = chunked.repartition(CHUNK_COL).sortWithinPartitions(CHUNK_COL, "vf_us", "name")
-    scanned = ordered.select(CHUNK_COL, "name", "vf_us", "value", "update_id", "ra_us").mapInArrow(
-        scan, _SCAN_SCHEMA
-    )
+    scanned = ordered.mapInArrow(scan, _SCAN_SCHEMA)
     return scanned.select(
         F.timestamp_micros("as_of_us").alias("as_of"),
         F.timestamp_micros("valid_to_us").alias("valid_to"),
@@ -210,24 +204,21 @@ def snapshot_versions(config: DataFrame, n_chunks: int | None = None) -> DataFra
     )
 
 
-def _fold_carries(per_chunk_name):
-    """State entering each chunk, and the first instant after each chunk."""
-    by_chunk: dict[int, list] = {}
-    firsts: dict[int, int] = {}
-    for r in per_chunk_name:
-        c = r[CHUNK_COL]
-        by_chunk.setdefault(c, []).append(r)
-        firsts[c] = min(firsts.get(c, r["_first"]), r["_first"])
-    chunks = sorted(firsts)
-    carry_in: dict[int, dict] = {}
-    running: dict = {}
-    for c in chunks:
-        carry_in[c] = dict(running)
-        for r in by_chunk.get(c, []):
-            last = r["_last"]
-            running[r["name"]] = (last["value"], last["update_id"], last["ra_us"])
-    next_first = {c: (firsts[chunks[i + 1]] if i + 1 < len(chunks) else None) for i, c in enumerate(chunks)}
-    return carry_in, next_first
+def _settings_entering_chunks(updates: DataFrame) -> DataFrame:
+    """Per chunk, the last earlier update of every name, with a null
+    ``vf_us``: each update is repeated up to the chunk of its successor."""
+    last = updates.groupBy(CHUNK_COL, "name").agg(F.max(F.struct("vf_us", "value", "update_id", "ra_us")).alias("_u"))
+    end = updates.agg(F.max(CHUNK_COL)).first()[0]
+    until = F.coalesce(F.lead(CHUNK_COL).over(Window.partitionBy("name").orderBy(CHUNK_COL)), F.lit(end))
+    held = last.withColumn("_until", until).where(F.col("_until") > F.col(CHUNK_COL))
+    return held.select(
+        F.explode(F.sequence(F.col(CHUNK_COL) + 1, "_until")).alias(CHUNK_COL),
+        "name",
+        F.lit(None).cast("bigint").alias("vf_us"),
+        "_u.value",
+        "_u.update_id",
+        "_u.ra_us",
+    )
 
 
 def snapshots(config: DataFrame, n_chunks: int | None = None) -> DataFrame:
@@ -262,19 +253,107 @@ def attach_snapshot(
     return located.join(snaps.withColumnRenamed("as_of", "_as_of"), "_as_of", "left")
 
 
-def version_chain(config: DataFrame) -> DataFrame:
-    """Every distinct update with the update_id of the one before it in its
-    name's ``(valid_from, seq, update_id)`` order."""
-    updates = distinct_updates(config)
-    return neighbor_in_order(
-        updates, ["name"], VERSION_ORDER, epoch_us("valid_from"), F.col("update_id"), "prev_id"
-    ).select("name", "update_id", "prev_id", "value", "received_at")
+def changes_between(records: DataFrame, id_col: str, time_col: str, config: DataFrame) -> DataFrame:
+    """Per record, the settings whose value differs from that at the record
+    before it (by ``time_col``, then ``id_col``): ``id_col`` and ``changes``,
+    a map to the new values, null where a setting is now unset. Records
+    without a change have no row.
+
+    Updates look for the first record that they reach, so no snapshot is made
+    and the work grows with updates plus records.
+    """
+    # Looking forward is looking back on a reversed clock.
+    back = F.struct((-epoch_us(time_col)).alias("time"), (-F.col(id_col)).alias("id"))
+    reached = latest_version_asof(
+        effective_updates(config).select("name", "valid_from", "value"),
+        -epoch_us("valid_from"), records, -epoch_us(time_col), back, "_record",
+    ).where(F.col("_record").isNotNull())
+    # Of several updates between two records the last one counts.
+    settled = reached.groupBy("name", (-F.col("_record.time")).alias("_t"), (-F.col("_record.id")).alias(id_col)).agg(
+        F.max(F.struct("valid_from", "value")).alias("_u")
+    ).select("name", "_t", id_col, "_u.value")
+    walked = neighbor_in_order(settled, ["name"], ["_t", id_col, "name"], F.col("value"), "_old")
+    changed = walked.where(~F.col("value").eqNullSafe(F.col("_old")))
+    return changed.groupBy(id_col).agg(F.map_from_entries(F.collect_list(F.struct("name", "value"))).alias("changes"))
+
+
+def ranked_updates(config: DataFrame, n_chunks: int | None = None) -> DataFrame:
+    """Every distinct update with its ``position`` (1, 2, ...) in its name's
+    ``(valid_from, seq, update_id)`` order."""
+    return position_in_order(distinct_updates(config), ["name"], VERSION_ORDER, "position", n_chunks)
+
+
+def latest_received(pending: DataFrame, ranked: DataFrame, arrival: str) -> DataFrame:
+    """Lower every row's ``position`` to that of the latest update of its
+    ``name``, at or before it, that had been received by ``arrival``; 0 if
+    there is none.
+
+    Blocks of 1, 2, 4, ... consecutive updates know their earliest receipt.
+    A row steps back over blocks that double while they hold nothing
+    received, then halves the block that does. A run of n updates that had
+    not arrived thus takes about 2 log2(n) joins, however many rows ask.
+    """
+    blocks = [materialize(ranked.select("name", "position", F.col("received_at").alias("_earliest")))]
+    unseen = F.col("_earliest") > F.col(arrival)
+    rising, inside, none = pending, [], [pending.where("position < 1")]
+    rising = rising.where("position >= 1")
+    while not rising.isEmpty():
+        k = len(inside)
+        if k == len(blocks):
+            half = blocks[-1]
+            before = half.select("name", (F.col("position") + 2 ** (k - 1)).alias("position"), F.col("_earliest").alias("_before"))
+            both = half.join(before, ["name", "position"], "left")
+            blocks.append(materialize(both.select("name", "position", F.least("_earliest", "_before").alias("_earliest"))))
+        met = materialize(rising.join(blocks[k], ["name", "position"]).withColumn("_unseen", unseen).drop("_earliest"))
+        inside.append(met.where("not _unseen").withColumn("_level", F.lit(k)).drop("_unseen"))
+        risen = met.where("_unseen").withColumn("position", F.col("position") - 2**k).drop("_unseen")
+        none.append(risen.where("position < 1"))
+        rising = risen.where("position >= 1")
+    found = none[0]
+    for rows in none[1:]:
+        found = found.unionByName(rows)
+    found = found.withColumn("position", F.lit(0).cast("bigint"))
+    if not inside:
+        return found
+    falling = inside[0]
+    for rows in inside[1:]:
+        falling = falling.unionByName(rows)
+    for k in range(len(inside) - 2, -1, -1):
+        step = F.when((F.col("_level") > k) & unseen, 2**k).otherwise(0)
+        met = falling.join(blocks[k], ["name", "position"]).withColumn("_step", step)
+        falling = materialize(met.withColumn("position", F.col("position") - F.col("_step")).drop("_earliest", "_step"))
+    return found.unionByName(falling.drop("_level"))
 
 
 def prepare_live_lookup(config: DataFrame, n_chunks: int | None = None) -> tuple[DataFrame, DataFrame]:
-    """Snapshot versions and the version chain of a config feed, written
-    once so that several lookups can share them."""
-    return materialize(snapshot_versions(config, n_chunks)), materialize(version_chain(config))
+    """Snapshot versions and ranked updates of a config feed, written once so
+    that several lookups can share them."""
+    return materialize(snapshot_versions(config, n_chunks)), materialize(ranked_updates(config, n_chunks))
+
+
+def live_value_asof(
+    data: DataFrame, event_ms: str, arrival: str, updates: DataFrame, out: str, n_chunks: int | None = None
+) -> DataFrame:
+    """Add ``out``: the value of one setting in force at ``event_ms`` (epoch
+    ms) as far as its ``updates`` had been received by ``arrival``.
+
+    A lookup over two times: of the updates whose ``valid_from`` is at or
+    before the event and whose ``received_at`` is at or before the arrival,
+    the one latest in version order counts. Null without one, or when it
+    clears the setting.
+    """
+    ranked = materialize(ranked_updates(updates.withColumn("name", F.lit("")), n_chunks))
+    # Whole milliseconds, rounded up: an event time may lie far outside what
+    # microseconds can hold.
+    from_ms = F.ceil(epoch_us("valid_from") / 1000).cast("bigint")
+    version = F.struct(from_ms.alias("from_ms"), "position", "value", "received_at")
+    located = materialize(latest_version_asof(data, F.col(event_ms), ranked, from_ms, version, "_truth", n_chunks))
+    visible = F.coalesce(F.col("_truth.received_at") <= F.col(arrival), F.lit(True))
+    seen = located.where(visible).withColumn(out, F.col("_truth.value")).drop("_truth")
+    pending = located.where(~visible).withColumns({"name": F.lit(""), "position": F.col("_truth.position") - 1})
+    live = latest_received(pending.drop("_truth"), ranked, arrival)
+    values = ranked.select("position", F.col("value").alias(out))
+    return seen.unionByName(live.join(values, "position", "left").drop("position", "name"))
 
 
 def truth_and_live(
@@ -292,11 +371,8 @@ def truth_and_live(
     live value: only updates received at or before ``arrival_col`` count).
 
     The truth comes from the snapshot in force. When its update had not yet
-    been received, the live update is the latest earlier update of the name
-    that had; it is found by stepping back along the name's version chain,
-    one join per step, for the few pairs whose truth was not visible. The
-    loop ends when every pair is resolved; its length is the longest run of
-    consecutive updates received after the record, not a fixed cap.
+    been received, ``latest_received`` finds the latest earlier one that had,
+    for the few pairs that need it.
 
     ``prepared`` may pass the result of ``prepare_live_lookup(config)`` to
     reuse it across calls while the config is unchanged. ``unseen_only``
@@ -305,7 +381,7 @@ def truth_and_live(
 
     Columns: id, name, truth_value, live_value.
     """
-    snaps, chain = prepared or prepare_live_lookup(config, n_chunks)
+    snaps, ranked = prepared or prepare_live_lookup(config, n_chunks)
     located = attach_snapshot(records.select(id_col, time_col, arrival_col), time_col, snaps, n_chunks)
     versions = F.col("versions")
     if unseen_only:
@@ -320,46 +396,14 @@ def truth_and_live(
         F.col("_t.update_id").alias("_cand"),
         F.col("_t.received_at").alias("_cand_received"),
     )
-    # Pairs feed the resolved part and the walk; write them once.
+    # Pairs feed the resolved part and the lookup; write them once.
     pairs = materialize(pairs)
     visible = F.col("_cand_received") <= F.col("_arrival")
     resolved = pairs.where(visible).select(
         id_col, "name", "truth_value", F.col("truth_value").alias("live_value")
     )
-    pending = pairs.where(~visible)
-    parts = [resolved]
-    while not pending.isEmpty():
-        pending = pending.join(
-            chain.select(
-                "name",
-                F.col("update_id").alias("_cand"),
-                F.col("prev_id").alias("_next"),
-            ),
-            ["name", "_cand"],
-            "left",
-        ).select(id_col, "_arrival", "name", "truth_value", F.col("_next").alias("_cand"))
-        stepped = pending.join(
-            chain.select(
-                "name",
-                F.col("update_id").alias("_cand"),
-                F.col("value").alias("_cand_value"),
-                F.col("received_at").alias("_cand_received"),
-            ),
-            ["name", "_cand"],
-            "left",
-        )
-        done = F.col("_cand").isNull() | (F.col("_cand_received") <= F.col("_arrival"))
-        parts.append(
-            stepped.where(done).select(
-                id_col, "name", "truth_value", F.col("_cand_value").alias("live_value")
-            )
-        )
-        # The pairs still unresolved are few; writing them keeps each step's
-        # plan short and computes the step once.
-        pending = materialize(
-            stepped.where(~done).select(id_col, "_arrival", "name", "truth_value", "_cand")
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    places = ranked.select("name", F.col("update_id").alias("_cand"), (F.col("position") - 1).alias("position"))
+    pending = pairs.where(~visible).join(places, ["name", "_cand"]).drop("_cand", "_cand_received")
+    values = ranked.select("name", "position", F.col("value").alias("live_value"))
+    live = latest_received(pending, ranked, "_arrival").join(values, ["name", "position"], "left")
+    return resolved.unionByName(live.select(id_col, "name", "truth_value", "live_value"))

@@ -7,14 +7,14 @@ task. Two exact, distributed formulations are used instead:
 * **Threshold lookup.** "Some earlier arrival has event time >= x" is
   decided by the earliest arrival key among rows with event time >= x. That
   is a suffix minimum over event-time buckets: one partial aggregate per
-  bucket, then a scan over one row per bucket (bounded by the time span, not
-  by the row count), joined back on the threshold bucket.
-
-* **Chunked scan.** The order key is cut into chunks at approximate
-  quantiles, so chunks hold similar numbers of rows whatever the skew in
-  time. A window runs within each chunk, and a carry from all earlier chunks
-  (a scan over one row per chunk) completes it. Every row of one order
-  value lands in the same chunk, so ties are resolved inside a chunk.
+  bucket, then a chunked scan over one row per bucket, joined back on the
+  threshold bucket.
+
+* **Chunked scan.** The rows are cut into chunks along the whole order, so
+  chunks hold similar numbers of rows whatever the skew in time, also when a
+  bulk load gives many rows one instant. A window runs within each chunk, and
+  a carry from all earlier chunks (a scan over one row per chunk) completes
+  it. Only rows that are equal in every order column stay together.
 """
 
 from __future__ import annotations
@@ -86,22 +86,23 @@ def with_order_chunks(df: DataFrame, order_value: str | Column, n_chunks: int |
     )
 
 
+def cut_in_order(df: DataFrame, order: Sequence[str], n_chunks: int | None = None) -> DataFrame:
+    """Write ``df`` in chunks along ``order`` and read it back with ``_chunk``,
+    which grows along the order; rows equal in ``order`` share a chunk.
+
+    Without ``n_chunks`` there are as many chunks as the rows need by size.
+    """
+    columns = [F.col(c) for c in order]
+    spread = df.repartitionByRange(n_chunks, *columns) if n_chunks else df.repartitionByRange(*columns)
+    return materialize(spread.withColumn(CHUNK_COL, F.spark_partition_id()))
+
+
 def running_max_before(
-    df: DataFrame,
-    order: Sequence[str],
-    order_value: str | Column,
-    value: str,
-    out: str,
-    n_chunks: int | None = None,
+    df: DataFrame, order: Sequence[str], value: str, out: str, n_chunks: int | None = None
 ) -> DataFrame:
     """Add ``out`` = the largest ``value`` among rows strictly earlier in
-    ``order`` (null for the first row).
-
-    ``order`` must be a total order (unique per row) and ``order_value`` a
-    numeric value that is non-decreasing along it (for example epoch
-    microseconds of the leading timestamp); chunks are cut on it.
-    """
-    chunked = with_order_chunks(materialize(df), order_value, n_chunks)
+    ``order`` (null for the first row), which must be unique per row."""
+    chunked = cut_in_order(df, order, n_chunks)
     earlier = (
         Window.partitionBy(CHUNK_COL)
         .orderBy(*[F.col(c) for c in order])
@@ -115,13 +116,55 @@ def running_max_before(
         .over(Window.orderBy(CHUNK_COL).rowsBetween(Window.unboundedPreceding, -1))
         .alias("_carry"),
     )
-    # One row per chunk: the chunk count is a bounded parameter.
+    # One row per chunk: the chunk count is bounded by the shuffle partitions.
     joined = local.join(F.broadcast(carry), CHUNK_COL, "left")
     return joined.withColumn(out, F.greatest("_local_max", "_carry")).drop(
         "_local_max", "_carry", CHUNK_COL
     )
 
 
+def last_before(
+    df: DataFrame, order: Sequence[str], values: dict[str, Column], n_chunks: int | None = None
+) -> DataFrame:
+    """Add, for every name in ``values``, its last non-null value among rows
+    strictly earlier in ``order`` (null before the first one).
+
+    ``order`` must be unique per row. All values are carried in one scan.
+    """
+    held = {f"_v{k}": value for k, value in enumerate(values.values())}
+    chunked = cut_in_order(df.withColumns(held), order, n_chunks)
+    earlier = (
+        Window.partitionBy(CHUNK_COL)
+        .orderBy(*[F.col(c) for c in order])
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
+    place = F.struct(*[F.col(c) for c in order])
+    local = chunked.withColumns({f"_l{c}": F.last(c, ignorenulls=True).over(earlier) for c in held})
+    ends = chunked.groupBy(CHUNK_COL).agg(
+        *[F.max_by(c, F.when(F.col(c).isNotNull(), place)).alias(f"_e{c}") for c in held]
+    )
+    before = Window.orderBy(CHUNK_COL).rowsBetween(Window.unboundedPreceding, -1)
+    # One row per chunk: the chunk count is bounded by the shuffle partitions.
+    carry = ends.select(CHUNK_COL, *[F.last(f"_e{c}", ignorenulls=True).over(before).alias(f"_c{c}") for c in held])
+    joined = local.join(F.broadcast(carry), CHUNK_COL, "left")
+    found = {out: F.coalesce(f"_l{c}", f"_c{c}") for out, c in zip(values, held, strict=True)}
+    return joined.select(*df.columns, *[value.alias(out) for out, value in found.items()])
+
+
+def position_in_order(
+    df: DataFrame, keys: Sequence[str], order: Sequence[str], out: str, n_chunks: int | None = None
+) -> DataFrame:
+    """Add ``out`` = 1, 2, 3, ... along ``order`` among the rows of the same
+    ``keys``; a hot key is numbered chunk by chunk."""
+    chunked = cut_in_order(df, order, n_chunks)
+    inside = Window.partitionBy(*keys, CHUNK_COL).orderBy(*[F.col(c) for c in order])
+    before = Window.partitionBy(*keys).orderBy(CHUNK_COL).rowsBetween(Window.unboundedPreceding, -1)
+    sizes = chunked.groupBy(*keys, CHUNK_COL).agg(F.count(F.lit(1)).alias("_n"))
+    carry = sizes.select(*keys, CHUNK_COL, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
+    joined = chunked.withColumn("_inside", F.row_number().over(inside)).join(carry, [*keys, CHUNK_COL])
+    return joined.select(*df.columns, (F.col("_before") + F.col("_inside")).alias(out))
+
+
 def _bucket_width(window_ms: int, delay_ms: int) -> int:
     return math.gcd(window_ms, window_ms + delay_ms)
 
@@ -157,10 +200,14 @@ def earliest_arrival_reaching(
     points = buckets.unionByName(
         wanted.withColumn("_first_key", F.lit(None).cast(buckets.schema["_first_key"].dataType))
     )
-    # One row per bucket of event time: bounded by the time span.
-    suffix = Window.orderBy(F.desc("_b")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    scanned = points.select("_b", F.min("_first_key").over(suffix).alias("_first_key"))
-    resolved = scanned.groupBy("_b").agg(F.min("_first_key").alias("_first_key"))
+    chunked = cut_in_order(points, ["_b"])
+    inside = Window.partitionBy(CHUNK_COL).orderBy(F.desc("_b")).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    after = Window.orderBy(F.desc(CHUNK_COL)).rowsBetween(Window.unboundedPreceding, -1)
+    ends = chunked.groupBy(CHUNK_COL).agg(F.min("_first_key").alias("_end"))
+    # One row per chunk: the chunk count is bounded by the shuffle partitions.
+    carry = F.broadcast(ends.select(CHUNK_COL, F.min("_end").over(after).alias("_later")))
+    scanned = chunked.withColumn("_inside", F.min("_first_key").over(inside)).join(carry, CHUNK_COL)
+    resolved = scanned.groupBy("_b").agg(F.min(F.least("_inside", "_later")).alias("_first_key"))
     return resolved.withColumnRenamed("_b", threshold_col)
 
 
@@ -235,20 +282,19 @@ def latest_version_asof(
     ``version`` must be a struct whose first field is the version time, so
     that the greatest struct is the latest version; later fields break ties
     at one instant. Versions at exactly the probe's time apply to it.
-    Neither side is broadcast; both are cut into the same quantile chunks of
-    time, scanned per chunk, and completed with a carry from earlier chunks.
+    Neither side is broadcast; both are cut into the same chunks of time, scanned per chunk, and completed with a carry from earlier chunks.
     """
     vtype = versions.select(version.alias("v")).schema["v"].dataType
-    p = probes.withColumn("_t", probe_time_us).withColumn("_kind", F.lit(1)).withColumn(
-        "_v", F.lit(None).cast(vtype)
+    # Many probes may share one instant; a hash deals them over chunks.
+    p = probes.withColumns(
+        {"_t": probe_time_us, "_kind": F.lit(1), "_deal": F.xxhash64(*probes.columns), "_v": F.lit(None).cast(vtype)}
     )
     v = versions.select(
-        version_time_us.alias("_t"), F.lit(0).alias("_kind"), version.alias("_v")
+        version_time_us.alias("_t"), F.lit(0).alias("_kind"), F.lit(0).cast("bigint").alias("_deal"), version.alias("_v")
     )
     for c in probes.columns:
         v = v.withColumn(c, F.lit(None).cast(probes.schema[c].dataType))
-    both = materialize(p.unionByName(v))
-    chunked = with_order_chunks(both, "_t", n_chunks)
+    chunked = cut_in_order(p.unionByName(v), ["_t", "_kind", "_deal"], n_chunks)
     upto = (
         Window.partitionBy(CHUNK_COL)
         .orderBy("_t", "_kind")
@@ -272,7 +318,6 @@ def neighbor_in_order(
     df: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
-    order_value: str | Column,
     value: Column,
     out: str,
     direction: str = "previous",
@@ -282,11 +327,10 @@ def neighbor_in_order(
     ``keys`` in ``order``; null at the start (or end) of each key.
 
     Equivalent to ``lag``/``lead`` over ``Window.partitionBy(keys)``, but a
-    hot key is split into quantile chunks of ``order_value`` (which must be
-    non-decreasing along ``order``); the first (last) row of each chunk takes
-    its neighbour from a scan over one row per key and chunk.
+    hot key is split into chunks along ``order``; the first (last) row of each
+    chunk takes its neighbour from a scan over one row per key and chunk.
     """
-    chunked = with_order_chunks(materialize(df.withColumn("_nv", value)), order_value, n_chunks)
+    chunked = cut_in_order(df.withColumn("_nv", value), order, n_chunks)
     w = Window.partitionBy(*keys, CHUNK_COL).orderBy(*[F.col(c) for c in order])
     step = F.lag("_nv") if direction == "previous" else F.lead("_nv")
     edge_flag = F.lag(F.lit(1)) if direction == "previous" else F.lead(F.lit(1))

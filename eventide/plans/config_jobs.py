@@ -128,6 +128,34 @@ SELECT record_id, payload, emitted_at, config FROM enriched
 """
 
 
+def record_config_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Every data record with the settings that changed since the record
+    before it (null when a setting was cleared), so that consumers can keep
+    their config current without full snapshots."""
+    records = read_table(spark, root, "data_records").select("record_id", "emitted_at")
+    changes = cfg.changes_between(records, "record_id", "emitted_at", _config(spark, root))
+    return records.join(changes, "record_id", "left")
+
+
+RECORD_CONFIG_CHANGES_SQL = """
+WITH u AS (SELECT DISTINCT * FROM config_updates),
+ranked AS (
+  SELECT d.record_id, u.name, u.value,
+         row_number() OVER (PARTITION BY d.record_id, u.name
+                            ORDER BY u.valid_from DESC, u.seq DESC, u.update_id DESC) AS rn
+  FROM data_records d JOIN u ON u.valid_from <= d.emitted_at),
+grid AS (
+  SELECT d.record_id, d.emitted_at, n.name, r.value
+  FROM data_records d CROSS JOIN (SELECT DISTINCT name FROM u) n
+  LEFT JOIN ranked r ON r.record_id = d.record_id AND r.name = n.name AND r.rn = 1),
+walked AS (SELECT *, lag(value) OVER (PARTITION BY name ORDER BY emitted_at, record_id) AS old FROM grid),
+maps AS (
+  SELECT record_id, map_from_entries(list(struct_pack(k := name, v := value))) AS changes
+  FROM walked WHERE value IS DISTINCT FROM old GROUP BY record_id)
+SELECT record_id, emitted_at, changes FROM data_records LEFT JOIN maps USING (record_id)
+"""
+
+
 def keyed_records(records: DataFrame) -> DataFrame:
     """Records with a valid integer payload and their bucket key."""
     return records.withColumn("bucket", bucket_key("payload")).where(F.col("bucket").isNotNull())
@@ -204,8 +232,7 @@ def enriched_window_sums(spark: SparkSession, root: str) -> DataFrame:
     multipliers = cfg.distinct_updates(_config(spark, root)).where(F.col("name") == MULTIPLIER)
     version = F.struct("valid_from", "seq", "update_id", "value")
     matched = latest_version_asof(
-        trades, F.col("ts_ms") * F.lit(1000), multipliers, epoch_us("valid_from"),
-        version, "_m",
+        trades, F.col("ts_ms"), multipliers, F.ceil(epoch_us("valid_from") / 1000).cast("bigint"), version, "_m"
     ).withColumn("multiplier", F.col("_m.value"))
     return matched.groupBy("country", window_start_ms("ts_ms", 10_000).alias("window_start_ms")).agg(
         exact_sum("trade").alias("trade_sum"),

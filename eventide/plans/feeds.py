@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from eventide.functions.time import epoch_us, millis_between, truncate_ts
 from eventide.operators.dedup import distinct_by_key
 from eventide.operators.keys import composite_key
-from eventide.operators.ordered import neighbor_in_order
+from eventide.operators.ordered import last_before, neighbor_in_order
 from eventide.operators.params import ConflictingParameter, profiles, resolve_profile, with_params
 from eventide.operators.process import connect, process
 from eventide.operators.sinks import write_each
@@ -68,7 +68,7 @@ def counter_gap_check(spark: SparkSession, root: str) -> DataFrame:
     counters = _counters(spark, root).withColumn("value", F.col("value").cast("bigint"))
     per_value = counters.groupBy("value").agg(F.count(F.lit(1)).alias("ids"))
     with_prev = neighbor_in_order(
-        per_value, [], ["value"], F.col("value"), F.col("value"), "prev"
+        per_value, [], ["value"], F.col("value"), "prev"
     )
     gaps = with_prev.where(F.col("value") - F.col("prev") > 1).select(
         F.lit("gap").alias("kind"),
@@ -145,12 +145,77 @@ FROM both_sides GROUP BY 1, 2
 """
 
 
+def connect_latest_values(spark: SparkSession, root: str) -> DataFrame:
+    """The connected feeds with each record beside the latest record of the
+    other side: counters with the last token, tokens with the last counter
+    value. Rows without a value are left out; counters come first at equal
+    times."""
+    counters = distinct_by_key(read_table(spark, root, "counter_values"), "seq_id").where("value is not null")
+    tokens = read_table(spark, root, "tokens").where("token is not null")
+    both = connect(
+        counters.select(F.col("seq_id").alias("id"), "emitted_at", F.col("value").alias("int_value")),
+        tokens.select(F.col("token_id").alias("id"), "emitted_at", F.col("token").alias("str_value")),
+    )
+    before = {"_int": F.col("int_value"), "_str": F.col("str_value")}
+    seen = last_before(both, ["emitted_at", "side", "id"], before)
+    return seen.select(
+        "side",
+        "id",
+        "emitted_at",
+        F.coalesce("int_value", "_int").alias("int_value"),
+        F.coalesce("str_value", "_str").alias("str_value"),
+    )
+
+
+CONNECT_LATEST_VALUES_SQL = """
+WITH both_sides AS (
+  SELECT 1 AS side, seq_id AS id, emitted_at, value AS int_value, NULL AS str_value
+  FROM (SELECT DISTINCT * FROM counter_values) WHERE value IS NOT NULL
+  UNION ALL SELECT 2, token_id, emitted_at, NULL, token FROM tokens WHERE token IS NOT NULL)
+SELECT side, id, emitted_at, last_value(int_value IGNORE NULLS) OVER w AS int_value,
+       last_value(str_value IGNORE NULLS) OVER w AS str_value
+FROM both_sides
+WINDOW w AS (ORDER BY emitted_at, side, id ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+"""
+
+
+def feed_silences(spark: SparkSession, root: str, limit_seconds: int = 300) -> DataFrame:
+    """Stretches in which a producer sent nothing for longer than the limit.
+
+    Every received row is a sign of life. A producer that is silent when the
+    table ends gets a last row with an open end.
+    """
+    events = read_table(spark, root, "trade_events").select("producer", "ingested_at")
+    end = F.lit(events.agg(F.max(epoch_us("ingested_at"))).first()[0])
+    arrivals = events.where("producer is not null").distinct()
+    following = neighbor_in_order(
+        arrivals, ["producer"], ["ingested_at", "producer"], F.col("ingested_at"), "silent_to", direction="next"
+    )
+    silent_us = F.coalesce(epoch_us("silent_to"), end) - epoch_us("ingested_at")
+    return following.where(silent_us > limit_seconds * 1_000_000).select(
+        "producer",
+        F.col("ingested_at").alias("silent_from"),
+        "silent_to",
+        F.floor(silent_us / 1000).cast("bigint").alias("silent_ms"),
+    )
+
+
+FEED_SILENCES_SQL = """
+WITH arrivals AS (SELECT DISTINCT producer, ingested_at FROM trade_events WHERE producer IS NOT NULL),
+following AS (
+  SELECT *, lead(ingested_at) OVER (PARTITION BY producer ORDER BY ingested_at) AS silent_to FROM arrivals),
+measured AS (
+  SELECT *, epoch_us(coalesce(silent_to, (SELECT max(ingested_at) FROM trade_events))) - epoch_us(ingested_at) AS us
+  FROM following)
+SELECT producer, ingested_at AS silent_from, silent_to, us // 1000 AS silent_ms FROM measured WHERE us > 300000000
+"""
+
+
 def tick_spacing(spark: SparkSession, root: str) -> DataFrame:
     """Milliseconds between consecutive ticks of each source instance."""
     ticks = read_table(spark, root, "ticks")
     prev = neighbor_in_order(
-        ticks, ["source_instance"], ["emitted_at", "tick_id"], epoch_us("emitted_at"),
-        F.col("emitted_at"), "_prev",
+        ticks, ["source_instance"], ["emitted_at", "tick_id"], F.col("emitted_at"), "_prev"
     )
     return prev.select(
         "tick_id", "source_instance", "emitted_at",

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from eventide.functions.time import epoch_us, truncate_ts, window_start_ms
+from eventide.functions.time import truncate_ts, window_start_ms
 from eventide.operators.dedup import valid_trades
 from eventide.operators.ordered import flag_late, materialize, running_max_before, window_close_arrivals
 from eventide.operators.params import resolve_profile, whole_seconds
@@ -32,9 +32,7 @@ def late_trade_flags(spark: SparkSession, root: str) -> DataFrame:
     """Every trade with the largest event time that arrived before it and
     whether its window had closed by then (20 s delay, 10 s windows)."""
     trades = _trades(spark, root)
-    scanned = running_max_before(
-        trades, ARRIVAL, epoch_us("ingested_at"), "ts_ms", "max_before_ms"
-    )
+    scanned = running_max_before(trades, ARRIVAL, "ts_ms", "max_before_ms")
     start = window_start_ms("ts_ms", WINDOW_MS)
     late = F.coalesce(
         F.col("max_before_ms") - F.lit(DELAY_MS) >= start + F.lit(WINDOW_MS), F.lit(False)

@@ -117,9 +117,11 @@ def daily_country_summary(spark: SparkSession, root: str) -> DataFrame:
     """Daily per-country trade summary labelled from the country dimension.
 
     Countries missing from the dimension keep their rows with null labels.
+    Trades whose event time is no calendar date are left out.
     """
     trades = valid_trades(read_table(spark, root, "trade_events"), extra=["producer"])
-    late = (epoch_us("ingested_at") - F.col("ts_ms") * 1000) > F.lit(LATE_ARRIVAL_MS * 1000)
+    trades = trades.where(utc_day_of_ms("ts_ms").isNotNull())
+    late = epoch_us("ingested_at") > (F.col("ts_ms").cast("decimal(20,0)") + LATE_ARRIVAL_MS) * 1000
     daily = trades.groupBy("country", utc_day_of_ms("ts_ms").alias("day")).agg(
         F.count(F.lit(1)).alias("trade_count"),
         exact_sum("trade").alias("trade_sum"),
@@ -234,11 +236,11 @@ def approx_arrival_lag_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_distinct_events(spark: SparkSession, root: str) -> DataFrame:
     """Raw rows and estimated distinct events per country and UTC day,
-    without deduplicating first."""
+    without deduplicating first. Event times that are no date are left out."""
     events = read_table(spark, root, "trade_events").where(
         F.col("country").isNotNull() & F.col("ts_ms").isNotNull()
     )
-    dated = events.withColumn("day", utc_day_of_ms("ts_ms"))
+    dated = events.withColumn("day", utc_day_of_ms("ts_ms")).where("day is not null")
     return approx_distinct(dated, ["country", "day"], "event_id", rsd=0.01).select(
         "country", "day", "raw_rows", "distinct_events"
     )

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.operators.dedup import first_arrivals, rejected_trades, valid_trades
-from eventide.operators.windows import arrival_window_sum, window_apply, window_sum
+from eventide.operators.windows import arrival_window_sum, far_from_median, window_apply, window_process, window_sum
 from eventide.plans.oracle import TRADES_CTE, floor_expr
 from eventide.sources.tables import read_table
 
@@ -93,3 +93,29 @@ FROM trades GROUP BY 1, 2
 def write_processing_time_window_sums(spark: SparkSession, root: str, out: str) -> None:
     """Write the arrival-time window result table to ``out``."""
     processing_time_window_sums(spark, root).write.mode("overwrite").parquet(out)
+
+
+def window_trade_outliers(spark: SparkSession, root: str, window_seconds: int = 3600, factor: int = 10) -> DataFrame:
+    """Trades far from the median of their country's one-hour window, found
+    by a function that sees each window as a whole."""
+    trades = valid_trades(read_table(spark, root, "trade_events")).select("event_id", "country", "trade", "ts_ms")
+    schema = (
+        "event_id bigint, country int, window_start_ms bigint, trade bigint, window_median double, window_mad double"
+    )
+    return window_process(trades, far_from_median(factor), schema, width_ms=window_seconds * 1000)
+
+
+WINDOW_TRADE_OUTLIERS_SQL = f"""
+WITH {TRADES_CTE},
+w AS (SELECT event_id, country, CAST(trade AS HUGEINT) AS trade, {floor_expr('ts_ms', 3600000)} AS window_start_ms FROM trades),
+m AS (
+  SELECT country, window_start_ms, list_sort(list(trade)) AS v FROM w GROUP BY ALL),
+med AS (SELECT country, window_start_ms, v[(len(v) + 1) // 2] + v[len(v) // 2 + 1] AS twice FROM m),
+d AS (SELECT w.*, med.twice, abs(2 * w.trade - med.twice) AS far FROM w JOIN med USING (country, window_start_ms)),
+s AS (
+  SELECT country, window_start_ms, f[(len(f) + 1) // 2] + f[len(f) // 2 + 1] AS fourfold
+  FROM (SELECT country, window_start_ms, list_sort(list(far)) AS f FROM d GROUP BY ALL))
+SELECT event_id, country, window_start_ms, CAST(trade AS BIGINT) AS trade,
+       CAST(twice AS DOUBLE) / 2 AS window_median, CAST(fourfold AS DOUBLE) / 4 AS window_mad
+FROM d JOIN s USING (country, window_start_ms) WHERE 2 * far > 10 * fourfold
+"""

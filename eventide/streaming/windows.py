@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from eventide.functions.time import epoch_us, floor_to
+from eventide.functions.time import floor_to
 from eventide.operators.ordered import running_max_before
 from eventide.operators.windows import exact_sum
 from eventide.session import path_exists
@@ -58,7 +58,7 @@ def window_batch_processor(
             F.col("country").isNotNull() & F.col("trade").isNotNull() & F.col("ts_ms").isNotNull()
         )
         scanned = running_max_before(
-            trades, ["ingested_at", "event_id"], epoch_us("ingested_at"), "ts_ms", "_local_before"
+            trades, ["ingested_at", "event_id"], "ts_ms", "_local_before"
         )
         before = F.greatest(F.col("_local_before"), F.lit(prev_max).cast("bigint"))
         start = floor_to("ts_ms", window_ms)

@@ -30,7 +30,7 @@ def test_running_max_before_matches_brute_force(spark, rows, chunks):
     got = {
         r.event_id: r.m
         for r in running_max_before(
-            df, ["ingested_at", "event_id"], F.unix_micros("ingested_at"), "ts_ms", "m", chunks
+            df, ["ingested_at", "event_id"], "ts_ms", "m", chunks
         ).collect()
     }
     order = sorted(data, key=lambda r: (r[1], r[0]))
@@ -89,7 +89,7 @@ def test_latest_version_asof_matches_brute_force(spark, probes, versions, chunks
 )
 def test_neighbor_in_order_matches_brute_force(spark, rows, chunks, direction):
     df = spark.createDataFrame([(i, k, t) for i, (k, t) in enumerate(rows)], "rid bigint, k string, t bigint")
-    out = neighbor_in_order(df, ["k"], ["t", "rid"], F.col("t"), F.col("rid"), "n", direction, chunks)
+    out = neighbor_in_order(df, ["k"], ["t", "rid"], F.col("rid"), "n", direction, chunks)
     got = {r.rid: r.n for r in out.collect()}
     want = {}
     for key in {k for k, _ in rows}:
@@ -103,11 +103,11 @@ def test_neighbor_in_order_matches_brute_force(spark, rows, chunks, direction):
 def test_empty_and_all_null_order_values(spark):
     schema = "event_id bigint, ingested_at timestamp, ts_ms bigint"
     empty = spark.createDataFrame([], schema)
-    assert running_max_before(empty, ["ingested_at", "event_id"], F.unix_micros("ingested_at"), "ts_ms", "m", 4).count() == 0
+    assert running_max_before(empty, ["ingested_at", "event_id"], "ts_ms", "m", 4).count() == 0
     assert flag_late(empty).count() == 0
     nulls = spark.createDataFrame([(1, None, 5), (2, None, 7)], schema)
     got = {
         r.event_id: r.m
-        for r in running_max_before(nulls, ["ingested_at", "event_id"], F.unix_micros("ingested_at"), "ts_ms", "m", 4).collect()
+        for r in running_max_before(nulls, ["ingested_at", "event_id"], "ts_ms", "m", 4).collect()
     }
     assert got == {1: None, 2: 5}
