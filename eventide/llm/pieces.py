@@ -13,7 +13,7 @@ one byte through the trie, so no Python runs per character or per word.
 from __future__ import annotations
 
 import os
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +21,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
 from eventide.llm.arrow_text import map_arrow, text_chunks
+from eventide.session import ship_package
 
+DECODE_IDS = 1 << 18
 MARK = "▁".encode()
 _MARKED = np.frombuffer(MARK, np.uint8)
 
@@ -219,9 +221,21 @@ class PieceCodec:
         return pa.LargeListArray.from_arrays(pa.array(bounds), pa.array(flat.astype(np.int32)))
 
     def decode(self, ids: pa.Array) -> pa.Array:
-        """The text of every id list: what was encoded, exactly."""
-        ids = ids.cast(pa.large_list(pa.int64()))
-        flat = np.asarray(ids.flatten())
+        """The text of every id list: what was encoded, exactly.
+
+        Works through runs of about ``DECODE_IDS`` ids (or one longer list).
+        """
+        ends = np.cumsum(np.asarray(pc.fill_null(pc.list_value_length(ids), 0)), dtype=np.int64)
+        texts, at = [pa.array([], pa.large_string())], 0
+        while at < len(ids):
+            done = ends[at - 1] if at else 0
+            end = max(at + 1, int(np.searchsorted(ends, done + DECODE_IDS, "right")))
+            texts.append(self._decode(ids.slice(at, end - at)))
+            at = end
+        return pa.concat_arrays(texts)
+
+    def _decode(self, ids: pa.Array) -> pa.Array:
+        flat = np.asarray(ids.flatten()).astype(np.int64)
         counts = np.asarray(pc.fill_null(pc.list_value_length(ids), 0))
         sizes = self.lengths[flat]
         total = np.concatenate([[0], np.cumsum(sizes)])
@@ -238,19 +252,31 @@ def default_model() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
 
-def encode_pieces(docs: DataFrame, codec: PieceCodec) -> DataFrame:
+def encode_pieces(docs: DataFrame, codec: PieceCodec, decode: bool = False) -> DataFrame:
     """``docs`` with ``pieces`` (ids) and ``n_pieces``; columns of these names
-    are replaced. Null and empty texts have no pieces."""
-    docs = docs.select(*[c for c in docs.columns if c not in ("pieces", "n_pieces")])
+    are replaced. Null and empty texts have no pieces. With ``decode`` also
+    ``decoded``, the text that the pieces stand for.
+
+    Batches are cut into runs of a few megabytes of text, so memory doesn't
+    depend on how many rows a batch has; one longer text is a run by itself.
+    """
+    added = ["pieces", "n_pieces", *(["decoded"] if decode else [])]
+    docs = docs.select(*[c for c in docs.columns if c not in added])
     shared = docs.sparkSession.sparkContext.broadcast(codec)
     place = docs.columns.index("text")
 
-    def encode(batch: pa.RecordBatch) -> pa.RecordBatch:
-        ids = shared.value.encode(batch.column(place)).cast(pa.list_(pa.int32()))
-        size = pc.list_value_length(ids)
-        return pa.RecordBatch.from_arrays([*batch.columns, ids, size], [*batch.schema.names, "pieces", "n_pieces"])
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for a, b, data, offsets in text_chunks(batch.column(place)):
+                ids = shared.value._encode(data, offsets).cast(pa.list_(pa.int32()))
+                columns = [*batch.slice(a, b - a).columns, ids, pc.list_value_length(ids)]
+                if decode:
+                    columns.append(shared.value.decode(ids).cast(pa.string()))
+                yield pa.RecordBatch.from_arrays(columns, [*batch.schema.names, *added])
 
-    return map_arrow(docs, encode, _with(docs, "pieces array<int>, n_pieces int"))
+    ship_package(docs.sparkSession)
+    more = "pieces array<int>, n_pieces int" + (", decoded string" if decode else "")
+    return docs.mapInArrow(encode, _with(docs, more))
 
 
 def decode_pieces(docs: DataFrame, codec: PieceCodec) -> DataFrame:
@@ -276,4 +302,4 @@ def document_pieces(spark: SparkSession, root: str, model: str | None = None) ->
     """Every document as pieces, and the text decoded from them."""
     codec = PieceCodec.from_file(model or default_model())
     docs = spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "text")
-    return decode_pieces(encode_pieces(docs, codec).drop("text"), codec)
+    return encode_pieces(docs, codec, decode=True).drop("text")

@@ -71,7 +71,7 @@ def best_path(word: bytes, scores: dict[bytes, float], unknown: float) -> float:
     return best[len(word)]
 
 
-def test_pieces_are_the_likeliest_and_decode_exactly():
+def test_pieces_are_the_likeliest_and_decode_exactly(monkeypatch):
     rng = random.Random(8)
     texts = ["".join(rng.choices("abcé", k=rng.randint(1, 5))) for _ in range(40)]
     vocabulary = sorted({*texts, *("▁" + t for t in texts[:20]), "a", "b", "▁"})
@@ -81,6 +81,8 @@ def test_pieces_are_the_likeliest_and_decode_exactly():
     words = ["".join(rng.choices("abcé日🎉", k=rng.randint(1, 12))) for _ in range(200)]
     encoded = codec.encode(pa.array(words))
     assert codec.decode(encoded).to_pylist() == words
+    monkeypatch.setattr(pieces, "DECODE_IDS", 7)
+    assert codec.decode(encoded.slice(3)).to_pylist() == words[3:]
     for word, ids in zip(words, encoded.to_pylist(), strict=True):
         total, raw = sum(codec.scores[i] for i in ids if i >= 256), bytes(i for i in ids if i < 256)
         total += codec.byte_score * len(raw.decode())
@@ -95,6 +97,9 @@ def test_documents_round_trip(spark):
     found = pieces.decode_pieces(pieces.encode_pieces(docs, codec), codec).orderBy("doc_id").collect()
     assert [r["decoded"] for r in found] == [t or "" for t in texts]
     assert [r["n_pieces"] for r in found[:2]] == [0, 0]
+    both = pieces.encode_pieces(docs, codec, decode=True).orderBy("doc_id").collect()
+    assert [tuple(r) for r in both] == [tuple(r) for r in found]
+    assert pieces.encode_pieces(docs.limit(0), codec, decode=True).count() == 0
 
 
 def arc(version: str, records: list[tuple[str, str, bytes]]) -> bytes:
