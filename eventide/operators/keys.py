@@ -42,6 +42,32 @@ def redistribute(df: DataFrame, n: int, *keys: str) -> DataFrame:
     return df.repartition(n, *keys) if keys else df.repartition(n)
 
 
+def pack_keys(df: DataFrame, key: str, n: int) -> DataFrame:
+    """Add ``writer`` (0 to n - 1): whole keys packed so that the rows are
+    shared about evenly, the largest keys first and each to the writer with
+    the fewest rows so far. The fullest writer then holds at most 4/3 of what
+    the best packing would give it.
+
+    Keys with under 1/64 of a writer's share are packed in groups, dealt by
+    hash, so at most 128 sizes per writer are seen by the driver.
+    """
+    groups = 64 * n
+    own, group = F.xxhash64(key), F.pmod(F.xxhash64(key), F.lit(groups))
+    sizes = df.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
+    total = sizes.agg(F.sum("_rows")).first()[0] or 0
+    packed = F.when(F.col("_rows") * groups >= total, own).otherwise(group).alias("_pack")
+    packs = sizes.groupBy(packed).agg(F.sum("_rows").alias("n")).orderBy(F.desc("n"), "_pack").collect()
+    loads, placed = [0] * n, []
+    for r in packs:
+        writer = loads.index(min(loads))
+        loads[writer] += r["n"]
+        placed.append((r["_pack"], writer))
+    places = df.sparkSession.createDataFrame(placed, "_pack long, _writer int")
+    large = F.broadcast(places.select(F.col("_pack").alias("_own"), F.col("_writer").alias("_alone")))
+    dealt = df.withColumns({"_own": own, "_pack": group}).join(large, "_own", "left").join(F.broadcast(places), "_pack", "left")
+    return dealt.select(*df.columns, F.coalesce("_alone", "_writer").alias("writer"))
+
+
 def partition_profile(df: DataFrame, key: str, n: int) -> DataFrame:
     """Which of ``n`` hash partitions holds each key, and its row count.
 

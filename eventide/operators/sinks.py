@@ -1,4 +1,4 @@
-"""Sinks: named table writes, parallel writers with setup, and upserts.
+"""Sinks: parallel writers with setup, and writers that share keys evenly.
 
 Writers may be retried (a lost executor, a replayed micro-batch), so every
 sink here is idempotent: a retried task or batch rewrites the same output
@@ -11,25 +11,20 @@ import json
 from collections.abc import Callable, Iterator, Sequence
 from typing import Any
 
-from pyspark.sql import DataFrame, Row
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from eventide.operators.keys import pack_keys
 from eventide.session import ship_package
 
 
-def write(df: DataFrame, path: str, fmt: str = "parquet", partition_by: list[str] | None = None) -> None:
-    """Write a result table, replacing an earlier run's output."""
-    writer = df.write.mode("overwrite").format(fmt)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.save(path)
-
-
 def write_each(
     df: DataFrame,
     path: str,
     writers: int,
     setup: Callable[[], Any] | None = None,
-    render: Callable[[Row, Any], dict] | None = None,
+    render: Callable[[dict, Any], dict] | None = None,
     batch_id: int = 0,
     keys: Sequence[str] = (),
 ) -> None:
@@ -43,11 +38,25 @@ def write_each(
     """
     ship_package(df.sparkSession)
 
-    def run(rows: Iterator[Row]) -> Iterator[tuple[str]]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         context = setup() if setup else None
-        for row in rows:
-            record = render(row, context) if render else row.asDict()
-            yield (json.dumps(record, default=str, ensure_ascii=False),)
+        for batch in batches:
+            records = batch.to_pylist()
+            if render:
+                records = [render(record, context) for record in records]
+            written = [json.dumps(record, default=str, ensure_ascii=False) for record in records]
+            yield pa.RecordBatch.from_arrays([pa.array(written, pa.string())], ["value"])
+
+    lines = df.repartition(writers, *keys).mapInArrow(run, "value string")
+    lines.write.mode("overwrite").text(f"{path}/batch={batch_id}")
 
-    lines = df.repartition(writers, *keys).rdd.mapPartitions(run)
-    df.sparkSession.createDataFrame(lines, "value string").write.mode("overwrite").text(f"{path}/batch={batch_id}")
+
+def write_balanced(df: DataFrame, path: str, key: str, writers: int) -> None:
+    """Write ``df`` through ``writers`` tasks that share the rows evenly,
+    although all rows of a ``key`` go through one of them.
+
+    Adds the partition column ``writer``. Spark's committer publishes all
+    files together: a failed run leaves no row, a retried task none twice.
+    """
+    packed = pack_keys(df, key, writers)
+    packed.repartitionById(writers, F.col("writer")).write.mode("overwrite").partitionBy("writer").parquet(path)

@@ -231,6 +231,19 @@ FROM ticks
 """
 
 
+def tick_silences(spark: SparkSession, root: str, limit_seconds: int = 86_400, delay_seconds: int = 1) -> DataFrame:
+    """Source instances that sent no tick for longer than the limit, with
+    their last tick before it: the batch statement of what the live watch
+    reports. Time runs up to the largest tick less the delay."""
+    ticks = read_table(spark, root, "ticks").select("source_instance", F.unix_millis("emitted_at").alias("last_tick_ms")).distinct()
+    end = F.lit(ticks.agg(F.max("last_tick_ms")).first()[0]) - delay_seconds * 1000
+    following = neighbor_in_order(
+        ticks, ["source_instance"], ["last_tick_ms", "source_instance"], F.col("last_tick_ms"), "_next", direction="next"
+    )
+    silent = F.coalesce("_next", end) - F.col("last_tick_ms") > limit_seconds * 1000
+    return following.where(silent).select("source_instance", "last_tick_ms")
+
+
 def job_param_profiles(spark: SparkSession, root: str) -> DataFrame:
     """Each parameter profile as one immutable map, with conflicting names."""
     return profiles(read_table(spark, root, "job_params")).select("profile", "params", "conflicts")
@@ -294,8 +307,8 @@ def param_profile_switch(spark: SparkSession, root: str, writers: int = 4) -> Da
             seen = pd.Series([context.get("env")] * len(batch), dtype="object")
             return pd.DataFrame({"result": TICK_RESULT, "source_env": batch["source_env"], "transform_env": seen})
 
-        def render(row, context: dict) -> dict:
-            return row.asDict() | {"sink_env": context.get("env")}
+        def render(row: dict, context: dict) -> dict:
+            return row | {"sink_env": context.get("env")}
 
         ticks = with_params(read_table(spark, root, "ticks").select("tick_id"), {"source_env": env})
         mapped = process(ticks, transform, "result int, source_env string, transform_env string", setup=lambda p=params: p)

@@ -10,15 +10,36 @@ from eventide.functions.keys import magnitude
 from eventide.functions.time import epoch_us, truncate_ts, utc_day_of_ms, window_start_ms
 from eventide.operators.dedup import first_arrival_rows, first_arrivals, valid_trades
 from eventide.operators.keys import key_skew, partition_profile as profile_partitions, top_n_per_group
+from eventide.operators.ordered import materialize
 from eventide.operators.quality import quarantine
+from eventide.operators.sinks import write_balanced
 from eventide.operators.sketches import approx_distinct, approx_quantiles, heavy_hitters
 from eventide.operators.windows import exact_sum
 from eventide.plans.oracle import TRADES_CTE, floor_expr
+from eventide.session import scratch_path
 from eventide.sources.tables import read_table
 
 TRADE_COLUMNS = ["event_id", "country", "trade", "ts_ms", "ingested_at", "producer", "memo"]
 
 
+def balanced_trade_export(spark: SparkSession, root: str, writers: int = 4) -> DataFrame:
+    """Export all trades through writers that share them evenly, each country
+    through one writer, and report what the published files hold."""
+    out = scratch_path(spark, "trade-export")
+    write_balanced_trades(spark, root, out, writers)
+    written = spark.read.schema("event_id bigint, country int, trade bigint, ts_ms bigint, writer int").parquet(out)
+    return written.groupBy("country", "writer").agg(
+        F.count(F.lit(1)).alias("trade_count"), exact_sum("trade").alias("trade_sum")
+    )
+
+
+def write_balanced_trades(spark: SparkSession, root: str, out: str, writers: int = 4) -> None:
+    """Write every trade with its id, country, amount and event time to
+    ``out``, all files at once or none."""
+    trades = valid_trades(read_table(spark, root, "trade_events")).select("event_id", "country", "trade", "ts_ms")
+    write_balanced(materialize(trades), out, "country", writers)
+
+
 def trade_dedup(spark: SparkSession, root: str) -> DataFrame:
     """One row per event id, invalid rows included: the first arrival's
     columns unchanged plus the number of copies received."""

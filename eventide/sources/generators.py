@@ -4,6 +4,11 @@ Each generator is a projection of a row index ``i`` from ``spark.range``:
 the value and its timestamp are functions of ``i`` (and a seed), so the
 output is the same at any partition count and every partition generates
 its own rows. Pseudo-random choices hash ``(seed, i, ...)`` with xxhash64.
+
+With ``live=k`` a generator is a stream instead, which emits k indices per
+micro-batch. Its offsets are positions in the index, so a query that restarts
+from its checkpoint goes on where it stopped, and a repeated micro-batch holds
+the same rows.
 """
 
 from __future__ import annotations
@@ -23,28 +28,39 @@ def _ts(origin_us: int, i: Column, step_us: int) -> Column:
     return F.timestamp_micros(F.lit(origin_us) + i * F.lit(step_us))
 
 
-def counter(spark: SparkSession, n: int, origin_us: int, period_ms: int, partitions: int | None = None) -> DataFrame:
+def _index(spark: SparkSession, n: int, partitions: int | None, live: int | None) -> DataFrame:
+    """The row indices 0 to n - 1 as ``id``, as a table or as a stream."""
+    if live is None:
+        return spark.range(0, n, 1, partitions)
+    # The start is fixed, since a restarted query must find the same clock.
+    source = spark.readStream.format("rate-micro-batch").options(rowsPerBatch=live, startTimestamp=0)
+    if partitions:
+        source = source.option("numPartitions", partitions)
+    return source.load().select(F.col("value").alias("id")).where(F.col("id") < n)
+
+
+def counter(spark: SparkSession, n: int, origin_us: int, period_ms: int, partitions: int | None = None, live: int | None = None) -> DataFrame:
     """Integers 0, 1, 2, ... one every ``period_ms``."""
     i = F.col("id")
-    return spark.range(0, n, 1, partitions).select(
+    return _index(spark, n, partitions, live).select(
         i.cast("int").alias("value"), _ts(origin_us, i, period_ms * 1000).alias("ts")
     )
 
 
-def numeric_strings(spark: SparkSession, n: int, origin_us: int, start: int = 100_000, partitions: int | None = None) -> DataFrame:
+def numeric_strings(spark: SparkSession, n: int, origin_us: int, start: int = 100_000, partitions: int | None = None, live: int | None = None) -> DataFrame:
     """Decimal strings "100000", "100001", ... one per second."""
     i = F.col("id")
-    return spark.range(0, n, 1, partitions).select(
+    return _index(spark, n, partitions, live).select(
         i.alias("i"),
         (i + F.lit(start)).cast("string").alias("value"),
         _ts(origin_us, i, US_PER_SECOND).alias("ts"),
     )
 
 
-def config_feed(spark: SparkSession, n: int, origin_us: int, name: str = "config", partitions: int | None = None) -> DataFrame:
+def config_feed(spark: SparkSession, n: int, origin_us: int, name: str = "config", partitions: int | None = None, live: int | None = None) -> DataFrame:
     """Config versions 0, 5, 10, ... one every five seconds."""
     i = F.col("id")
-    return spark.range(0, n, 1, partitions).select(
+    return _index(spark, n, partitions, live).select(
         i.alias("seq"),
         F.lit(name).alias("name"),
         (i * F.lit(5)).alias("value"),
@@ -52,12 +68,12 @@ def config_feed(spark: SparkSession, n: int, origin_us: int, name: str = "config
     )
 
 
-def ticks(spark: SparkSession, n: int, origin_us: int, period_s: int = 5, partitions: int | None = None) -> DataFrame:
+def ticks(spark: SparkSession, n: int, origin_us: int, period_s: int = 5, partitions: int | None = None, live: int | None = None) -> DataFrame:
     """Clock ticks every ``period_s`` seconds carrying their epoch
     milliseconds as text."""
     i = F.col("id")
     ts = _ts(origin_us, i, period_s * US_PER_SECOND)
-    return spark.range(0, n, 1, partitions).select(
+    return _index(spark, n, partitions, live).select(
         i.alias("i"), ts.alias("ts"), F.unix_millis(ts).cast("string").alias("tick")
     )
 
@@ -71,6 +87,7 @@ def random_strings(
     length: int = 4,
     period_s: int = 3,
     partitions: int | None = None,
+    live: int | None = None,
 ) -> DataFrame:
     """Reproducible random strings of ``length`` characters from
     ``alphabet``, each character chosen by hashing (seed, i, position)."""
@@ -82,7 +99,7 @@ def random_strings(
         F.element_at(chars, (F.pmod(F.xxhash64(F.lit(seed), i, F.lit(pos)), F.lit(len(alphabet))) + 1).cast("int"))
         for pos in range(length)
     ]
-    return spark.range(0, n, 1, partitions).select(
+    return _index(spark, n, partitions, live).select(
         i.alias("i"), F.concat(*picks).alias("value"), _ts(origin_us, i, period_s * US_PER_SECOND).alias("ts")
     )
 
@@ -96,7 +113,8 @@ CYCLE_MS = 10_000
 
 
 def trades(
-    spark: SparkSession, n_cycles: int, origin_ms: int, seed: int = 0, variant: str = "event", partitions: int | None = None
+    spark: SparkSession, n_cycles: int, origin_ms: int, seed: int = 0, variant: str = "event", partitions: int | None = None,
+    live: int | None = None,
 ) -> DataFrame:
     """Cyclic trade feed: per 10-second cycle one power of ten ``10^k``
     (k in 0..9, drawn from (seed, cycle)) and one trade per slot."""
@@ -114,7 +132,7 @@ def trades(
     cycle = F.col("id")
     k = F.pmod(F.xxhash64(F.lit(seed), cycle), F.lit(10))
     power = F.pow(F.lit(10), k).cast("bigint")
-    per_cycle = spark.range(0, n_cycles, 1, partitions).select(
+    per_cycle = _index(spark, n_cycles, partitions, live).select(
         cycle.alias("cycle"), power.alias("_p"), F.explode(slot_array).alias("_s")
     )
     return per_cycle.select(

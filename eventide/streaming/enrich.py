@@ -37,7 +37,8 @@ def live_config(records: DataFrame, config: DataFrame, prepared=None) -> DataFra
     return records.join(maps, "record_id", "left")
 
 
-def _read_config(spark: SparkSession, path: str) -> DataFrame | None:
+def read_config(spark: SparkSession, path: str) -> DataFrame | None:
+    """The config updates whose files exist now; None without any."""
     if not path_exists(spark, path):
         return None
     config = spark.read.schema(SCHEMAS["config_updates"]).parquet(path)
@@ -68,7 +69,7 @@ def start_broadcast_enrich_stream(
     def enrich(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            config = _read_config(spark, config_source)
+            config = read_config(spark, config_source)
             if config is None or config.isEmpty():
                 out = batch.withColumn("config", F.lit(None).cast("map<string,bigint>"))
             else:

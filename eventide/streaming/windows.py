@@ -23,7 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from eventide.functions.time import floor_to
 from eventide.operators.ordered import running_max_before
-from eventide.operators.windows import exact_sum
+from eventide.operators.windows import exact_sum, tumble, with_event_time, with_watermark
 from eventide.session import path_exists
 from eventide.sources.tables import read_stream
 from eventide.streaming.dedup import first_arrival_state, new_first_arrivals
@@ -179,27 +179,31 @@ def start_native_window_stream(
     Rows are not deduplicated here.
     """
     spark = stream_session(spark, state_partitions)
-    from eventide.operators.windows import tumble, with_event_time, with_watermark
-
     stream = read_stream(spark, source, "trade_events", max_files_per_trigger).where(
         F.col("country").isNotNull() & F.col("trade").isNotNull() & F.col("ts_ms").isNotNull()
     )
-    timed = with_watermark(with_event_time(stream, "ts_ms"), "event_time", delay_seconds)
+    writer = (
+        native_window_sums(stream, width_seconds, delay_seconds)
+        .writeStream.queryName(name)
+        .format("parquet")
+        .outputMode("append")
+        .option("checkpointLocation", checkpoint)
+    )
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 second")
+    return writer.start(sink)
+
+
+def native_window_sums(trades: DataFrame, width_seconds: int = 10, delay_seconds: int = 20) -> DataFrame:
+    """Window sums of a stream of trades (``country``, ``trade``, ``ts_ms``)
+    that close under Spark's own watermark."""
+    timed = with_watermark(with_event_time(trades, "ts_ms"), "event_time", delay_seconds)
     sums = tumble(timed, ["country"], "event_time", width_seconds).agg(
         exact_sum("trade").alias("trade_sum"), F.count(F.lit(1)).alias("trade_count")
     )
-    out = sums.select(
+    return sums.select(
         "country",
         F.unix_millis(F.col("window.start")).alias("window_start_ms"),
         F.unix_millis(F.col("window.end")).alias("window_end_ms"),
         "trade_sum",
         "trade_count",
     )
-    writer = (
-        out.writeStream.queryName(name)
-        .format("parquet")
-        .outputMode("append")
-        .option("checkpointLocation", checkpoint)
-    )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 second")
-    return writer.start(sink)
