@@ -11,9 +11,9 @@ A query walks the graph greedily: of the nearest vectors found so far, those
 not yet visited are replaced by their neighbours until the nearest ones have
 all been visited. Distances of the walk are exact.
 
-The larger the table, the more nodes a walk has to keep. So some queries are
-also compared with all vectors, and the walks go on with twice the nodes until
-they find ``RECALL`` of the nearest vectors of those queries.
+The nodes that a walk keeps are fixed, so what a query compares hardly grows
+with the table. ``recall`` tells how much of the truth the walks find, by
+comparing some queries with all vectors.
 
 Equal vectors are one node of the graph, so repeated rows cost nothing.
 """
@@ -31,13 +31,13 @@ from eventide.llm.arrow_text import group_starts, whole_groups
 from eventide.operators.ordered import materialize
 from eventide.session import ship_package
 
-LINKS = 24
+LINKS = 40
 BLOCK = 300
 DEALS = 3
 PASSES = 8
 OFFERS = 3
-BEAM = 120
-RECALL = 0.95
+BEAM = 100
+STEP = 25
 SAMPLE = 200
 
 
@@ -137,6 +137,9 @@ def build_graph(nodes: DataFrame, links: int = LINKS, passes: int = PASSES) -> D
         known = known.where(F.col("_n") <= links).drop("_n")
         gathered = graph.select(F.col("node").alias("pivot"), F.col("near").alias("node"), "fresh").unionByName(known)
         gathered = gathered.groupBy("pivot", "node").agg(F.max("fresh").alias("fresh"))
+        # Those who met before have nothing new to learn from each other.
+        some_fresh = F.max("fresh").over(Window.partitionBy("pivot"))
+        gathered = gathered.withColumn("_any", some_fresh).where("_any").drop("_any")
         worst = graph.groupBy("node").agg(F.max("distance").alias("worst"), F.count("*").alias("n"))
         worst = worst.select("node", F.when(F.col("n") < links, float("inf")).otherwise(F.col("worst")).cast("float").alias("worst"))
         offers = (
@@ -155,19 +158,27 @@ def build_graph(nodes: DataFrame, links: int = LINKS, passes: int = PASSES) -> D
     return graph.select("node", "near", "distance")
 
 
-def surroundings(graph: DataFrame) -> DataFrame:
-    """The nodes ``around`` every node, by links of either direction."""
-    both_ways = graph.select("node", "near").unionByName(graph.select(F.col("near").alias("node"), F.col("node").alias("near")))
-    back = Window.partitionBy("node").orderBy(F.xxhash64("near"))
-    around = both_ways.distinct().withColumn("_n", F.row_number().over(back)).where(F.col("_n") <= 4 * LINKS)
-    return materialize(around.groupBy("node").agg(F.collect_list("near").alias("around")))
+def surroundings(nodes: DataFrame, graph: DataFrame) -> DataFrame:
+    """The nodes ``around`` every node: its links, as many of those that link
+    to it, nearest first, and a few by chance, through which a walk leaves a
+    group that is linked with itself only."""
+    rank = Window.partitionBy("near").orderBy("distance", "node")
+    back = graph.withColumn("_n", F.row_number().over(rank)).where(F.col("_n") <= LINKS)
+    blocks = max(1, nodes.count() // BLOCK)
+    chance = []
+    for deal in range(DEALS):
+        ring = Window.partitionBy(F.pmod(F.xxhash64("node", F.lit(-1 - deal)), F.lit(blocks))).orderBy(F.xxhash64("node", F.lit(deal)), "node")
+        chance.append(nodes.select("node", F.lead("node").over(ring).alias("near")).where("near is not null"))
+    around = graph.select("node", "near").unionByName(back.select(F.col("near").alias("node"), F.col("node").alias("near")))
+    for links in chance:
+        around = around.unionByName(links).unionByName(links.select(F.col("near").alias("node"), F.col("node").alias("near")))
+    return materialize(around.groupBy("node").agg(F.collect_set("near").alias("around")))
 
 
 def search_graph(nodes: DataFrame, around: DataFrame, queries: DataFrame, beam: int = BEAM) -> DataFrame:
     """The ``beam`` nearest nodes that a greedy walk finds for every query
     (``query``, ``vector`` and ``start``, an array of nodes to start from):
     ``query``, ``node`` and ``distance`` (Euclidean, in double precision)."""
-    step = -(-beam // 3)
     asked = queries.select("query", F.col("vector").alias("asked"))
     square = F.zip_with("asked", "vector", lambda a, b: (a.cast("double") - b) * (a.cast("double") - b))
     distance = F.sqrt(F.aggregate(square, F.lit(0.0), lambda s, x: s + x))
@@ -180,7 +191,7 @@ def search_graph(nodes: DataFrame, around: DataFrame, queries: DataFrame, beam:
     found = materialize(measured(queries.select("query", F.explode("start").alias("node")).distinct()))
     while True:
         unvisited = Window.partitionBy("query", "visited").orderBy("distance", "node")
-        marked = found.withColumn("_next", ~F.col("visited") & (F.row_number().over(unvisited) <= step))
+        marked = found.withColumn("_next", ~F.col("visited") & (F.row_number().over(unvisited) <= STEP))
         following = marked.where("_next").join(around, "node").select("query", F.explode("around").alias("node")).distinct()
         new = measured(following.join(found.select("query", "node"), ["query", "node"], "left_anti"))
         seen = marked.select("query", "node", "distance", (F.col("visited") | F.col("_next")).alias("visited"))
@@ -217,25 +228,15 @@ def nearest_distances(nodes: DataFrame, queries: DataFrame, k: int) -> DataFrame
     return materialize(found.groupBy("query").agg(F.max("distance").alias("reach"), F.count("*").alias("n")))
 
 
-def share_found(near: DataFrame, known: DataFrame) -> float:
-    """Share of the nearest nodes of the queries in ``known`` that ``near`` has."""
+def recall(near: DataFrame, nodes: DataFrame, queries: DataFrame, k: int) -> float:
+    """Share of the ``k`` nearest nodes of some of the ``queries`` that
+    ``near``, the result of ``search_graph``, holds."""
+    known = nearest_distances(nodes, queries, k)
     hits = near.where("node <> query").join(known, "query").where("distance <= reach").groupBy("query", "n").count()
     hit = hits.agg(F.sum(F.least("count", "n"))).first()[0] or 0
     return hit / (known.agg(F.sum("n")).first()[0] or 1)
 
 
-def nearest_nodes(nodes: DataFrame, graph: DataFrame, queries: DataFrame, k: int) -> DataFrame:
-    """``search_graph`` with as many nodes as it takes to find ``RECALL`` of the
-    ``k`` nearest ones."""
-    around, known, count, beam = surroundings(graph), nearest_distances(nodes, queries, k), nodes.count(), max(BEAM, k + 1)
-    while True:
-        near = search_graph(nodes, around, queries, beam)
-        if beam >= count or share_found(near, known) >= RECALL:
-            return near
-        starts = near.groupBy("query").agg(F.collect_list("node").alias("start"))
-        queries, beam = queries.select("query", "vector").join(starts, "query"), 2 * beam
-
-
 def nearest_rows(rows: DataFrame, wanted: Column, k: int = 10) -> DataFrame:
     """The ``k`` nearest other rows of every row for which ``wanted`` holds.
 
@@ -251,7 +252,7 @@ def nearest_rows(rows: DataFrame, wanted: Column, k: int = 10) -> DataFrame:
     own = valid.where(wanted).join(nodes.select("node", "vector"), "vector").select(F.col("id").alias("query"), "node", "vector")
     own = materialize(own)
     asked = own.select(F.col("node").alias("query"), "vector", F.array("node").alias("start")).dropDuplicates(["query"])
-    near = nearest_nodes(nodes, graph, asked, k)
+    near = search_graph(nodes, surroundings(nodes, graph), asked, max(BEAM, 4 * k))
     found = own.select(F.col("query").alias("query_id"), F.col("node").alias("query")).join(near, "query")
     found = found.join(nodes.select("node", "members"), "node").select("query_id", F.explode("members").alias("id"), F.col("distance").alias("score"))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "id"))

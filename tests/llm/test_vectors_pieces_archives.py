@@ -41,22 +41,29 @@ def test_nearest_rows_against_brute_force(spark):
     assert neighbour_graph.nearest_rows(df.limit(0), F.col("id") == 0).count() == 0
 
 
-def test_walks_widen_until_they_find_the_nearest(spark, monkeypatch):
+def test_measured_recall_is_that_of_brute_force(spark):
     vectors = np.random.default_rng(5).normal(size=(1500, 24)).astype("float32")
     rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "node long, vector array<float>")
     nodes = neighbour_graph.materialize(rows)
     graph = neighbour_graph.materialize(neighbour_graph.build_graph(nodes, links=6))
     queries = nodes.where("node % 15 = 0").select(F.col("node").alias("query"), "vector", F.array("node").alias("start"))
-    monkeypatch.setattr(neighbour_graph, "BEAM", 12)
-
-    def recall(near):
+    around, measured = neighbour_graph.surroundings(nodes, graph), []
+    for beam in (12, 100):
+        near = neighbour_graph.search_graph(nodes, around, queries, beam)
         found = {(r["query"], r["node"]) for r in near.collect()}
         distance = ((vectors[::15, None].astype(float) - vectors) ** 2).sum(2)
         best = distance.argsort(1)[:, 1:11]
-        return sum((15 * q, n) in found for q, row in enumerate(best.tolist()) for n in row) / best.size
+        truth = sum((15 * q, n) in found for q, row in enumerate(best.tolist()) for n in row) / best.size
+        measured.append(neighbour_graph.recall(near, nodes, queries, 10))
+        assert measured[-1] == pytest.approx(truth)
+    assert measured[0] < measured[1] and measured[1] >= 0.95
+
 
-    assert recall(neighbour_graph.search_graph(nodes, neighbour_graph.surroundings(graph), queries, 12)) < 0.9
-    assert recall(neighbour_graph.nearest_nodes(nodes, graph, queries, 10)) >= 0.95
+def test_groups_far_apart_still_give_all_neighbours(spark):
+    rng = np.random.default_rng(9)
+    rows = [(i, (rng.normal(size=4) + 1000 * (i % 4)).tolist()) for i in range(36)]
+    found = neighbour_graph.nearest_rows(spark.createDataFrame(rows, "id long, vector array<float>"), F.lit(True))
+    assert {r["count"] for r in found.groupBy("query_id").count().collect()} == {10}
 
 
 def best_path(word: bytes, scores: dict[bytes, float], unknown: float) -> float:
