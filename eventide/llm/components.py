@@ -5,6 +5,8 @@ the smallest neighbour it knows. Passes are joins and grouped minima, so a
 node with very many links is reduced before the shuffle and its join side
 can be split. Between passes every task replaces the links that it reads by
 one per node, to the smallest node they join it to, which spares most passes.
+A link table is read by as many tasks as its size needs; once one task is
+enough, its contraction is the result.
 """
 
 from __future__ import annotations
@@ -21,8 +23,12 @@ from eventide.operators.ordered import materialize
 from eventide.session import ship_package
 
 
+TASK_LINKS = 1 << 20
+
+
 def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One link per node of a task's links ``u`` and ``v``, to its root."""
+    """One link per node of a task's links ``u`` and ``v``, to its root; a
+    root is linked with itself."""
     held = [b for b in batches if b.num_rows]
     if not held:
         return
@@ -36,8 +42,7 @@ def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         np.minimum.at(root, np.maximum(root[u], root[v]), np.minimum(root[u], root[v]))
         while (root[root] != root).any():
             root = root[root]
-    child = np.flatnonzero(root != np.arange(len(root)))
-    yield pa.RecordBatch.from_arrays([names.take(pa.array(child)), names.take(pa.array(root[child]))], ["u", "v"])
+    yield pa.RecordBatch.from_arrays([names, names.take(pa.array(root))], ["u", "v"])
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -47,8 +52,13 @@ def connected_components(links: DataFrame) -> DataFrame:
     and repeated links, change nothing."""
     ship_package(links.sparkSession)
     edges = links.where("a <> b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v"))
+    edges = materialize(edges.mapInArrow(_contract, edges.schema))
     while True:
-        edges = materialize(edges.mapInArrow(_contract, edges.schema))
+        tasks = max(1, -(-edges.count() // TASK_LINKS))
+        edges = materialize(edges.coalesce(tasks).mapInArrow(_contract, edges.schema))
+        if tasks == 1:
+            return edges.select(F.col("u").alias("node"), F.col("v").alias("root"))
+        edges = edges.where("u <> v")
         ends = edges.select(F.col("u").alias("node"), F.col("v").alias("least"), F.lit(False).alias("top")).unionByName(
             edges.select(F.col("v").alias("node"), F.lit(None).alias("least"), F.lit(True).alias("top"))
         )
