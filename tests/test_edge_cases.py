@@ -1,6 +1,7 @@
 """Hand-worked rows for clauses that the larger tables do not exercise. All
 rows are made up for these tests."""
 
+import datetime as dt
 import glob
 import json
 
@@ -13,10 +14,12 @@ from eventide.operators.params import whole_seconds
 from eventide.operators.sinks import write_each
 from eventide.operators.sketches import approx_quantiles
 from eventide.operators.windows import window_process, window_sum
+from eventide.plans.config_jobs import enriched_window_sums
 from eventide.plans.feeds import counter_gap_check, param_profile_switch
+from eventide.plans.trade_reports import approx_distinct_events, daily_country_summary
 from eventide.plans.upsert import WindowResultTable, arrival_days, day_deltas, day_trades
 from eventide.sources.messages import parse_messages
-from eventide.sources.tables import read_table
+from eventide.sources.tables import SCHEMAS, read_table
 
 
 def test_sum_that_fits_does_not_depend_on_row_order(spark):
@@ -98,3 +101,18 @@ def test_every_profile_runs_and_a_conflict_fails_alone(spark, tmp_path):
         (2, None, None, None, 2, False),
         (3, None, None, None, 0, True),
     ]
+
+
+def test_event_times_far_out_of_range_stop_no_job(spark, tmp_path):
+    # Made-up trades, one with its event time in nanoseconds.
+    arrived = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
+    rows = [(1, 1, 5, 1_772_409_600_000, arrived, "a", None), (2, 1, 7, 1_772_409_600_000_000_000, arrived, "a", None)]
+    spark.createDataFrame(rows, SCHEMAS["trade_events"]).write.parquet(f"{tmp_path}/trade_events.parquet")
+    updates = [(1, "multiplier", 2, arrived - dt.timedelta(days=9), 1, arrived)]
+    spark.createDataFrame(updates, SCHEMAS["config_updates"]).write.parquet(f"{tmp_path}/config_updates.parquet")
+    codes = spark.createDataFrame([(1, "AAA", "a", "r")], SCHEMAS["country_codes"])
+    codes.write.parquet(f"{tmp_path}/country_codes.parquet")
+    sums = enriched_window_sums(spark, str(tmp_path)).collect()
+    assert sorted((r["trade_sum"], r["adjusted_sum"]) for r in sums) == [(5, 10), (7, 14)]
+    assert [r["trade_sum"] for r in daily_country_summary(spark, str(tmp_path)).collect()] == [5]
+    assert [r["raw_rows"] for r in approx_distinct_events(spark, str(tmp_path)).collect()] == [1]
