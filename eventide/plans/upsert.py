@@ -1,18 +1,20 @@
-"""Window result table maintained by merging one arrival day at a time.
+"""Window result table kept up to date one arrival day at a time.
 
-Each day's trades (first arrivals whose arrival falls on that UTC day) are
-aggregated per country and 10-second window and merged into the table: new
-keys inserted, existing keys updated. Every merge writes a new version of
-the table and then records the day in a manifest, so
+The table holds, per arrival day, the day's share of every country and
+10-second window, in one partition per day. Merging a day replaces that
+day's partition and no other file, so
 
-* a stopped job resumes at the first day not in the manifest,
-* a crash during a merge leaves an unrecorded version that is rewritten,
-* running a day that is already recorded changes nothing.
+* running a day again leaves the table as it was,
+* a stopped job goes on with the days that have no partition yet,
+* the cost of a day does not grow with the table.
+
+Readers add up the shares of a window (``window_results``).
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,141 +22,60 @@ from pyspark.sql import functions as F
 from eventide.functions.time import utc_day, window_start_ms
 from eventide.operators.dedup import valid_trades
 from eventide.operators.windows import exact_sum
-from eventide.session import scratch_path
+from eventide.session import path_exists, scratch_path
 from eventide.sources.tables import read_table
 
-TABLE_SCHEMA = (
-    "country int, window_start_ms bigint, trade_sum bigint, trade_count bigint, "
-    "first_day date, last_day date"
-)
+SHARES = "country int, window_start_ms bigint, trade_sum bigint, trade_count bigint, arrival_day date"
 
 
-def day_trades(trade_events: DataFrame) -> DataFrame:
-    """Valid first arrivals with their UTC arrival day."""
-    return valid_trades(trade_events).withColumn("arrival_day", utc_day("ingested_at"))
+def day_shares(trade_events: DataFrame) -> DataFrame:
+    """Sum and count per arrival day, country and window. An event counts on
+    the UTC day of its first arrival only."""
+    trades = valid_trades(trade_events).withColumn("arrival_day", utc_day("ingested_at"))
+    return trades.groupBy("country", window_start_ms("ts_ms", 10_000).alias("window_start_ms"), "arrival_day").agg(
+        exact_sum("trade").alias("trade_sum"), F.count(F.lit(1)).alias("trade_count")
+    )
 
 
-def merge(table: DataFrame, delta: DataFrame) -> DataFrame:
-    """Upsert per-window aggregates ``delta`` into ``table``."""
-    return table.unionByName(delta).groupBy("country", "window_start_ms").agg(
-        exact_sum("trade_sum").alias("trade_sum"),
-        F.sum("trade_count").alias("trade_count"),
-        F.min("first_day").alias("first_day"),
-        F.max("last_day").alias("last_day"),
-    )
+def _shares(spark: SparkSession, location: str) -> DataFrame:
+    if not path_exists(spark, location):
+        return spark.createDataFrame([], SHARES)
+    return spark.read.schema(SHARES).parquet(location)
+
+
+def merged_days(spark: SparkSession, location: str) -> list[dt.date]:
+    """Arrival days that the table holds, in order (one row per day)."""
+    days = _shares(spark, location).select("arrival_day").distinct().orderBy("arrival_day")
+    return [row["arrival_day"] for row in days.collect()]
 
 
-class WindowResultTable:
-    """A versioned Parquet table of window results.
-
-    Version ``version=<number>_<day>`` holds the table after merging that
-    arrival day on top of the version before it; days may come in any order. Spark's file committer writes ``_SUCCESS`` into a version folder
-    only after all of its files are committed, so that marker is the record
-    that the day is done; a version folder without it is an interrupted
-    merge and is rewritten.
-    """
-
-    def __init__(self, spark: SparkSession, location: str):
-        self.spark = spark
-        self.location = location.rstrip("/")
-        self._done: list[dt.date] | None = None
-
-    def _fs(self):
-        jvm = self.spark.sparkContext._jvm
-        path = jvm.org.apache.hadoop.fs.Path(self.location)
-        return jvm, path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-
-    def done_days(self) -> list[dt.date]:
-        """Days whose merged version is committed, in merge order (listed once, then kept
-        up to date by this object)."""
-        if self._done is None:
-            self._done = self._list_committed()
-        return list(self._done)
-
-    def _list_committed(self) -> list[dt.date]:
-        jvm, fs = self._fs()
-        root = jvm.org.apache.hadoop.fs.Path(self.location)
-        if not fs.exists(root):
-            return []
-        found = []
-        for status in fs.listStatus(root):
-            name = status.getPath().getName()
-            if name.startswith("version=") and fs.exists(
-                jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
-            ):
-                number, day = name.split("=", 1)[1].split("_")
-                found.append((int(number), dt.date.fromisoformat(day)))
-        return [day for _, day in sorted(found)]
-
-    def _version_path(self, number: int, day: dt.date) -> str:
-        return f"{self.location}/version={number:06d}_{day.isoformat()}"
-
-    def current(self) -> DataFrame:
-        done = self.done_days()
-        if not done:
-            return self.spark.createDataFrame([], TABLE_SCHEMA)
-        return self.spark.read.schema(TABLE_SCHEMA).parquet(self._version_path(len(done), done[-1]))
-
-    def merge_day(self, trades: DataFrame, day: dt.date) -> bool:
-        """Merge one arrival day of trades; returns False when it was
-        already merged."""
-        return self.merge_delta(day_deltas(trades.where(F.col("arrival_day") == F.lit(day))), day)
-
-    def merge_delta(self, delta: DataFrame, day: dt.date) -> bool:
-        """Merge one day's per-window aggregates (from ``day_deltas``)."""
-        if day in self.done_days():
-            return False
-        rows = delta.where(F.col("arrival_day") == F.lit(day)).select(
-            "country", "window_start_ms", "trade_sum", "trade_count", "first_day", "last_day"
-        )
-        merge(self.current(), rows).write.mode("overwrite").parquet(self._version_path(len(self.done_days()) + 1, day))
-        self._done = [*self.done_days(), day]
-        return True
-
-
-def day_deltas(trades: DataFrame) -> DataFrame:
-    """Per arrival day, country and 10-second window: the day's sum, count
-    and day bounds, ready to merge."""
-    return trades.groupBy(
-        "arrival_day", "country", window_start_ms("ts_ms", 10_000).alias("window_start_ms")
-    ).agg(
-        exact_sum("trade").alias("trade_sum"),
-        F.count(F.lit(1)).alias("trade_count"),
+def merge_days(trade_events: DataFrame, location: str, days: Sequence[dt.date] | None = None) -> None:
+    """Merge the given arrival days into the table at ``location``; without
+    ``days``, all that it does not hold yet."""
+    shares = day_shares(trade_events)
+    if days is None:
+        wanted = ~F.col("arrival_day").isin(merged_days(trade_events.sparkSession, location))
+    else:
+        wanted = F.col("arrival_day").isin(list(days))
+    # Few files a day; a day with many rows is split by its measured size.
+    spread = shares.where(wanted).hint("rebalance", "arrival_day")
+    spread.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("arrival_day").parquet(location)
+
+
+def window_results(spark: SparkSession, location: str) -> DataFrame:
+    """The table's content: one row per country and window, with the first
+    and last arrival day of its trades."""
+    return _shares(spark, location).groupBy("country", "window_start_ms").agg(
+        exact_sum("trade_sum").alias("trade_sum"),
+        F.sum("trade_count").alias("trade_count"),
         F.min("arrival_day").alias("first_day"),
         F.max("arrival_day").alias("last_day"),
     )
 
 
-def arrival_days(trades: DataFrame) -> list[dt.date]:
-    """The distinct arrival days, in order (one row per day reaches the
-    driver)."""
-    return [r["arrival_day"] for r in trades.select("arrival_day").distinct().orderBy("arrival_day").collect()]
-
-
-def run_window_results_upsert(
-    spark: SparkSession, root: str, location: str, max_days: int | None = None
-) -> WindowResultTable:
-    """Merge every arrival day not yet in the table at ``location``, in day
-    order (at most ``max_days`` in this run)."""
-    table = WindowResultTable(spark, location)
-    # Deduplicate and aggregate every day in one pass, staged by arrival
-    # day, so each merge reads only its own day's small partition.
-    staged = f"{location}/_staged_deltas"
-    day_deltas(day_trades(read_table(spark, root, "trade_events"))).write.mode(
-        "overwrite"
-    ).partitionBy("arrival_day").parquet(staged)
-    deltas = spark.read.parquet(staged)
-    merged = 0
-    for day in arrival_days(deltas):
-        if max_days is not None and merged >= max_days:
-            break
-        if table.merge_delta(deltas, day):
-            merged += 1
-    return table
-
-
 def window_results_upsert(spark: SparkSession, root: str) -> DataFrame:
-    """The window result table after merging all arrival days into a new
-    table under the checkpoint folder."""
-    table = run_window_results_upsert(spark, root, scratch_path(spark, "window-results"))
-    return table.current()
+    """Window results after merging all arrival days into a new table under
+    the checkpoint folder."""
+    location = scratch_path(spark, "window-results")
+    merge_days(read_table(spark, root, "trade_events"), location)
+    return window_results(spark, location)
