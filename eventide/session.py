@@ -16,7 +16,10 @@ Time arithmetic is done on epoch microseconds, so results do not depend on
 from __future__ import annotations
 
 import tempfile
+import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -92,11 +95,32 @@ def clean_scratch(spark: SparkSession) -> None:
         fs.delete(target, True)
 
 
+_passing = threading.local()
+
+
+@contextmanager
+def passing_scratch(spark: SparkSession) -> Iterator[None]:
+    """Delete the scratch folders that this thread makes inside the block at
+    its end, as a micro-batch does once its output is written."""
+    outer, _passing.made = getattr(_passing, "made", None), []
+    try:
+        yield
+    finally:
+        for path in _passing.made:
+            fs, target = file_system(spark, path)
+            fs.delete(target, True)
+            _made.remove(path)
+        _passing.made = outer
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unique folder path under the checkpoint root, which
-    ``clean_scratch`` deletes."""
-    _made.append(f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}")
-    return _made[-1]
+    ``clean_scratch`` or the ``passing_scratch`` around it deletes."""
+    path = f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+    _made.append(path)
+    if getattr(_passing, "made", None) is not None:
+        _passing.made.append(path)
+    return path
 
 
 _shipped: set[str] = set()

@@ -4,20 +4,22 @@ A micro-batch job that keeps its own state writes, per batch id, its output
 and its new state under folders named by the batch id, then a commit record
 last. A replayed batch (after a failure or restart) overwrites the same
 folders, so outputs are written exactly once; the next batch reads the state
-of the latest committed batch before it.
+of the latest committed batch before it. A replay starts at most one batch
+back, so jobs whose folders hold nothing but state ``prune`` the older ones.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventide.session import path_exists
+from eventide.session import file_system, path_exists
 
 
 class BatchState:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._written: dict[str, int] = {}  # folders written by this object, by batch
 
     def path(self, name: str, batch_id: int) -> str:
         return f"{self.root}/{name}/batch={batch_id:010d}"
@@ -35,13 +37,21 @@ class BatchState:
 
     def write(self, df: DataFrame, name: str, batch_id: int) -> None:
         df.write.mode("overwrite").parquet(self.path(name, batch_id))
+        self._written[self.path(name, batch_id)] = batch_id
 
     def commit(self, batch_id: int, **values) -> None:
         record = {"batch_id": batch_id, **values}
         schema = ", ".join(f"{k} {_sql_type(v)}" for k, v in record.items())
-        self.spark.createDataFrame([tuple(record.values())], schema).coalesce(1).write.mode(
-            "overwrite"
-        ).json(f"{self.root}/commits/b={batch_id:010d}")
+        path = f"{self.root}/commits/b={batch_id:010d}"
+        self.spark.createDataFrame([tuple(record.values())], schema).coalesce(1).write.mode("overwrite").json(path)
+        self._written[path] = batch_id
+
+    def prune(self, batch_id: int) -> None:
+        """Delete what this object wrote more than one batch before ``batch_id``."""
+        for path in [p for p, written in self._written.items() if written < batch_id - 1]:
+            fs, target = file_system(self.spark, path)
+            fs.delete(target, True)
+            del self._written[path]
 
 
 def _sql_type(v) -> str:

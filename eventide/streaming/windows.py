@@ -17,14 +17,16 @@ state. A replayed batch rewrites its own output folders.
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from eventide.functions.time import floor_to
-from eventide.operators.ordered import running_max_before
+from eventide.operators.ordered import materialize, running_max_before
 from eventide.operators.windows import exact_sum, tumble, with_event_time, with_watermark
-from eventide.session import path_exists
+from eventide.session import passing_scratch, path_exists
 from eventide.sources.tables import read_stream
 from eventide.streaming.dedup import first_arrival_state, new_first_arrivals
 from eventide.streaming.state import BatchState, stream_session
@@ -45,68 +47,68 @@ def window_batch_processor(
     state = BatchState(spark, state_root)
 
     def process(updated: DataFrame, batch_id: int) -> None:
-        batch = new_first_arrivals(updated, "event_id", TRADE_COLUMNS).persist()
-        try:
-            _process(batch, batch_id)
-        finally:
-            batch.unpersist()
-
-    def _process(batch: DataFrame, batch_id: int) -> None:
-        prev = state.latest_before(batch_id)
-        prev_max = prev["max_ts"] if prev else None
-        trades = batch.where(
-            F.col("country").isNotNull() & F.col("trade").isNotNull() & F.col("ts_ms").isNotNull()
-        )
-        scanned = running_max_before(
-            trades, ["ingested_at", "event_id"], "ts_ms", "_local_before"
-        )
-        before = F.greatest(F.col("_local_before"), F.lit(prev_max).cast("bigint"))
-        start = floor_to("ts_ms", window_ms)
-        flagged = scanned.withColumn("window_start_ms", start).withColumn(
-            "is_late",
-            F.coalesce(before >= F.col("window_start_ms") + F.lit(window_ms + delay_ms), F.lit(False)),
-        )
-        late = flagged.where("is_late").select(
-            "event_id", "country", "trade", "ts_ms", "ingested_at", "window_start_ms"
-        )
-        late.write.mode("overwrite").parquet(f"{late_sink}/batch={batch_id:010d}")
-
-        on_time = flagged.where(~F.col("is_late")).groupBy("country", "window_start_ms").agg(
-            exact_sum("trade").alias("trade_sum"), F.count(F.lit(1)).alias("trade_count")
-        )
-        opened = (
-            state.read("open", prev["batch_id"])
-            if prev
-            else spark.createDataFrame([], OPEN_SCHEMA)
-        )
-        merged = opened.unionByName(on_time).groupBy("country", "window_start_ms").agg(
-            exact_sum("trade_sum").alias("trade_sum"), F.sum("trade_count").alias("trade_count")
-        )
-        batch_max = trades.agg(F.max("ts_ms")).collect()[0][0]
-        seen = [v for v in (prev_max, batch_max) if v is not None]
-        new_max = max(seen) if seen else None
-        closed_cond = (
-            F.col("window_start_ms") + F.lit(window_ms + delay_ms) <= F.lit(new_max)
-            if new_max is not None
-            else F.lit(False)
-        )
-        merged = merged.withColumn("_closed", closed_cond)
-        state.write(merged, "merged", batch_id)
-        merged = state.read("merged", batch_id)
-        emitted = merged.where("_closed").select(
-            "country",
-            "window_start_ms",
-            (F.col("window_start_ms") + F.lit(window_ms)).alias("window_end_ms"),
-            "trade_sum",
-            "trade_count",
-        )
-        emitted.write.mode("overwrite").parquet(f"{sink}/batch={batch_id:010d}")
-        state.write(merged.where(~F.col("_closed")).drop("_closed"), "open", batch_id)
-        state.commit(batch_id, max_ts=new_max)
+        with passing_scratch(spark):
+            trades = valid_first_arrivals(updated)
+            step = advance_windows(state, trades, batch_id, window_ms, delay_ms)
+            late = step.late.select("event_id", "country", "trade", "ts_ms", "ingested_at", "window_start_ms")
+            late.write.mode("overwrite").parquet(f"{late_sink}/batch={batch_id:010d}")
+            emitted = step.closed.select(
+                "country",
+                "window_start_ms",
+                (F.col("window_start_ms") + F.lit(window_ms)).alias("window_end_ms"),
+                "trade_sum",
+                "trade_count",
+            )
+            emitted.write.mode("overwrite").parquet(f"{sink}/batch={batch_id:010d}")
+            state.commit(batch_id, max_ts=step.max_ts)
+            state.prune(batch_id)
 
     return process
 
 
+def valid_first_arrivals(updated: DataFrame) -> DataFrame:
+    """The new trades of a micro-batch that have a country, amount and time."""
+    new = new_first_arrivals(updated, "event_id", TRADE_COLUMNS)
+    return new.where("country is not null and trade is not null and ts_ms is not null")
+
+
+class WindowStep(NamedTuple):
+    """What one micro-batch does to the windows: its late trades, the windows
+    it closes, and the largest event time after it."""
+
+    late: DataFrame
+    closed: DataFrame
+    max_ts: int | None
+
+
+def advance_windows(state: BatchState, trades: DataFrame, batch_id: int, window_ms: int, delay_ms: int) -> WindowStep:
+    """Add a micro-batch of trades to the open windows kept in ``state``. The
+    caller commits the batch, with ``max_ts``, once its output is written."""
+    prev = state.latest_before(batch_id)
+    prev_max = prev.get("max_ts") if prev else None  # unset until a valid trade arrives
+    # Written once by the scan, so the stream's input is not computed again.
+    scanned = materialize(running_max_before(trades, ["ingested_at", "event_id"], "ts_ms", "_local_before"))
+    before = F.greatest(F.col("_local_before"), F.lit(prev_max).cast("bigint"))
+    closes_at = F.col("window_start_ms") + F.lit(window_ms + delay_ms)
+    flagged = scanned.withColumn("window_start_ms", floor_to("ts_ms", window_ms)).withColumn(
+        "_late", F.coalesce(before >= closes_at, F.lit(False))
+    )
+    on_time = flagged.where(~F.col("_late")).groupBy("country", "window_start_ms").agg(
+        exact_sum("trade").alias("trade_sum"), F.count(F.lit(1)).alias("trade_count")
+    )
+    opened = state.read("open", prev["batch_id"]) if prev else trades.sparkSession.createDataFrame([], OPEN_SCHEMA)
+    merged = opened.unionByName(on_time).groupBy("country", "window_start_ms").agg(
+        exact_sum("trade_sum").alias("trade_sum"), F.sum("trade_count").alias("trade_count")
+    )
+    seen = [v for v in (prev_max, scanned.agg(F.max("ts_ms")).first()[0]) if v is not None]
+    max_ts = max(seen, default=None)
+    closed = F.coalesce(closes_at <= F.lit(max_ts).cast("bigint"), F.lit(False))
+    state.write(merged.withColumn("_closed", closed), "merged", batch_id)
+    merged = state.read("merged", batch_id)
+    state.write(merged.where(~F.col("_closed")).drop("_closed"), "open", batch_id)
+    return WindowStep(flagged.where("_late").drop("_late", "_local_before"), merged.where("_closed").drop("_closed"), max_ts)
+
+
 def start_event_time_window_stream(
     spark: SparkSession,
     source: str,

@@ -2,11 +2,15 @@
 and restart from the checkpoint, and a replayed micro-batch."""
 
 import datetime as dt
+import random
 import time
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
+from eventide.session import checkpoint_root
 from eventide.sources.tables import SCHEMAS
+from eventide.streaming.changes import change_publisher, read_changes
 from eventide.streaming.dedup import start_trade_dedup_stream
 from eventide.streaming.windows import (
     WINDOW_RESULT_SCHEMA,
@@ -138,3 +142,60 @@ def test_stream_session_leaves_caller_settings_alone(spark):
     assert session.conf.get("spark.sql.shuffle.partitions") == "3"
     assert spark.conf.get("spark.sql.shuffle.partitions") == before
     assert stream_session(spark, None) is spark
+
+
+def _delivered(spark, rows):
+    # Made-up trades: (event_id, country, trade, ts_ms, seconds after BASE), each seen for the first time.
+    return spark.createDataFrame(
+        [(e, (BASE + dt.timedelta(seconds=s), c, t, ms), BASE, BASE) for e, c, t, ms, s in rows],
+        "event_id bigint, _first struct<ingested_at:timestamp,country:int,trade:bigint,ts_ms:bigint>, "
+        "_first_seen timestamp, _last_seen timestamp",
+    )
+
+
+def _changes(trades):
+    """Every trade in turn, by the definition."""
+    sums, closed, log, latest = {}, {}, [], None
+    for e, c, t, ms, _ in sorted(trades, key=lambda r: (r[4], r[0])):
+        if None in (c, t, ms):
+            continue
+        for key in [k for k in sums if k not in closed and ms >= k[1] + 30_000]:
+            closed[key] = 1
+            log.append((*key, 1, None, sums[key], e))
+        key = c, ms // 10_000 * 10_000
+        late = latest is not None and latest >= key[1] + 30_000
+        old = sums.get(key)
+        sums[key] = (old or 0) + t
+        if late:
+            closed[key] = closed.get(key, 0) + 1
+            log.append((*key, closed[key], old, sums[key], e))
+        latest = ms if latest is None else max(latest, ms)
+    return log
+
+
+def test_changes_equal_one_trade_at_a_time(spark, tmp_path):
+    rng = random.Random(3)
+    trades = []
+    for i in range(160):
+        at = i * 1500 + rng.choice([0, 0, 0, -20_000, -60_000, -100_000_000])
+        trades.append((i, rng.choice([1, 1, 2, 3, None]), rng.randint(-9, 9), at, i // 2))
+    expected = _changes(trades)
+    for name, cuts in (("few", [0, 90, 160]), ("many", [0, 1, 30, 31, 80, 80, 120, 160])):
+        publish = change_publisher(spark, f"{tmp_path}/{name}/state", f"{tmp_path}/{name}/log")
+        for k, (a, b) in enumerate(zip(cuts, cuts[1:])):
+            publish(_delivered(spark, trades[a:b]), k)
+            if k == 1:  # replayed by a new run after a stop
+                publish = change_publisher(spark, f"{tmp_path}/{name}/state", f"{tmp_path}/{name}/log")
+                publish(_delivered(spark, trades[a:b]), k)
+        found = [tuple(r)[:6] for r in read_changes(spark, f"{tmp_path}/{name}/log").collect()]
+        assert sorted(found, key=str) == sorted(expected, key=str)
+
+
+def test_state_folders_stay_level(spark, tmp_path):
+    process = window_batch_processor(spark, f"{tmp_path}/state", f"{tmp_path}/out", f"{tmp_path}/late", 10_000, 20_000)
+    scratch = Path(checkpoint_root(spark).removeprefix("file:"))
+    before, counts = set(scratch.iterdir()), []
+    for k in range(6):
+        process(_delivered(spark, [(k, 1, 5, k * 10_000, k)]), k)
+        counts.append(len(list(Path(tmp_path, "state").glob("*/*=*"))))
+    assert counts[2:] == [counts[1]] * 4 and set(scratch.iterdir()) == before
