@@ -13,6 +13,7 @@ left behind the first shared one in that order (positional filter).
 from __future__ import annotations
 
 import math
+from bisect import bisect
 from collections import Counter, deque
 from collections.abc import Iterator, Mapping, Sequence
 
@@ -34,21 +35,53 @@ PHRASES = {
     "mit license": "mit",
 }
 
-#: Usual notices, by label.
+#: Usual notices, by label. Variants of a license have notices of their own.
 NOTICES = {
+    "agpl": [
+        "this work is licensed under the gnu affero general public license version",
+        "you can redistribute it and or modify it under the terms of the gnu affero general public license",
+    ],
     "apache-2.0": ["licensed under the apache license version 2 0"],
+    "boost": ["distributed under the boost software license version 1 0"],
     "bsd": ["redistribution and use in source and binary forms with or without modification are permitted"],
-    "cc-by-nc": ["licensed under cc by nc"],
-    "cc-by": ["licensed under a creative commons attribution international license"],
+    "cc-by": ["licensed under cc by", "licensed under a creative commons attribution international license"],
+    "cc-by-nc": [
+        "licensed under cc by nc",
+        "licensed under a creative commons attribution noncommercial international license",
+    ],
+    "cc-by-nc-nd": [
+        "licensed under cc by nc nd",
+        "licensed under a creative commons attribution noncommercial noderivatives international license",
+    ],
+    "cc-by-nc-sa": [
+        "licensed under cc by nc sa",
+        "licensed under a creative commons attribution noncommercial sharealike international license",
+    ],
+    "cc-by-nd": [
+        "licensed under cc by nd",
+        "licensed under a creative commons attribution noderivatives international license",
+    ],
+    "cc-by-sa": [
+        "licensed under cc by sa",
+        "licensed under a creative commons attribution sharealike international license",
+    ],
+    "cc0": ["has waived all copyright and related or neighboring rights to this work"],
+    "epl": ["made available under the terms of the eclipse public license"],
     "gpl": [
         "this work is licensed under the gnu general public license version",
         "you can redistribute it and or modify it under the terms of the gnu general public license",
     ],
+    "isc": ["permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted"],
+    "lgpl": [
+        "this work is licensed under the gnu lesser general public license version",
+        "you can redistribute it and or modify it under the terms of the gnu lesser general public license",
+    ],
     "mit": [
         "released under the mit license",
         "permission is hereby granted free of charge to any person obtaining a copy of this software",
     ],
     "mpl": ["subject to the terms of the mozilla public license"],
+    "unlicense": ["this is free and unencumbered software released into the public domain"],
 }
 
 #: Lower-cases A-Z; line breaks stay, other bytes outside words become spaces.
@@ -90,15 +123,24 @@ class TemplateIndex:
         """Label and share of every template that the block holds."""
         return [(self.templates[t][0], held / len(self.templates[t][1])) for t, held in self._held(block)]
 
-    def find(self, text: bytes) -> Iterator[tuple[str, int, int, float]]:
-        """Label, first and end word, and share of every notice in a text."""
+    def find(self, text: bytes) -> list[tuple[str, int, int, float]]:
+        """Label, first and end word, and share of every notice in a text. Of
+        notices that overlap, such as those of a license and its variants, the
+        one with the most words found counts, then the most complete."""
         words = text.split()
         lines = [n for n, line in enumerate(text.split(b"\n")) for _ in line.split()]
+        found = []
         for t, _ in self._held(words):
             label, template = self.templates[t]
             wrapped = math.ceil(WRAPPED * len(template))
             for start, end, held in _runs(words, lines, set(template), self.needed[t], max(BLOCK, wrapped), wrapped):
-                yield label, start, end, held / len(template)
+                found.append((-held, -held / len(template), end - start, start, end, label))
+        kept: list[tuple[int, int, str, float]] = []  # by place, none overlapping
+        for _, share, _, start, end, label in sorted(found):
+            at = bisect(kept, (start,))
+            if (not at or kept[at - 1][1] <= start) and (at == len(kept) or end <= kept[at][0]):
+                kept.insert(at, (start, end, label, -share))
+        return [(label, start, end, share) for start, end, label, share in kept]
 
 
 def word_frequency(docs: DataFrame, words: set[bytes]) -> dict[bytes, int]:

@@ -1,6 +1,6 @@
 """Repeated passages, found by content-defined chunks.
 
-A rolling gear hash over the last 32 bytes decides where a text is cut, so
+A rolling gear hash over the last 16 bytes decides where a text is cut, so
 text inserted or deleted elsewhere moves no cut inside an unchanged passage.
 Equal chunks have equal digests; a run of neighbouring chunks that an
 earlier document already holds is a repeated passage.
@@ -19,10 +19,10 @@ from pyspark.sql import functions as F
 from eventide.llm.arrow_text import BLANKS, U64, map_arrow, mix, text_chunks
 from eventide.operators.ordered import materialize
 
-CHUNK = 32
+CHUNK = 24
 LEAST_CHUNK = 8
 MOST_CHUNK = 240
-WINDOW = 32
+WINDOW = 16
 
 _rng = np.random.Generator(np.random.PCG64(11))
 _GEAR = _rng.integers(0, 2**32, 256, dtype=np.uint32)
@@ -45,8 +45,9 @@ def _cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         step *= 2
     cut = gear[at] < np.uint32(2**32 // CHUNK)
     starts = np.flatnonzero(cut[:-1] & ~_INSIDE[data[1:]]) + 1
-    starts = starts[np.diff(starts, prepend=-LEAST_CHUNK) >= LEAST_CHUNK]
+    # A text's start counts as a cut, so no text moves the cuts of the next one.
     starts = np.union1d(starts, offsets[:-1][lengths > 0])
+    starts = starts[(np.diff(starts, prepend=-LEAST_CHUNK) >= LEAST_CHUNK) | np.isin(starts, offsets[:-1])]
     lengths = np.diff(starts, append=len(data))
     parts = (lengths - 1) // MOST_CHUNK + 1  # text that repeats itself may hold no cut
     inner = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
@@ -99,13 +100,14 @@ def _chunks(batch: pa.RecordBatch) -> pa.RecordBatch:
     return pa.Table.from_batches(parts).combine_chunks().to_batches()[0]
 
 
-def repeated_passages(docs: DataFrame, least_words: int = 20) -> DataFrame:
+def repeated_passages(docs: DataFrame, least_words: int = 20, least_characters: int = 200) -> DataFrame:
     """Passages that a document with a smaller id already holds.
 
-    Returns one row per passage of at least ``least_words`` words in whole
-    repeated chunks: ``doc_id``, ``start`` and ``end`` (characters, end
-    exclusive), ``words`` and ``first_doc_id``, the smallest id of a document
-    that holds a chunk of it. The first holder of a passage has no row, nor
+    Returns one row per passage whose whole repeated chunks hold at least
+    ``least_words`` words or, as in text written without blanks,
+    ``least_characters`` characters: ``doc_id``, ``start`` and ``end``
+    (characters, end exclusive), ``words`` and ``first_doc_id``, the smallest
+    id of a document that holds the passage's longest chunk. The first holder of a passage has no row, nor
     has text that repeats only inside one document, such as a refrain.
 
     Only ``doc_id`` and ``text`` are read. Rows without an id or text take no
@@ -130,9 +132,9 @@ def repeated_passages(docs: DataFrame, least_words: int = 20) -> DataFrame:
             F.min("start").alias("start"),
             F.max("end").alias("end"),
             F.sum("words").alias("words"),
-            F.min("first_doc_id").alias("first_doc_id"),
+            F.max_by("first_doc_id", F.struct(F.col("end") - F.col("start"), -F.col("start"))).alias("first_doc_id"),
         )
-        .where(F.col("words") >= least_words)
+        .where((F.col("words") >= least_words) | (F.col("end") - F.col("start") >= least_characters))
         .select("doc_id", "start", "end", "words", "first_doc_id")
     )
 
