@@ -13,13 +13,15 @@ similarity reaches a threshold, and linked documents form classes.
    node, its members are near copies and become one candidate class, as does
    what is still large after the last branching.
 3. Candidate pairs join into candidate classes, which are supersets of the
-   true ones. Their full shingle sets are read once and compared exactly:
-   within blocks that share a few common members, then between whatever the
-   blocks left apart.
+   true ones. Their full shingle sets are read once and compared exactly. A
+   large class is compared within blocks that share a few common members;
+   what the blocks leave apart is compared within the nodes of step 2, where
+   similar sets have met, and not across the whole class.
 
 Pairs need not be listed: inside a class a document is compared only with
 those it is not yet joined to, so a large group of copies costs about one
-comparison per member.
+comparison per member. Sets whose minwise tokens tell them clearly apart are
+not compared in full.
 """
 
 from __future__ import annotations
@@ -163,13 +165,14 @@ def _briefs(batch: pa.RecordBatch) -> pa.RecordBatch:
     )
 
 
-def candidate_links(units: DataFrame, agree: int) -> DataFrame:
+def candidate_links(units: DataFrame, agree: int) -> tuple[DataFrame, DataFrame]:
     """Links between units (``digest``, ``tokens``) that join every pair of
-    similar ones into one candidate class with high probability."""
+    similar ones into one candidate class with high probability, and the nodes
+    (``node``, ``digest``) in which such pairs have met."""
     nodes = map_arrow(units.select("digest", "tokens"), _roots, "node long, digest binary")
     nodes = materialize(nodes.withColumn("before", F.lit(None).cast("long")))
     briefs = materialize(map_arrow(units.select("digest", "tokens"), _briefs, "digest binary, brief binary"))
-    links = None
+    links = met = None
     for depth in range(DEPTH + 1):
         sizes = nodes.groupBy("node").agg(F.count("*").alias("n"), F.min("digest").alias("least")).where("n > 1")
         crowded = materialize(nodes.join(sizes, "node"))
@@ -186,13 +189,21 @@ def candidate_links(units: DataFrame, agree: int) -> DataFrame:
         found = found.unionByName(large.where(dense).select(F.col("least").alias("a"), F.col("digest").alias("b")))
         found = materialize(found.distinct())
         links = found if links is None else links.unionByName(found)
+        ends = crowded.where((F.col("n") <= NODE_LIMIT) | dense).select("node", "digest")
+        met = ends if met is None else met.unionByName(ends)
         large = large.where(~dense)
         if large.isEmpty():
-            return links
+            return links, met
         wide = large.select("node", "digest", "n").join(units, "digest").select("node", "digest", "tokens", "n")
         nodes = materialize(map_arrow(wide, _branch, "node long, digest binary, before long").distinct())
 
 
+def _least_agreement(share: float, deviations: float) -> int:
+    """The number of minwise tokens on which a pair of similarity ``share``
+    agrees, less so many standard deviations."""
+    return max(1, int(TOKENS * share - deviations * (TOKENS * share * (1 - share)) ** 0.5))
+
+
 def _compare_sets(percent: int):
     """Spanning links of each block's graph of sets whose Jaccard similarity
     is at least ``percent``; sets that share a ``piece`` count as joined."""
@@ -201,11 +212,12 @@ def _compare_sets(percent: int):
         for table in whole_groups(batches, ["class", "block"]):
             bounds = group_starts(table, ["class", "block"]).tolist()
             names, pieces, packed = (table.column(c).to_pylist() for c in ("digest", "piece", "shingles"))
+            briefs = np.frombuffer(b"".join(table.column("brief").to_pylist()), np.uint8).reshape(-1, TOKENS)
             left, right = [], []
             for a, b in zip(bounds[:-1], bounds[1:], strict=True):
                 rows = list({names[i]: i for i in range(a, b)}.values())
                 sets = [np.frombuffer(packed[i], np.uint64) for i in rows]
-                for i, j in _join_pieces(sets, [pieces[i] for i in rows], percent):
+                for i, j in _join_pieces(sets, briefs[rows], [pieces[i] for i in rows], percent):
                     left.append(names[rows[i]])
                     right.append(names[rows[j]])
             yield pa.RecordBatch.from_arrays([pa.array(left, pa.binary()), pa.array(right, pa.binary())], ["a", "b"])
@@ -213,38 +225,41 @@ def _compare_sets(percent: int):
     return compare
 
 
-def _join_pieces(sets: list[np.ndarray], pieces: list[bytes], percent: int) -> Iterator[tuple[int, int]]:
+def _join_pieces(
+    sets: list[np.ndarray], briefs: np.ndarray, pieces: list[bytes], percent: int
+) -> Iterator[tuple[int, int]]:
     """Links that join all sets connected by similar pairs, each set being
     compared only with those that nothing has joined it to yet."""
-    if len(sets) < 2:
+    piece = np.unique(np.array(pieces, object), return_inverse=True)[1]
+    if not piece.any():
         return
+    # One in ten million pairs at the threshold agrees on fewer tokens.
+    agree = _least_agreement(percent / 100, 6)
     sizes = np.array([len(s) for s in sets])
     _, ids = np.unique(np.concatenate(sets), return_inverse=True)
-    starts = np.concatenate([[0], np.cumsum(sizes)])
-    piece = np.unique(np.array(pieces, object), return_inverse=True)[1]
-    marked = np.zeros(ids.max() + 1, bool)
+    ids = np.split(ids, np.cumsum(sizes)[:-1])
+    marked = np.zeros(max(i.max() for i in ids) + 1, bool)
     apart = np.arange(len(sets))
     while len(apart) > 1:
-        frontier = apart[piece[apart] == piece[apart[0]]].tolist()
-        apart = apart[piece[apart] != piece[apart[0]]]
-        held, places = None, None
+        own = piece[apart] == piece[apart[0]]
+        frontier, apart = apart[own].tolist(), apart[~own]
+        held = briefs[apart]
         while frontier and len(apart):
             seed = frontier.pop()
-            if held is not apart:
-                held = apart
-                places = np.concatenate([ids[starts[i] : starts[i + 1]] for i in apart])
-                begins = np.concatenate([[0], np.cumsum(sizes[apart])[:-1]])
-            own = ids[starts[seed] : starts[seed + 1]]
-            marked[own] = True
-            shared = np.add.reduceat(marked[places].astype(np.int64), begins)
-            marked[own] = False
-            near = 100 * shared >= percent * (sizes[seed] + sizes[apart] - shared)
-            if near.any():
-                for other in apart[near].tolist():
+            likely = apart[np.count_nonzero(held == briefs[seed], axis=1) >= agree]
+            if not len(likely):
+                continue
+            marked[ids[seed]] = True
+            begins = np.concatenate([[0], np.cumsum(sizes[likely])[:-1]])
+            shared = np.add.reduceat(marked[np.concatenate([ids[i] for i in likely])], begins, dtype=np.int64)
+            marked[ids[seed]] = False
+            near = likely[100 * shared >= percent * (sizes[seed] + sizes[likely] - shared)]
+            if len(near):
+                for other in near.tolist():
                     yield seed, other
-                joined = np.isin(piece[apart], piece[apart[near]])
+                joined = np.isin(piece[apart], piece[near])
                 frontier += apart[joined].tolist()
-                apart = apart[~joined]
+                apart, held = apart[~joined], held[~joined]
 
 
 def _packed_sets(width: int):
@@ -252,8 +267,13 @@ def _packed_sets(width: int):
         sets = list(shingle_sets(batch.column("text"), width))
         names = pa.array([_digest(s) for s in sets], pa.binary())
         table = pa.RecordBatch.from_arrays(
-            [batch.column("digest"), batch.column("class"), pa.array([s.tobytes() for s in sets], pa.binary())],
-            ["digest", "class", "shingles"],
+            [
+                batch.column("digest"),
+                batch.column("class"),
+                _briefs(batch).column("brief"),
+                pa.array([s.tobytes() for s in sets], pa.binary()),
+            ],
+            ["digest", "class", "brief", "shingles"],
         )
         return table.filter(pc.equal(names, batch.column("digest")))
 
@@ -274,42 +294,45 @@ def _blocks(members: DataFrame) -> DataFrame:
 
 def _links_in(blocks: DataFrame, percent: int) -> DataFrame:
     return (
-        blocks.select("class", "block", "digest", "piece", "shingles")
+        blocks.select("class", "block", "digest", "piece", "brief", "shingles")
         .repartition("class", "block")
         .sortWithinPartitions("class", "block")
         .mapInArrow(_compare_sets(percent), "a binary, b binary")
     )
 
 
-def _join_the_rest(members: DataFrame, links: DataFrame, percent: int) -> DataFrame:
-    """Links between the pieces that the blocks of large classes left apart:
-    all but each class's largest piece are compared with every block."""
+def _join_the_rest(members: DataFrame, links: DataFrame, met: DataFrame, percent: int) -> DataFrame:
+    """Links between the pieces that the blocks of large classes left apart.
+    They are compared within the nodes in which candidates ``met``; in a node
+    that is itself large, all but its largest piece with every block."""
     crowd = members.groupBy("class").agg(F.count("*").alias("n")).where(F.col("n") > BLOCK_LIMIT)
     if crowd.isEmpty():
         return links
     pieces = connected_components(links).select(F.col("node").alias("digest"), F.col("root").alias("piece"))
     links = pieces.select(F.col("digest").alias("a"), F.col("piece").alias("b"))  # the same classes by fewer links
-    found = members.drop("piece").join(crowd, "class").join(pieces, "digest", "left")
+    found = members.drop("piece").join(crowd.select("class"), "class").drop("class").join(pieces, "digest", "left")
     found = found.withColumn("piece", F.coalesce("piece", "digest"))
-    sizes = materialize(found.groupBy("class", "piece").agg(F.count("*").alias("m")))
-    main = sizes.groupBy("class").agg(F.max(F.struct("m", "piece")).alias("main"), F.sum("m").alias("n"))
+    met = materialize(met.join(found.select("digest", "piece").distinct(), "digest"))
+    sizes = met.groupBy("node", "piece").agg(F.count("*").alias("m"))
+    main = sizes.groupBy("node").agg(F.max(F.struct("m", "piece")).alias("main"), F.sum("m").alias("n"))
     rest = main.where(F.col("main.m") < F.col("n")).select(
-        "class",
+        "node",
         F.col("main.piece").alias("main"),
         F.ceil(F.col("n") / BLOCK_LIMIT).cast("int").alias("blocks"),
         F.ceil((F.col("n") - F.col("main.m")) / BLOCK_LIMIT).cast("int").alias("parts"),
     )
-    if rest.isEmpty():
+    open_ = materialize(met.drop("piece").join(rest, "node"))
+    if open_.isEmpty():
         return links
-    open_ = found.drop("n").join(rest, "class")
+    open_ = open_.join(found, "digest").withColumnRenamed("node", "class")
     block = F.pmod(F.xxhash64("digest"), "blocks").cast("int")
     part = F.pmod(F.xxhash64("digest"), "parts").cast("int")
     numbers = F.sequence(F.lit(0), F.col("parts") - 1)
     against = open_.withColumn("part", F.explode(numbers)).withColumn("block", F.struct(block, "part"))
     numbers = F.sequence(F.lit(0), F.col("blocks") - 1)
-    apart = open_.where("piece <> main").withColumn("other", F.explode(numbers))
+    apart = open_.where("blocks > 1 and piece <> main").withColumn("other", F.explode(numbers))
     apart = apart.withColumn("block", F.struct(F.col("other"), part))
-    columns = ["class", F.xxhash64("block").alias("block"), "digest", "piece", "shingles"]
+    columns = ["class", F.xxhash64("block").alias("block"), "digest", "piece", "brief", "shingles"]
     more = _links_in(against.select(*columns).unionByName(apart.select(*columns)), percent)
     return links.unionByName(materialize(more))
 
@@ -340,16 +363,14 @@ def near_duplicates(docs: DataFrame, percent: int = 75, width: int = 5) -> DataF
     )
     # The tokens of a pair at the threshold agree binomially; three in a
     # hundred thousand such pairs agree on fewer than this many.
-    share = percent / 100
-    agree = max(1, int(TOKENS * share - 4 * (TOKENS * share * (1 - share)) ** 0.5))
-    links = candidate_links(units.select("digest", "tokens"), agree)
+    links, met = candidate_links(units.select("digest", "tokens"), _least_agreement(percent / 100, 4))
     classes = connected_components(links).select(F.col("node").alias("digest"), F.col("root").alias("class"))
-    members = classes.join(units, "digest").select("digest", "class", F.col("first_id").alias("doc_id"))
-    texts = docs.join(members, "doc_id").select("digest", "class", "text")
+    members = classes.join(units, "digest").select("digest", "class", "tokens", F.col("first_id").alias("doc_id"))
+    texts = docs.join(members, "doc_id").select("digest", "class", "tokens", "text")
     sets = materialize(
-        map_arrow(texts, _packed_sets(width), "digest binary, class binary, shingles binary")
+        map_arrow(texts, _packed_sets(width), "digest binary, class binary, brief binary, shingles binary")
     ).withColumn("piece", F.col("digest"))
-    links = _join_the_rest(sets, materialize(_links_in(_blocks(sets), percent)), percent)
+    links = _join_the_rest(sets, materialize(_links_in(_blocks(sets), percent)), met, percent)
     joined = connected_components(links).select(F.col("node").alias("digest"), F.col("root").alias("class"))
     linked = units.join(joined, "digest").select("digest", "class", "first_id")
     ids = linked.groupBy("class").agg(F.min("first_id").alias("component_id"))
