@@ -32,16 +32,21 @@ JSON_OPTIONS = {
 
 
 def parsed_payload(payload: str | Column) -> Column:
+    """The payload parsed as a list (``listed``) and as a field (``field``)."""
     p = F.col(payload) if isinstance(payload, str) else payload
     listed = F.from_json(F.concat(F.lit("["), p, F.lit("]")), PAYLOAD_SCHEMA, JSON_OPTIONS)
     field = F.from_json(F.concat(F.lit('{"p":'), p, F.lit("}")), FIELD_SCHEMA, JSON_OPTIONS)["p"]
-    return F.when(field.isNotNull() | (F.size(listed) != 1), listed)
+    return F.struct(listed.alias("listed"), field.alias("field"))
 
 
 def parse_messages(messages: DataFrame, payload: str = "payload") -> DataFrame:
     """Add the parsed fields (``id, country, trade, ts_ms``), ``is_valid`` and
     ``reason`` (null for valid messages)."""
-    parsed = messages.withColumn("_p", parsed_payload(payload))
+    # Exploding a single element keeps the parsers out of the filters and checks
+    # below, each of which would otherwise parse the payload again.
+    once = messages.withColumn("_once", F.explode(F.array(parsed_payload(payload))))
+    listed = F.col("_once.listed")
+    parsed = once.withColumn("_p", F.when(F.col("_once.field").isNotNull() | (F.size(listed) != 1), listed))
     one = F.when(F.size("_p") == 1, F.col("_p")[0])
     with_fields = parsed.withColumn("_o", one)
     reason = (

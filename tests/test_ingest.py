@@ -46,3 +46,9 @@ def test_payload_validation_cases(spark):
     for i, (payload, ok) in enumerate(PAYLOADS):
         assert got[i][0] is ok, (payload, got[i])
         assert (got[i][1] is None) is ok
+
+
+def test_valid_messages_are_parsed_once(spark):
+    messages = spark.createDataFrame([("{}",), ("[",)], "payload string").repartition(2)
+    plan = parse_messages(messages).where("is_valid")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json") == 2  # as a list and as a field
