@@ -9,7 +9,7 @@ similarity reaches a threshold, and linked documents form classes.
 2. Each of several independent trees picks one minwise token at its root;
    units with the same token share a node. A small node is compared
    exhaustively on the tokens. A larger one branches again on tokens that it
-   picks, until its nodes are small. Where a branching hardly parts a large
+   picks and does not share yet, until its nodes are small. Where a branching hardly parts a large
    node, its members are near copies and become one candidate class, as does
    what is still large after the last branching.
 3. Candidate pairs join into candidate classes, which are supersets of the
@@ -51,11 +51,12 @@ from eventide.session import ship_package
 
 TOKENS = 64
 TREES = 12
-BRANCHES = 3
-DEPTH = 5
+BRANCHES = 2
+DEPTH = 8
 NODE_LIMIT = 500
 BLOCK_LIMIT = 1000
 SHARED_MEMBERS = 32
+MAP_BITS = 1 << 26
 
 _rng = np.random.Generator(np.random.PCG64(7))
 _FLIP = _rng.integers(0, 2**32, TOKENS, dtype=np.uint32)
@@ -104,37 +105,61 @@ def _roots(batch: pa.RecordBatch) -> pa.RecordBatch:
     """One row per unit and tree: the root node that its token leads to."""
     tokens = _token_matrix(batch.column("tokens"))[:, :TREES].astype(np.uint64)
     nodes = mix(tokens + (np.arange(1, TREES + 1, dtype=np.uint64) << np.uint64(32)))
+    used = np.tile(np.int64(1) << np.arange(TREES), len(tokens))
     return pa.RecordBatch.from_arrays(
-        [pa.array(nodes.ravel().view(np.int64)), batch.column("digest").take(np.repeat(np.arange(len(tokens)), TREES))],
-        ["node", "digest"],
+        [
+            pa.array(nodes.ravel().view(np.int64)),
+            pa.array(used),
+            batch.column("digest").take(np.repeat(np.arange(len(tokens)), TREES)),
+        ],
+        ["node", "used", "digest"],
     )
 
 
 def _branch(batch: pa.RecordBatch) -> pa.RecordBatch:
-    """One row per unit and branch of its node, by the tokens the node picks."""
+    """One row per unit and branch of its node, by the tokens the node picks.
+
+    ``used`` has a bit for every token on the way to the node. All units of
+    the node agree on those, so that they would part nothing again."""
     tokens = _token_matrix(batch.column("tokens"))
-    node = np.asarray(batch.column("node")).view(np.uint64)
-    rows, out = np.arange(len(node)), []
+    node, used = (np.asarray(batch.column(c)).view(np.uint64) for c in ("node", "used"))
+    rows, taken, out, ways = np.arange(len(node)), used, [], []
     for j in range(BRANCHES):
         picked = mix(node + np.uint64(j + 1))
-        token = tokens[rows, (picked % np.uint64(TOKENS)).astype(np.int64)].astype(np.uint64)
+        place = picked % np.uint64(TOKENS)
+        while (again := (taken >> place) & np.uint64(1)).any():
+            place = (place + again) % np.uint64(TOKENS)
+        bit = np.uint64(1) << place
+        taken = taken | bit
+        token = tokens[rows, place.astype(np.int64)].astype(np.uint64)
         out.append(mix(picked ^ mix(token + np.uint64(1))))
+        ways.append(used | bit)
     return pa.RecordBatch.from_arrays(
-        [pa.array(np.stack(out, 1).ravel().view(np.int64))]
+        [pa.array(np.stack(x, 1).ravel().view(np.int64)) for x in (out, ways)]
         + [batch.column(c).take(np.repeat(rows, BRANCHES)) for c in ("digest", "n")],
-        ["node", "digest", "before"],
+        ["node", "used", "digest", "before"],
     )
 
 
-def _compare_nodes(agree: int):
+def _alike(
+    briefs: np.ndarray, sizes: np.ndarray, brief: np.ndarray, size: int, agree: int, percent: int
+) -> np.ndarray:
+    """Which sets may be similar to another: their sizes allow for it, and
+    they agree with it on at least ``agree`` minwise tokens."""
+    fits = 100 * np.minimum(sizes, size) >= percent * np.maximum(sizes, size)
+    return fits & (np.count_nonzero(briefs == brief, axis=1) >= agree)
+
+
+def _compare_nodes(agree: int, percent: int):
     """Spanning links of each node's graph of units that agree on at least
-    ``agree`` minwise tokens. One byte of each token is compared: tokens that
+    ``agree`` minwise tokens and are of like size. One byte of each token is compared: tokens that
     agree are never missed, and one in 256 others passes for the exact
     comparison to refute."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, ["node"]):
             tokens = np.frombuffer(b"".join(table.column("brief").to_pylist()), np.uint8).reshape(-1, TOKENS)
+            sizes = np.asarray(table.column("n_shingles"))
             starts = group_starts(table, ["node"]).tolist()
             left, right = [], []
             for a, b in zip(starts[:-1], starts[1:], strict=True):
@@ -142,7 +167,8 @@ def _compare_nodes(agree: int):
                 while len(apart) > 1:
                     root, frontier, apart = apart[0], [apart[0]], apart[1:]
                     while frontier and len(apart):
-                        near = (tokens[apart] == tokens[frontier.pop()]).sum(1) >= agree
+                        seed = frontier.pop()
+                        near = _alike(tokens[apart], sizes[apart], tokens[seed], sizes[seed], agree, percent)
                         if near.any():
                             joined = apart[near].tolist()
                             left += [root] * len(joined)
@@ -157,34 +183,44 @@ def _compare_nodes(agree: int):
     return compare
 
 
+def _low_bytes(tokens: pa.Array) -> pa.Array:
+    low = (_token_matrix(tokens) & np.uint32(255)).astype(np.uint8)
+    return pa.array([row.tobytes() for row in low], pa.binary())
+
+
 def _briefs(batch: pa.RecordBatch) -> pa.RecordBatch:
     """One byte of every token, for comparisons inside nodes."""
-    low = (_token_matrix(batch.column("tokens")) & np.uint32(255)).astype(np.uint8)
     return pa.RecordBatch.from_arrays(
-        [batch.column("digest"), pa.array([row.tobytes() for row in low], pa.binary())], ["digest", "brief"]
+        [batch.column("digest"), _low_bytes(batch.column("tokens")), batch.column("n_shingles")],
+        ["digest", "brief", "n_shingles"],
     )
 
 
-def candidate_links(units: DataFrame, agree: int) -> tuple[DataFrame, DataFrame]:
-    """Links between units (``digest``, ``tokens``) that join every pair of
-    similar ones into one candidate class with high probability, and the nodes
-    (``node``, ``digest``) in which such pairs have met."""
-    nodes = map_arrow(units.select("digest", "tokens"), _roots, "node long, digest binary")
+def candidate_links(units: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
+    """Links between units (``digest``, ``tokens``, ``n_shingles``) that join
+    every pair of similar ones into one candidate class with high probability,
+    and the nodes (``node``, ``digest``) in which such pairs have met."""
+    # The tokens of a pair at the threshold agree binomially; three in a
+    # hundred thousand such pairs agree on fewer than this many.
+    agree = _least_agreement(percent / 100, 4)
+    nodes = map_arrow(units.select("digest", "tokens"), _roots, "node long, used long, digest binary")
     nodes = materialize(nodes.withColumn("before", F.lit(None).cast("long")))
-    briefs = materialize(map_arrow(units.select("digest", "tokens"), _briefs, "digest binary, brief binary"))
+    briefs = map_arrow(units.select("digest", "tokens", "n_shingles"), _briefs, "digest binary, brief binary, n_shingles long")
+    briefs = materialize(briefs)
     links = met = None
     for depth in range(DEPTH + 1):
         sizes = nodes.groupBy("node").agg(F.count("*").alias("n"), F.min("digest").alias("least")).where("n > 1")
         crowded = materialize(nodes.join(sizes, "node"))
         small = crowded.where(F.col("n") <= NODE_LIMIT).select("node", "digest").join(briefs, "digest")
         found = (
-            small.select("node", "digest", "brief")
+            small.select("node", "digest", "brief", "n_shingles")
             .repartition("node")
             .sortWithinPartitions("node", "digest")
-            .mapInArrow(_compare_nodes(agree), "a binary, b binary")
+            .mapInArrow(_compare_nodes(agree, percent), "a binary, b binary")
         )
-        # Units that a branching hardly parts are near copies of each other.
-        dense = F.coalesce(2 * F.col("n") > F.col("before"), F.lit(False)) | F.lit(depth == DEPTH)
+        # Units that a branching hardly parts are near copies of each other;
+        # those that only share a common passage part sooner.
+        dense = F.coalesce(5 * F.col("n") > 4 * F.col("before"), F.lit(False)) | F.lit(depth == DEPTH)
         large = crowded.where(F.col("n") > NODE_LIMIT)
         found = found.unionByName(large.where(dense).select(F.col("least").alias("a"), F.col("digest").alias("b")))
         found = materialize(found.distinct())
@@ -194,8 +230,8 @@ def candidate_links(units: DataFrame, agree: int) -> tuple[DataFrame, DataFrame]
         large = large.where(~dense)
         if large.isEmpty():
             return links, met
-        wide = large.select("node", "digest", "n").join(units, "digest").select("node", "digest", "tokens", "n")
-        nodes = materialize(map_arrow(wide, _branch, "node long, digest binary, before long").distinct())
+        wide = large.select("node", "used", "digest", "n").join(units.select("digest", "tokens"), "digest")
+        nodes = materialize(map_arrow(wide, _branch, "node long, used long, digest binary, before long"))
 
 
 def _least_agreement(share: float, deviations: float) -> int:
@@ -246,7 +282,7 @@ def _join_pieces(
         held = briefs[apart]
         while frontier and len(apart):
             seed = frontier.pop()
-            likely = apart[np.count_nonzero(held == briefs[seed], axis=1) >= agree]
+            likely = apart[_alike(held, sizes[apart], briefs[seed], sizes[seed], agree, percent)]
             if not len(likely):
                 continue
             marked[ids[seed]] = True
@@ -262,6 +298,27 @@ def _join_pieces(
                 apart, held = apart[~joined], held[~joined]
 
 
+def _undecided(percent: int):
+    """The members of each node that may be similar to one of another piece.
+    Nodes of several blocks are passed on whole."""
+    agree = _least_agreement(percent / 100, 6)
+
+    def undecided(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in whole_groups(batches, ["node"]):
+            bounds = group_starts(table, ["node"]).tolist()
+            briefs = np.frombuffer(b"".join(table.column("brief").to_pylist()), np.uint8).reshape(-1, TOKENS)
+            sizes, blocks = (np.asarray(table.column(c)) for c in ("size", "blocks"))
+            piece = np.unique(np.array(table.column("piece").to_pylist(), object), return_inverse=True)[1]
+            stays = blocks > 1
+            for a, b in zip(bounds[:-1], bounds[1:], strict=True):
+                for i in range(a, b if not stays[a] else a):
+                    near = _alike(briefs[a:b], sizes[a:b], briefs[i], sizes[i], agree, percent)
+                    stays[i] = (near & (piece[a:b] != piece[i])).any()
+            yield from table.select(["node", "digest", "main", "blocks", "parts"]).filter(pa.array(stays)).to_batches()
+
+    return undecided
+
+
 def _packed_sets(width: int):
     def pack(batch: pa.RecordBatch) -> pa.RecordBatch:
         sets = list(shingle_sets(batch.column("text"), width))
@@ -270,7 +327,7 @@ def _packed_sets(width: int):
             [
                 batch.column("digest"),
                 batch.column("class"),
-                _briefs(batch).column("brief"),
+                _low_bytes(batch.column("tokens")),
                 pa.array([s.tobytes() for s in sets], pa.binary()),
             ],
             ["digest", "class", "brief", "shingles"],
@@ -282,16 +339,30 @@ def _packed_sets(width: int):
 
 def _blocks(members: DataFrame) -> DataFrame:
     """Deal the members of each class to blocks; a few go to all of them."""
-    sizes = members.groupBy("class").agg(F.count("*").alias("n"))
+    sizes = members.groupBy("class").agg(F.count("*").alias("n")).where(F.col("n") > BLOCK_LIMIT)
     blocks = F.ceil(F.col("n") / BLOCK_LIMIT).cast("int")
     spread = F.xxhash64("digest", F.lit(1))
     everywhere = F.pmod(spread, F.col("n")) < SHARED_MEMBERS
-    own = F.array(F.pmod(F.xxhash64("digest"), blocks).cast("int"))
-    return members.join(sizes, "class").withColumn(
-        "block", F.explode(F.when((blocks > 1) & everywhere, F.sequence(F.lit(0), blocks - 1)).otherwise(own))
+    own = F.array(F.coalesce(F.pmod(F.xxhash64("digest"), blocks).cast("int"), F.lit(0)))
+    # Few classes are large, so the sets stay where they are.
+    return members.join(F.broadcast(sizes), "class", "left").withColumn(
+        "block", F.explode(F.when(everywhere, F.sequence(F.lit(0), blocks - 1)).otherwise(own))
     )
 
 
+def _with_ids_of(docs: DataFrame, members: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose ``doc_id`` is in ``members``, and a few others.
+
+    A bit map of hashed ids, of a bounded size, tells most other rows apart
+    where they are read, so that their texts are not shuffled."""
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(MAP_BITS))
+    part, bit = F.shiftright(place, 15).alias("_part"), place.bitwiseAND(32767)
+    marks = members.select(part, bit.alias("_bit")).groupBy("_part").agg(F.bitmap_construct_agg("_bit").alias("_map"))
+    found = docs.withColumns({"_part": part, "_bit": bit.cast("int")}).join(F.broadcast(marks), "_part")
+    byte = F.conv(F.hex(F.expr("substring(_map, _bit div 8 + 1, 1)")), 16, 10).cast("int")
+    return found.where(F.call_function("getbit", byte, F.col("_bit") % 8) == 1).select(docs.columns)
+
+
 def _links_in(blocks: DataFrame, percent: int) -> DataFrame:
     return (
         blocks.select("class", "block", "digest", "piece", "brief", "shingles")
@@ -321,7 +392,11 @@ def _join_the_rest(members: DataFrame, links: DataFrame, met: DataFrame, percent
         F.ceil(F.col("n") / BLOCK_LIMIT).cast("int").alias("blocks"),
         F.ceil((F.col("n") - F.col("main.m")) / BLOCK_LIMIT).cast("int").alias("parts"),
     )
-    open_ = materialize(met.drop("piece").join(rest, "node"))
+    open_ = met.join(rest, "node").join(found.select("digest", "brief", F.expr("length(shingles) div 8").alias("size")), "digest")
+    open_ = open_.repartition("node").sortWithinPartitions("node")
+    open_ = materialize(
+        open_.mapInArrow(_undecided(percent), "node long, digest binary, main binary, blocks int, parts int")
+    )
     if open_.isEmpty():
         return links
     open_ = open_.join(found, "digest").withColumnRenamed("node", "class")
@@ -359,14 +434,17 @@ def near_duplicates(docs: DataFrame, percent: int = 75, width: int = 5) -> DataF
     units = materialize(
         sketch.where("digest is not null")
         .groupBy("digest")
-        .agg(F.min("doc_id").alias("first_id"), F.any_value("tokens").alias("tokens"))
+        .agg(
+            F.min("doc_id").alias("first_id"),
+            F.any_value("tokens").alias("tokens"),
+            F.any_value("n_shingles").alias("n_shingles"),
+        )
     )
-    # The tokens of a pair at the threshold agree binomially; three in a
-    # hundred thousand such pairs agree on fewer than this many.
-    links, met = candidate_links(units.select("digest", "tokens"), _least_agreement(percent / 100, 4))
+    links, met = candidate_links(units.select("digest", "tokens", "n_shingles"), percent)
     classes = connected_components(links).select(F.col("node").alias("digest"), F.col("root").alias("class"))
     members = classes.join(units, "digest").select("digest", "class", "tokens", F.col("first_id").alias("doc_id"))
-    texts = docs.join(members, "doc_id").select("digest", "class", "tokens", "text")
+    members = materialize(members)
+    texts = _with_ids_of(docs, members).join(members, "doc_id").select("digest", "class", "tokens", "text")
     sets = materialize(
         map_arrow(texts, _packed_sets(width), "digest binary, class binary, brief binary, shingles binary")
     ).withColumn("piece", F.col("digest"))
