@@ -86,7 +86,9 @@ def advance_windows(state: BatchState, trades: DataFrame, batch_id: int, window_
     caller commits the batch, with ``max_ts``, once its output is written."""
     prev = state.latest_before(batch_id)
     prev_max = prev.get("max_ts") if prev else None  # unset until a valid trade arrives
-    # Written once by the scan, so the stream's input is not computed again.
+    # Written before the scan, which samples its input to cut it in order: the
+    # stream's input is computed, and its state updated, only once.
+    trades = materialize(trades)
     scanned = materialize(running_max_before(trades, ["ingested_at", "event_id"], "ts_ms", "_local_before"))
     before = F.greatest(F.col("_local_before"), F.lit(prev_max).cast("bigint"))
     closes_at = F.col("window_start_ms") + F.lit(window_ms + delay_ms)

@@ -199,3 +199,20 @@ def test_state_folders_stay_level(spark, tmp_path):
         process(_delivered(spark, [(k, 1, 5, k * 10_000, k)]), k)
         counts.append(len(list(Path(tmp_path, "state").glob("*/*=*"))))
     assert counts[2:] == [counts[1]] * 4 and set(scratch.iterdir()) == before
+
+
+def test_a_window_batch_computes_its_trades_once(spark, tmp_path):
+    from eventide.streaming.state import BatchState
+    from eventide.streaming.windows import advance_windows
+
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    columns = "id as event_id, 1 as country, id as trade, id * 1000 as ts_ms, timestamp_seconds(id) as ingested_at"
+    trades = spark.range(500).selectExpr(*columns.split(", "))
+    advance_windows(BatchState(spark, str(tmp_path)), trades.mapInArrow(counted, trades.schema), 0, 10_000, 20_000)
+    assert seen.value == 500
