@@ -209,8 +209,9 @@ def candidate_links(units: DataFrame, percent: int) -> tuple[DataFrame, DataFram
     briefs = materialize(briefs)
     links = met = None
     for depth in range(DEPTH + 1):
-        sizes = nodes.groupBy("node").agg(F.count("*").alias("n"), F.min("digest").alias("least")).where("n > 1")
-        crowded = materialize(nodes.join(sizes, "node"))
+        # Most nodes hold one unit, which need not be shuffled to learn so.
+        sizes = materialize(nodes.groupBy("node").agg(F.count("*").alias("n")).where("n > 1"))
+        crowded = materialize(_with_ids_of(nodes, sizes, "node").join(sizes, "node"))
         small = crowded.where(F.col("n") <= NODE_LIMIT).select("node", "digest").join(briefs, "digest")
         found = (
             small.select("node", "digest", "brief", "n_shingles")
@@ -222,7 +223,8 @@ def candidate_links(units: DataFrame, percent: int) -> tuple[DataFrame, DataFram
         # those that only share a common passage part sooner.
         dense = F.coalesce(5 * F.col("n") > 4 * F.col("before"), F.lit(False)) | F.lit(depth == DEPTH)
         large = crowded.where(F.col("n") > NODE_LIMIT)
-        found = found.unionByName(large.where(dense).select(F.col("least").alias("a"), F.col("digest").alias("b")))
+        least = large.where(dense).groupBy("node").agg(F.min("digest").alias("a"))
+        found = found.unionByName(large.where(dense).join(least, "node").select("a", F.col("digest").alias("b")))
         found = materialize(found.distinct())
         links = found if links is None else links.unionByName(found)
         ends = crowded.where((F.col("n") <= NODE_LIMIT) | dense).select("node", "digest")
@@ -319,6 +321,15 @@ def _undecided(percent: int):
     return undecided
 
 
+def _least_tokens(found: np.ndarray) -> np.ndarray:
+    """The minwise tokens of one set."""
+    least = np.full(TOKENS, 2**32 - 1, np.uint32)
+    for at in range(0, len(found), 4096):
+        short = (found[at : at + 4096] >> np.uint64(32)).astype(np.uint32)[:, None]
+        np.minimum(least, ((short ^ _FLIP) * _TURN).min(0), out=least)
+    return least
+
+
 def _packed_sets(width: int):
     def pack(batch: pa.RecordBatch) -> pa.RecordBatch:
         sets = list(shingle_sets(batch.column("text"), width))
@@ -327,7 +338,7 @@ def _packed_sets(width: int):
             [
                 batch.column("digest"),
                 batch.column("class"),
-                _low_bytes(batch.column("tokens")),
+                pa.array([_least_tokens(s).astype(np.uint8).tobytes() for s in sets], pa.binary()),
                 pa.array([s.tobytes() for s in sets], pa.binary()),
             ],
             ["digest", "class", "brief", "shingles"],
@@ -350,12 +361,12 @@ def _blocks(members: DataFrame) -> DataFrame:
     )
 
 
-def _with_ids_of(docs: DataFrame, members: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose ``doc_id`` is in ``members``, and a few others.
+def _with_ids_of(docs: DataFrame, members: DataFrame, key: str = "doc_id") -> DataFrame:
+    """The rows of ``docs`` whose ``key`` is in ``members``, and a few others.
 
-    A bit map of hashed ids, of a bounded size, tells most other rows apart
-    where they are read, so that their texts are not shuffled."""
-    place = F.pmod(F.xxhash64("doc_id"), F.lit(MAP_BITS))
+    A bit map of hashed keys, of a bounded size, tells most other rows apart
+    where they are read, so that they are not shuffled."""
+    place = F.pmod(F.xxhash64(key), F.lit(MAP_BITS))
     part, bit = F.shiftright(place, 15).alias("_part"), place.bitwiseAND(32767)
     marks = members.select(part, bit.alias("_bit")).groupBy("_part").agg(F.bitmap_construct_agg("_bit").alias("_map"))
     found = docs.withColumns({"_part": part, "_bit": bit.cast("int")}).join(F.broadcast(marks), "_part")
@@ -383,7 +394,8 @@ def _join_the_rest(members: DataFrame, links: DataFrame, met: DataFrame, percent
     links = pieces.select(F.col("digest").alias("a"), F.col("piece").alias("b"))  # the same classes by fewer links
     found = members.drop("piece").join(crowd.select("class"), "class").drop("class").join(pieces, "digest", "left")
     found = found.withColumn("piece", F.coalesce("piece", "digest"))
-    met = materialize(met.join(found.select("digest", "piece").distinct(), "digest"))
+    size = F.expr("length(shingles) div 8").alias("size")
+    met = materialize(met.join(found.select("digest", "piece", "brief", size).dropDuplicates(["digest"]), "digest"))
     sizes = met.groupBy("node", "piece").agg(F.count("*").alias("m"))
     main = sizes.groupBy("node").agg(F.max(F.struct("m", "piece")).alias("main"), F.sum("m").alias("n"))
     rest = main.where(F.col("main.m") < F.col("n")).select(
@@ -392,8 +404,7 @@ def _join_the_rest(members: DataFrame, links: DataFrame, met: DataFrame, percent
         F.ceil(F.col("n") / BLOCK_LIMIT).cast("int").alias("blocks"),
         F.ceil((F.col("n") - F.col("main.m")) / BLOCK_LIMIT).cast("int").alias("parts"),
     )
-    open_ = met.join(rest, "node").join(found.select("digest", "brief", F.expr("length(shingles) div 8").alias("size")), "digest")
-    open_ = open_.repartition("node").sortWithinPartitions("node")
+    open_ = met.join(rest, "node").repartition("node").sortWithinPartitions("node")
     open_ = materialize(
         open_.mapInArrow(_undecided(percent), "node long, digest binary, main binary, blocks int, parts int")
     )
@@ -442,9 +453,9 @@ def near_duplicates(docs: DataFrame, percent: int = 75, width: int = 5) -> DataF
     )
     links, met = candidate_links(units.select("digest", "tokens", "n_shingles"), percent)
     classes = connected_components(links).select(F.col("node").alias("digest"), F.col("root").alias("class"))
-    members = classes.join(units, "digest").select("digest", "class", "tokens", F.col("first_id").alias("doc_id"))
+    members = classes.join(units, "digest").select("digest", "class", F.col("first_id").alias("doc_id"))
     members = materialize(members)
-    texts = _with_ids_of(docs, members).join(members, "doc_id").select("digest", "class", "tokens", "text")
+    texts = _with_ids_of(docs, members).join(members, "doc_id").select("digest", "class", "text")
     sets = materialize(
         map_arrow(texts, _packed_sets(width), "digest binary, class binary, brief binary, shingles binary")
     ).withColumn("piece", F.col("digest"))
