@@ -21,7 +21,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 BLANKS = (0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D)
-CHUNK_BYTES = 4 << 20
+# A task holds tens of bytes for each byte of a chunk.
+CHUNK_BYTES = 1 << 20
 U64 = np.uint64
 
 _ODD = 0x9E3779B97F4A7C15

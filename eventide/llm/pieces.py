@@ -182,21 +182,22 @@ class PieceCodec:
         # Write a marker before each text and for each space.
         lengths = np.diff(offsets)
         filled = np.flatnonzero(lengths)
-        width = np.where(data == 32, 3, 1)
+        width = np.where(data == 32, np.uint8(3), np.uint8(1))
         width[offsets[:-1][filled]] += 3
-        ends = np.cumsum(width)
+        ends = np.cumsum(width, dtype=np.int64)
         marked = np.zeros(int(ends[-1]) if len(ends) else 0, np.uint8)
         marked[ends - 1] = data
-        for places in (ends[data == 32] - 3, (ends - width)[offsets[:-1][filled]]):
+        text_starts = np.concatenate([[0], ends])[offsets[:-1][filled]]
+        for places in (ends[data == 32] - 3, text_starts):
             for i in range(3):
                 marked[places + i] = _MARKED[i]
+        del width, ends
         # Words begin at a marker that follows no marker.
         is_mark = np.zeros(len(marked) + 3, bool)
         is_mark[: len(marked)] = marked == _MARKED[0]
         is_mark[: max(0, len(marked) - 2)] &= (marked[1:-1] == _MARKED[1]) & (marked[2:] == _MARKED[2])
         begins = is_mark[: len(marked)].copy()
         begins[3:] &= ~is_mark[: max(0, len(marked) - 3)]
-        text_starts = np.concatenate([[0], ends])[offsets[:-1][filled]]
         begins[text_starts] = True
         starts = np.flatnonzero(begins)
         words = pa.LargeBinaryArray.from_buffers(
@@ -257,7 +258,7 @@ def encode_pieces(docs: DataFrame, codec: PieceCodec, decode: bool = False) -> D
     are replaced. Null and empty texts have no pieces. With ``decode`` also
     ``decoded``, the text that the pieces stand for.
 
-    Batches are cut into runs of a few megabytes of text, so memory doesn't
+    Batches are cut into runs of about a megabyte of text, so memory doesn't
     depend on how many rows a batch has; one longer text is a run by itself.
     """
     added = ["pieces", "n_pieces", *(["decoded"] if decode else [])]

@@ -6,6 +6,7 @@ import io
 import math
 import os
 import random
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -97,6 +98,17 @@ def test_pieces_are_the_likeliest_and_decode_exactly(monkeypatch):
 
 
 @pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs a piece model")
+def test_memory_of_encoding_does_not_grow_with_the_batch():
+    codec = pieces.PieceCodec([*[""] * 256, "▁", "a", "▁ab"], [*[0.0] * 256, -2.0, -2.0, -1.0], range(256))
+    texts = pa.array(["ab aab " * 150] * 4000)
+    tracemalloc.start()
+    for _, _, data, offsets in pieces.text_chunks(texts):
+        codec._encode(data, offsets)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 60 << 20, peak
+
+
 def test_documents_round_trip(spark):
     codec = pieces.PieceCodec.from_file(pieces.default_model())
     texts = ["", None, " two  spaces ", "tab\tand\r\nbreak", "ﬁ 日本 🎉 é", "word " * 3000, "x" * 20_000, " "]
