@@ -6,9 +6,9 @@ similarity reaches a threshold, and linked documents form classes.
 1. Every text is reduced to its set's digest and its minwise tokens (the
    smallest shingle hash under each of many random orders). Equal sets are
    one unit from here on.
-2. Each of several independent trees picks one minwise token at its root;
-   units with the same token share a node. A small node is compared
-   exhaustively on the tokens. A larger one branches again on tokens that it
+2. Each of several independent trees picks two minwise tokens at its root;
+   units with the same two share a node, which a common passage alone seldom
+   brings about. A small node is compared exhaustively on the tokens. A larger one branches again on tokens that it
    picks and does not share yet, until its nodes are small. Where a branching hardly parts a large
    node, its members are near copies and become one candidate class, as does
    what is still large after the last branching.
@@ -32,7 +32,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.llm.arrow_text import (
@@ -50,11 +50,13 @@ from eventide.operators.ordered import materialize
 from eventide.session import ship_package
 
 TOKENS = 64
-TREES = 12
+TREES = 20
 BRANCHES = 2
 DEPTH = 8
-NODE_LIMIT = 500
-BLOCK_LIMIT = 1000
+# Comparing so many briefs costs less than writing their branches.
+NODE_LIMIT = 2000
+# Members of a block; a long set counts as up to four.
+BLOCK_LIMIT = 4000
 SHARED_MEMBERS = 32
 MAP_BITS = 1 << 26
 
@@ -102,18 +104,13 @@ def _token_matrix(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
 
 
 def _roots(batch: pa.RecordBatch) -> pa.RecordBatch:
-    """One row per unit and tree: the root node that its token leads to."""
-    tokens = _token_matrix(batch.column("tokens"))[:, :TREES].astype(np.uint64)
-    nodes = mix(tokens + (np.arange(1, TREES + 1, dtype=np.uint64) << np.uint64(32)))
-    used = np.tile(np.int64(1) << np.arange(TREES), len(tokens))
-    return pa.RecordBatch.from_arrays(
-        [
-            pa.array(nodes.ravel().view(np.int64)),
-            pa.array(used),
-            batch.column("digest").take(np.repeat(np.arange(len(tokens)), TREES)),
-        ],
-        ["node", "used", "digest"],
-    )
+    """The root node of every tree that a unit's tokens lead to."""
+    tokens = _token_matrix(batch.column("tokens"))[:, : 2 * TREES].astype(np.uint64)
+    trees = np.arange(1, TREES + 1, dtype=np.uint64) << np.uint64(32)
+    nodes = mix(mix(tokens[:, ::2] + trees) + tokens[:, 1::2])
+    bounds = pa.array(np.arange(len(tokens) + 1, dtype=np.int32) * TREES)
+    lists = pa.ListArray.from_arrays(bounds, pa.array(nodes.ravel().view(np.int64)))
+    return pa.RecordBatch.from_arrays([batch.column("digest"), lists], ["digest", "nodes"])
 
 
 def _branch(batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -203,8 +200,10 @@ def candidate_links(units: DataFrame, percent: int) -> tuple[DataFrame, DataFram
     # The tokens of a pair at the threshold agree binomially; three in a
     # hundred thousand such pairs agree on fewer than this many.
     agree = _least_agreement(percent / 100, 4)
-    nodes = map_arrow(units.select("digest", "tokens"), _roots, "node long, used long, digest binary")
-    nodes = materialize(nodes.withColumn("before", F.lit(None).cast("long")))
+    roots = map_arrow(units.select("digest", "tokens"), _roots, "digest binary, nodes array<long>")
+    nodes = roots.select("digest", F.posexplode("nodes").alias("tree", "node")).select(
+        "node", F.expr("shiftleft(3L, 2 * tree)").alias("used"), "digest", F.lit(None).cast("long").alias("before")
+    )
     briefs = map_arrow(units.select("digest", "tokens", "n_shingles"), _briefs, "digest binary, brief binary, n_shingles long")
     briefs = materialize(briefs)
     links = met = None
@@ -212,7 +211,8 @@ def candidate_links(units: DataFrame, percent: int) -> tuple[DataFrame, DataFram
         # Most nodes hold one unit, which need not be shuffled to learn so.
         sizes = materialize(nodes.groupBy("node").agg(F.count("*").alias("n")).where("n > 1"))
         crowded = materialize(_with_ids_of(nodes, sizes, "node").join(sizes, "node"))
-        small = crowded.where(F.col("n") <= NODE_LIMIT).select("node", "digest").join(briefs, "digest")
+        small = crowded.where(F.col("n") <= NODE_LIMIT).select("node", "digest")
+        small = small.join(_with_ids_of(briefs, small, "digest"), "digest")
         found = (
             small.select("node", "digest", "brief", "n_shingles")
             .repartition("node")
@@ -220,8 +220,9 @@ def candidate_links(units: DataFrame, percent: int) -> tuple[DataFrame, DataFram
             .mapInArrow(_compare_nodes(agree, percent), "a binary, b binary")
         )
         # Units that a branching hardly parts are near copies of each other;
-        # those that only share a common passage part sooner.
-        dense = F.coalesce(5 * F.col("n") > 4 * F.col("before"), F.lit(False)) | F.lit(depth == DEPTH)
+        # those that only share a common passage part sooner. To branch them
+        # again would repeat them in ever more nodes.
+        dense = F.coalesce(3 * F.col("n") > 2 * F.col("before"), F.lit(False)) | F.lit(depth == DEPTH)
         large = crowded.where(F.col("n") > NODE_LIMIT)
         least = large.where(dense).groupBy("node").agg(F.min("digest").alias("a"))
         found = found.unionByName(large.where(dense).join(least, "node").select("a", F.col("digest").alias("b")))
@@ -232,7 +233,8 @@ def candidate_links(units: DataFrame, percent: int) -> tuple[DataFrame, DataFram
         large = large.where(~dense)
         if large.isEmpty():
             return links, met
-        wide = large.select("node", "used", "digest", "n").join(units.select("digest", "tokens"), "digest")
+        tokens = _with_ids_of(units.select("digest", "tokens"), large, "digest")
+        wide = large.select("node", "used", "digest", "n").join(tokens, "digest")
         nodes = materialize(map_arrow(wide, _branch, "node long, used long, digest binary, before long"))
 
 
@@ -348,10 +350,21 @@ def _packed_sets(width: int):
     return pack
 
 
+def _weight() -> Column:
+    """What a set of ``shingles`` counts for in a block."""
+    return F.expr("least(4, 1 + length(shingles) div 4096)")
+
+
+def _crowds(members: DataFrame) -> DataFrame:
+    """The classes that need several blocks: members and their weight."""
+    sizes = members.groupBy("class").agg(F.count("*").alias("n"), F.sum(_weight()).alias("weight"))
+    return sizes.where(F.col("weight") > BLOCK_LIMIT)
+
+
 def _blocks(members: DataFrame) -> DataFrame:
     """Deal the members of each class to blocks; a few go to all of them."""
-    sizes = members.groupBy("class").agg(F.count("*").alias("n")).where(F.col("n") > BLOCK_LIMIT)
-    blocks = F.ceil(F.col("n") / BLOCK_LIMIT).cast("int")
+    sizes = _crowds(members)
+    blocks = F.ceil(F.col("weight") / BLOCK_LIMIT).cast("int")
     spread = F.xxhash64("digest", F.lit(1))
     everywhere = F.pmod(spread, F.col("n")) < SHARED_MEMBERS
     own = F.array(F.coalesce(F.pmod(F.xxhash64("digest"), blocks).cast("int"), F.lit(0)))
@@ -387,7 +400,7 @@ def _join_the_rest(members: DataFrame, links: DataFrame, met: DataFrame, percent
     """Links between the pieces that the blocks of large classes left apart.
     They are compared within the nodes in which candidates ``met``; in a node
     that is itself large, all but its largest piece with every block."""
-    crowd = members.groupBy("class").agg(F.count("*").alias("n")).where(F.col("n") > BLOCK_LIMIT)
+    crowd = _crowds(members)
     if crowd.isEmpty():
         return links
     pieces = connected_components(links).select(F.col("node").alias("digest"), F.col("root").alias("piece"))
@@ -395,8 +408,9 @@ def _join_the_rest(members: DataFrame, links: DataFrame, met: DataFrame, percent
     found = members.drop("piece").join(crowd.select("class"), "class").drop("class").join(pieces, "digest", "left")
     found = found.withColumn("piece", F.coalesce("piece", "digest"))
     size = F.expr("length(shingles) div 8").alias("size")
-    met = materialize(met.join(found.select("digest", "piece", "brief", size).dropDuplicates(["digest"]), "digest"))
-    sizes = met.groupBy("node", "piece").agg(F.count("*").alias("m"))
+    known = found.select("digest", "piece", "brief", size, _weight().alias("weight")).dropDuplicates(["digest"])
+    met = materialize(met.join(known, "digest"))
+    sizes = met.groupBy("node", "piece").agg(F.sum("weight").alias("m"))
     main = sizes.groupBy("node").agg(F.max(F.struct("m", "piece")).alias("main"), F.sum("m").alias("n"))
     rest = main.where(F.col("main.m") < F.col("n")).select(
         "node",
